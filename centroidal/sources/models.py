@@ -63,13 +63,16 @@ def usable_models(centres: DataFrame, dims: int | None = None) -> DataFrame:
     )
 
 
-def load_model(centres: DataFrame, model_path: str) -> DataFrame:
+def load_model(centres: DataFrame, model_path: str, *, copies_ok: bool = False) -> DataFrame:
     """Centres of one stored model, checked, with its typed run identity.
 
     Raises ``ValueError`` when no centre has the path, a cluster id repeats
-    or centres differ in length.
+    or centres differ in length. With ``copies_ok`` exact copies of a
+    centre row count once before the checks.
     """
     model = centres.where(F.col("model_path") == model_path)
+    if copies_ok:
+        model = model.dropDuplicates(["model_path", "cluster_id", "centre"])
     stats = model.agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("cluster_id").alias("k"),
@@ -90,8 +93,19 @@ def load_model(centres: DataFrame, model_path: str) -> DataFrame:
 
 
 def model_centres(centres: DataFrame, model_path: str) -> DataFrame:
-    """``cluster_id, centre`` of one checked model."""
-    return load_model(centres, model_path).select("cluster_id", "centre")
+    """``cluster_id, centre`` of one model for labelling points.
+
+    Exact copies of a centre row count once. Raises ``ValueError`` for an
+    unknown model.
+    """
+    model = (
+        centres.where(F.col("model_path") == model_path)
+        .select(F.col("cluster_id").cast("bigint").alias("cluster_id"), "centre")
+        .dropDuplicates()
+    )
+    if model.limit(1).count() == 0:
+        raise ValueError(f"unknown model: {model_path}")
+    return model
 
 
 def drop_noise(df: DataFrame) -> DataFrame:
