@@ -81,3 +81,4 @@ def truncated_line(x: Column | str, sep: str = "\t") -> Column:
         return F.when(in_range, toward_zero.cast("string")).otherwise(v.cast("string"))
 
     return F.array_join(F.transform(_col(x), whole), sep)
+

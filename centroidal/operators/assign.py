@@ -1,26 +1,45 @@
 """Label points by their nearest centre.
 
 A model is small (k centres of d values), so every model's centres are
-packed into one row and broadcast; each point is then compared with all
-centres of every model in the same task, with no shuffle of points.
-The broadcast is taken only after checking how many values it holds;
-beyond the bound the exact result comes from a shuffled cross product.
+shipped to the tasks with a vectorised UDF and each batch of points is
+compared with all centres in the task that holds it: no shuffle of
+points, and only the vector column crosses to Python. The centres are
+shipped only after checking how many values they hold; beyond the bound
+the exact result comes from a shuffled cross product.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centroidal.functions import kernels
 from centroidal.functions.vectors import INF, sqdist
 
 # Largest number of centre coordinates (over all models) that is broadcast.
-MAX_BROADCAST_VALUES = 4_000_000
+MAX_BROADCAST_VALUES = 1_000_000
 
 
-def _centre_stats(centres: DataFrame) -> tuple[int, int]:
-    row = centres.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("centre")).alias("v")).first()
-    return int(row["n"] or 0), int(row["v"] or 0)
+def _centre_stats(centres: DataFrame, by: list[str] | None = None) -> dict:
+    """Total centre values, the largest model's centre count, and the centre length if uniform."""
+    by = list(by or [])
+    per_model = (centres.groupBy(*by) if by else centres.groupBy()).agg(
+        F.count(F.lit(1)).alias("k"),
+        F.sum(F.size("centre")).alias("v"),
+        F.min(F.size("centre")).alias("lo"),
+        F.max(F.size("centre")).alias("hi"),
+    )
+    row = per_model.agg(
+        F.sum("v").alias("values"), F.max("k").alias("k"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    ).first()
+    lo, hi = row["lo"], row["hi"]
+    return {
+        "values": int(row["values"] or 0),
+        "k": int(row["k"] or 0),
+        "dims": int(lo) if lo is not None and lo == hi else None,
+    }
 
 
 def packed_models(centres: DataFrame, by: list[str]) -> DataFrame:
@@ -63,29 +82,100 @@ def nearest_centre(
     centres are too many to broadcast.
     """
     by = list(by or [])
-    _, values = _centre_stats(centres)
-    if values > max_broadcast_values:
+    stats = _centre_stats(centres, by)
+    if stats["values"] > max_broadcast_values:
         return _nearest_by_shuffle(points, centres, x=x, by=by, second=second, key=key)
-    models = packed_models(centres, by)
-    joined = points.crossJoin(F.broadcast(models))
-    ranked = _ranked(F.col(x))
-    if second:
-        joined = joined.withColumn("_r", F.array_sort(ranked))
-        best = F.col("_r")[0]
-        extra = [F.sqrt(F.get(F.col("_r"), 1)["d2"]).alias("second_distance")]
+    models = _collected_models(centres, by)
+    label = _nearest_udf(models, second)
+    if by:
+        index = points.sparkSession.createDataFrame(
+            [(*m["key"], i) for i, m in enumerate(models)], _index_schema(centres, by)
+        )
+        joined = points.crossJoin(F.broadcast(index))
+        labelled = joined.withColumn("_l", label(F.col(x), F.col("_model")))
     else:
-        joined = joined.withColumn("_r", F.array_min(ranked))
-        best = F.col("_r")
-        extra = []
-    return joined.select(
+        labelled = points.withColumn("_l", label(F.col(x), F.lit(0)))
+    extra = [F.col("_l.second_distance").alias("second_distance")] if second else []
+    return labelled.select(
         *points.columns,
         *by,
-        best["cluster_id"].alias("cluster_id"),
-        F.sqrt(best["d2"]).alias("distance"),
+        F.col("_l.cluster_id").alias("cluster_id"),
+        F.col("_l.distance").alias("distance"),
         *extra,
     )
 
 
+def _index_schema(centres: DataFrame, by: list[str]) -> str:
+    fields = {f.name: f.dataType.simpleString() for f in centres.schema.fields}
+    return ", ".join([*(f"`{b}` {fields[b]}" for b in by), "_model int"])
+
+
+def _collected_models(centres: DataFrame, by: list[str]) -> list[dict]:
+    """Every model's cluster ids and centre matrix on the Spark driver, ordered by cluster id."""
+    rows = centres.select(*by, F.col("cluster_id").cast("bigint").alias("cluster_id"), "centre").collect()
+    grouped: dict = {}
+    for r in rows:
+        grouped.setdefault(tuple(r[b] for b in by), []).append((int(r["cluster_id"]), list(r["centre"])))
+    models = []
+    for k in sorted(grouped, key=lambda t: tuple((v is None, v) for v in t)):
+        items = sorted(grouped[k], key=lambda t: t[0])
+        lengths = {len(c) for _, c in items}
+        models.append(
+            {
+                "key": k,
+                "ids": np.array([i for i, _ in items], dtype=np.int64),
+                "dims": lengths.pop() if len(lengths) == 1 else None,
+                "centres": items,
+            }
+        )
+    return models
+
+
+def _nearest_udf(models: list[dict], second: bool):
+    """A vectorised UDF of (vector, model index) giving the nearest centre of that model."""
+    prepared = []
+    for mdl in models:
+        if mdl["dims"] is not None:
+            prepared.append((mdl["ids"], np.array([c for _, c in mdl["centres"]], dtype=np.float64), mdl["dims"]))
+        else:
+            prepared.append((mdl["ids"], [np.asarray(c, dtype=np.float64) for _, c in mdl["centres"]], None))
+
+    @F.pandas_udf("struct<cluster_id:bigint,distance:double,second_distance:double>")
+    def label(x: pd.Series, model: pd.Series) -> pd.DataFrame:
+        n = len(x)
+        cid = np.zeros(n, dtype=np.int64)
+        dist_ = np.full(n, np.nan)
+        runner = np.full(n, np.nan)
+        valid = np.zeros(n, dtype=bool)
+        model = model.to_numpy()
+        for mi in np.unique(model):
+            rows = np.flatnonzero(model == mi)
+            ids, cents, dims = prepared[int(mi)]
+            if dims is None:
+                cents = np.array([c for c in cents if len(c) == len(cents[0])])
+                dims = cents.shape[1]
+            pts, ok = kernels.stack(x.iloc[rows], dims)
+            if not len(pts):
+                continue
+            idx, best, sec = kernels.nearest(pts, cents)
+            target = rows[ok]
+            cid[target] = ids[idx]
+            dist_[target] = best
+            runner[target] = sec
+            valid[target] = True
+        out = pd.DataFrame(
+            {
+                "cluster_id": pd.array(np.where(valid, cid, 0), dtype="Int64"),
+                "distance": dist_,
+                "second_distance": runner,
+            }
+        )
+        out.loc[~valid, "cluster_id"] = pd.NA
+        return out
+
+    return label
+
+
 def _nearest_by_shuffle(points, centres, *, x, by, second, key):
     """Exact nearest centre through a cross product grouped by point key."""
     if not key:
@@ -118,7 +208,7 @@ def centre_distances(
 ) -> DataFrame:
     """Distance from every point to every centre: one row per point and centre."""
     by = list(by or [])
-    _, values = _centre_stats(centres)
+    values = _centre_stats(centres, by)["values"]
     c = centres.select(*by, F.col("cluster_id").cast("bigint").alias("cluster_id"), F.col("centre").alias("_centre"))
     if values <= MAX_BROADCAST_VALUES:
         c = F.broadcast(c)
@@ -138,34 +228,35 @@ def labels_by_model(
 ) -> DataFrame:
     """Add ``labels``: the nearest cluster id under every model, in one row per point.
 
-    All models' centres travel in one broadcast row, so each point is
-    labelled by every model in the same task and stays one row; pairs of
+    All models travel with one vectorised UDF, so each point is labelled
+    by every model in the task that holds it and stays one row; pairs of
     models can then be compared without joining points to themselves.
     ``labels`` is an array of ``(model, cluster_id)`` sorted by model.
     """
-    _, values = _centre_stats(centres)
-    if values > max_broadcast_values:
+    if _centre_stats(centres, [model_col])["values"] > max_broadcast_values:
         raise ValueError("too many centres to label every model in one pass")
-    per_model = packed_models(centres, [model_col])
-    packed = per_model.agg(
-        F.array_sort(F.collect_list(F.struct(F.col(model_col).alias("model"), F.col("_centres").alias("c")))).alias(
-            "_models"
-        )
-    )
-    xc = F.col(x)
-
-    def label(m):
-        ranked = F.transform(
-            m["c"],
-            lambda c: F.struct(
-                F.when(F.size(c["centre"]) == F.size(xc), sqdist(xc, c["centre"])).otherwise(F.lit(INF)).alias("d2"),
-                c["cluster_id"].alias("cluster_id"),
-            ),
-        )
-        return F.struct(m["model"].alias("model"), F.array_min(ranked)["cluster_id"].alias("cluster_id"))
+    models = _collected_models(centres, [model_col])
+    names = [m["key"][0] for m in models]
+    prepared = [(m["ids"], np.array([c for _, c in m["centres"]], dtype=np.float64)) for m in models]
+
+    @F.pandas_udf("array<bigint>")
+    def label_all(xs: pd.Series) -> pd.Series:
+        n = len(xs)
+        out = np.full((n, len(prepared)), -1, dtype=np.int64)
+        for mi, (ids, cents) in enumerate(prepared):
+            pts, ok = kernels.stack(xs, cents.shape[1])
+            if len(pts):
+                idx, _, _ = kernels.nearest(pts, cents)
+                out[np.flatnonzero(ok), mi] = ids[idx]
+        res = np.empty(n, dtype=object)
+        for i in range(n):
+            res[i] = [int(v) if v >= 0 else None for v in out[i]]
+        return pd.Series(res)
 
-    joined = points.crossJoin(F.broadcast(packed))
-    return joined.select(*points.columns, F.transform("_models", label).alias("labels"))
+    name_arr = F.array(*[F.lit(nm) for nm in names])
+    labelled = points.withColumn("_ids", label_all(F.col(x)))
+    labels = F.arrays_zip(name_arr.alias("model"), F.col("_ids").alias("cluster_id"))
+    return labelled.select(*points.columns, labels.alias("labels"))
 
 
 def label_pairs(labels: str = "labels") -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.hashing import md5_uniform
+from centroidal.session import spread
 
 
 def sample_points(points: DataFrame, fraction: float, seed: int, replicate: int = 0, key: str = "point_id") -> DataFrame:
@@ -24,14 +25,14 @@ def replicate_samples(
 ) -> DataFrame:
     """All replicate samples 1..replicates in one pass, tagged with ``replicate``.
 
-    Each row lists the replicates that drew it and is exploded only into
-    those, so the output is about ``fraction * replicates`` times the input.
+    Each row is paired with every replicate number and the seeded draw
+    keeps about ``fraction`` of the pairs. The pairing and the hash filter
+    compile into one pipelined stage, so the pairs are never stored; the
+    output is about ``fraction * replicates`` times the input.
     """
-    chosen = F.filter(
-        F.sequence(F.lit(1), F.lit(replicates)),
-        lambda r: md5_uniform(F.lit(seed), r, F.col(key)) < F.lit(fraction),
-    )
-    return points.select("*", F.explode(chosen).alias("replicate")).withColumn("replicate", F.col("replicate").cast("int"))
+    tagged = spread(points).select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
+    kept = tagged.where(md5_uniform(seed, F.col("replicate"), F.col(key)) < F.lit(fraction))
+    return kept.withColumn("replicate", F.col("replicate").cast("int"))
 
 
 def replicate_ids(spark, replicates: int) -> DataFrame:

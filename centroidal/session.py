@@ -32,3 +32,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+def spread(df):
+    """Give CPU-heavy work at least one partition per core.
+
+    A small input read from one file split arrives as one partition and
+    would run on one core; it is then spread round-robin. Inputs that
+    already have as many partitions as the cluster has cores (every large
+    input) are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
