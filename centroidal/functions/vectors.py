@@ -30,6 +30,19 @@ def dist(x: Column | str, y: Column | str) -> Column:
     return F.sqrt(sqdist(x, y))
 
 
+def dist_fixed(x: Column | str, y: Column | str, dims: int) -> Column:
+    """Euclidean distance for vectors of a known, small length.
+
+    Written as plain arithmetic on each coordinate, so it compiles with
+    whole-stage code generation instead of running as an array lambda.
+    """
+    total = None
+    for i in range(dims):
+        diff = F.get(_col(x), i) - F.get(_col(y), i)
+        total = diff * diff if total is None else total + diff * diff
+    return F.sqrt(total)
+
+
 def is_finite(v: Column) -> Column:
     """True for a non-null, non-NaN, finite double."""
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(INF))

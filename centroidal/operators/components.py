@@ -40,6 +40,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Edge count and an order-independent hash of the edge set: equal sets give equal values."""
+    h = F.xxhash64("src", "dst")
+    row = edges.agg(F.count(F.lit(1)), F.sum(h.cast("decimal(38,0)")), F.sum(F.hash("src", "dst").cast("bigint"))).first()
+    return tuple(row)
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
     """Component of every node: ``node, component`` (the least node id of its component).
 
@@ -49,12 +56,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint(eager=True)
+    seen = _fingerprint(e)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        now = _fingerprint(nxt)
         e = nxt
-        if changed == 0:
+        if now == seen:
             break
+        seen = now
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = e.select(F.col("src").alias("node"), F.col("dst").alias("component"))

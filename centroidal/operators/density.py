@@ -27,7 +27,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from centroidal.functions.vectors import dist
+from centroidal.functions.vectors import dist, dist_fixed
 from centroidal.operators.components import connected_components
 from centroidal.session import ensure_checkpoint_dir
 
@@ -52,8 +52,12 @@ def _shifted_cells(cell: Column, g: int) -> Column:
     return F.array(*[F.array(*[F.get(cell, i) + F.lit(s[i]) for i in range(g)]) for s in shifts])
 
 
+# Vectors up to this length get their pair distance as plain arithmetic.
+FIXED_DIST_DIMS = 16
+
+
 def within_eps_pairs(
-    left: DataFrame, right: DataFrame, *, x: str, eps: float, gdims: list[int]
+    left: DataFrame, right: DataFrame, *, x: str, eps: float, gdims: list[int], dims: int | None = None
 ) -> DataFrame:
     """Pairs of rows of ``left`` and ``right`` within ``eps``, found through a grid equi-join.
 
@@ -63,7 +67,11 @@ def within_eps_pairs(
     g = len(gdims)
     a = left.withColumn("_cell", _cell(F.col(x), gdims, eps))
     b = right.withColumn("_cell", F.explode(_shifted_cells(_cell(F.col("x_b"), gdims, eps), g)))
-    d = dist(F.col(x), F.col("x_b"))
+    if dims is not None and dims <= FIXED_DIST_DIMS:
+        same = (F.size(F.col(x)) == dims) & (F.size(F.col("x_b")) == dims)
+        d = F.when(same, dist_fixed(F.col(x), F.col("x_b"), dims))
+    else:
+        d = dist(F.col(x), F.col("x_b"))
     return a.join(b, "_cell").withColumn("distance", d).where(F.col("distance") <= F.lit(eps)).drop("_cell")
 
 
@@ -76,7 +84,7 @@ def neighbour_pairs(points: DataFrame, eps: float, key: list[str], x: str = "x",
     gdims = grid_dims(points, x, eps, dims)
     a = points.select(*[F.col(k).alias(f"{k}_a") for k in key], F.col(x).alias("x"))
     b = points.select(*[F.col(k).alias(f"{k}_b") for k in key], F.col(x).alias("x_b"))
-    pairs = within_eps_pairs(a, b, x="x", eps=eps, gdims=gdims)
+    pairs = within_eps_pairs(a, b, x="x", eps=eps, gdims=gdims, dims=dims)
     same = F.lit(True)
     for k in key:
         same = same & (F.col(f"{k}_a") == F.col(f"{k}_b"))
@@ -84,9 +92,15 @@ def neighbour_pairs(points: DataFrame, eps: float, key: list[str], x: str = "x",
 
 
 def _locations(points: DataFrame, key: list[str], x: str) -> DataFrame:
-    """Distinct coordinates with their point count and least point key."""
+    """Distinct coordinates with their point count and a long id ``lid`` in the order of their least point key.
+
+    The ids come from a range-partitioned sort and are stored at once, so
+    later joins see the same ids; smaller ids belong to smaller keys.
+    """
     pkey = F.struct(*[F.col(k) for k in key])
-    return points.groupBy(F.col(x).alias("x")).agg(F.count(F.lit(1)).alias("w"), F.min(pkey).alias("lid"))
+    locs = points.groupBy(F.col(x).alias("x")).agg(F.count(F.lit(1)).alias("w"), F.min(pkey).alias("_key"))
+    ordered = locs.orderBy("_key").withColumn("lid", F.monotonically_increasing_id())
+    return ordered.select("x", "w", "lid").checkpoint(eager=True)
 
 
 def dbscan(
@@ -114,11 +128,11 @@ def dbscan(
         )
     dims = len(first[0])
     ensure_checkpoint_dir(points.sparkSession)
-    locs = _locations(points, key, x).checkpoint(eager=True)
+    locs = _locations(points, key, x)
     gdims = grid_dims(locs, "x", eps, dims)
     a = locs.select("lid", "x", "w")
     b = locs.select(F.col("lid").alias("lid_b"), F.col("x").alias("x_b"), F.col("w").alias("w_b"))
-    pairs = within_eps_pairs(a, b, x="x", eps=eps, gdims=gdims).select("lid", "lid_b", "w_b").checkpoint(eager=True)
+    pairs = within_eps_pairs(a, b, x="x", eps=eps, gdims=gdims, dims=dims).select("lid", "lid_b", "w_b").checkpoint(eager=True)
 
     counts = pairs.groupBy("lid").agg(F.sum("w_b").alias("neighbours"))
     side = eps / math.sqrt(dims) * (1.0 - 1e-9)
@@ -185,7 +199,7 @@ def k_distance(
         return points.select(*key, F.lit(None).cast("double").alias("kdist"))
     dims = len(first[0])
     ensure_checkpoint_dir(points.sparkSession)
-    locs = _locations(points, key, x).checkpoint(eager=True)
+    locs = _locations(points, key, x)
     stats = points.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.min(F.get(F.col(x), i)).alias(f"lo{i}") for i in range(dims)],
@@ -208,7 +222,7 @@ def k_distance(
         every = locs.select(F.col("x").alias("x_b"), F.col("w").alias("w_b"))
         while True:
             final = radius >= diag
-            near = within_eps_pairs(pending, every, x="x", eps=radius, gdims=gdims)
+            near = within_eps_pairs(pending, every, x="x", eps=radius, gdims=gdims, dims=dims)
             cand = near.groupBy("lid").agg(
                 F.array_sort(F.collect_list(F.struct("distance", "w_b"))).alias("c"),
                 F.sum("w_b").alias("found"),
