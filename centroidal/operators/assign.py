@@ -82,10 +82,11 @@ def nearest_centre(
     centres are too many to broadcast.
     """
     by = list(by or [])
-    stats = _centre_stats(centres, by)
-    if stats["values"] > max_broadcast_values:
+    models = _collected_models(centres, by, max_broadcast_values)
+    if models is None:
         return _nearest_by_shuffle(points, centres, x=x, by=by, second=second, key=key)
-    models = _collected_models(centres, by)
+    if not models:
+        raise ValueError("no centres to label points with")
     label = _nearest_udf(models, second)
     if by:
         index = points.sparkSession.createDataFrame(
@@ -110,12 +111,19 @@ def _index_schema(centres: DataFrame, by: list[str]) -> str:
     return ", ".join([*(f"`{b}` {fields[b]}" for b in by), "_model int"])
 
 
-def _collected_models(centres: DataFrame, by: list[str]) -> list[dict]:
-    """Every model's cluster ids and centre matrix on the Spark driver, ordered by cluster id."""
-    rows = centres.select(*by, F.col("cluster_id").cast("bigint").alias("cluster_id"), "centre").collect()
+def _collected_models(centres: DataFrame, by: list[str], max_values: int = MAX_BROADCAST_VALUES) -> list[dict] | None:
+    """Every model's cluster ids and centres on the Spark driver, ordered by cluster id.
+
+    One bounded read: at most ``max_values + 1`` centre rows are fetched,
+    and None is returned when the centres hold more than ``max_values``
+    values, so an unexpectedly large model never floods the driver.
+    """
+    rows = centres.select(*by, F.col("cluster_id").cast("bigint").alias("cluster_id"), "centre").limit(max_values + 1).collect()
+    if len(rows) > max_values or sum(len(r["centre"] or []) for r in rows) > max_values:
+        return None
     grouped: dict = {}
     for r in rows:
-        grouped.setdefault(tuple(r[b] for b in by), []).append((int(r["cluster_id"]), list(r["centre"])))
+        grouped.setdefault(tuple(r[b] for b in by), []).append((int(r["cluster_id"]), list(r["centre"] or [])))
     models = []
     for k in sorted(grouped, key=lambda t: tuple((v is None, v) for v in t)):
         items = sorted(grouped[k], key=lambda t: t[0])
@@ -233,9 +241,9 @@ def labels_by_model(
     models can then be compared without joining points to themselves.
     ``labels`` is an array of ``(model, cluster_id)`` sorted by model.
     """
-    if _centre_stats(centres, [model_col])["values"] > max_broadcast_values:
+    models = _collected_models(centres, [model_col], max_broadcast_values)
+    if models is None:
         raise ValueError("too many centres to label every model in one pass")
-    models = _collected_models(centres, [model_col])
     names = [m["key"][0] for m in models]
     prepared = [(m["ids"], np.array([c for _, c in m["centres"]], dtype=np.float64)) for m in models]
 

@@ -50,10 +50,12 @@ Centres = list[tuple[int, list[float]]]
 
 def collect_centres(centres: DataFrame) -> Centres:
     """A model's centres on the Spark driver, sorted by cluster id; the size is checked first."""
-    n = centres.agg(F.sum(F.size("centre"))).first()[0] or 0
-    if n > MAX_CENTRE_VALUES:
-        raise ValueError(f"model has {n} centre values; at most {MAX_CENTRE_VALUES} are supported")
-    return sorted((int(r["cluster_id"]), [float(v) for v in r["centre"]]) for r in centres.collect())
+    rows = centres.limit(MAX_CENTRE_VALUES + 1).collect()
+    if len(rows) > MAX_CENTRE_VALUES or sum(len(r["centre"]) for r in rows) > MAX_CENTRE_VALUES:
+        raise ValueError(f"model has more than {MAX_CENTRE_VALUES} centre values")
+    if not rows:
+        raise ValueError("model has no centres")
+    return sorted((int(r["cluster_id"]), [float(v) for v in r["centre"]]) for r in rows)
 
 
 def _check_m(m: float) -> None:

@@ -95,17 +95,14 @@ def load_model(centres: DataFrame, model_path: str, *, copies_ok: bool = False)
 def model_centres(centres: DataFrame, model_path: str) -> DataFrame:
     """``cluster_id, centre`` of one model for labelling points.
 
-    Exact copies of a centre row count once. Raises ``ValueError`` for an
-    unknown model.
+    Exact copies of a centre row count once. Nothing is read here; an
+    unknown model shows up as a model without centres when it is used.
     """
-    model = (
+    return (
         centres.where(F.col("model_path") == model_path)
         .select(F.col("cluster_id").cast("bigint").alias("cluster_id"), "centre")
         .dropDuplicates()
     )
-    if model.limit(1).count() == 0:
-        raise ValueError(f"unknown model: {model_path}")
-    return model
 
 
 def drop_noise(df: DataFrame) -> DataFrame:
