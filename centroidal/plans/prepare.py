@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from centroidal.functions.vectors import is_finite
 from centroidal.operators.assign import nearest_centre
 from centroidal.plans.common import EVENT_DIMS, KMEANS_FULL, model_table, table
-from centroidal.session import fresh_dir
+from centroidal.session import fresh_dir, spread
 from centroidal.sources.event_lines import (
     ACTOR1_LOCATION_FIELD,
     CLASSES,
-    DROPPED,
+    QUARANTINED,
     FEATURE_NAMES,
     classify_lines,
-    event_date,
-    event_points,
+    EVENT_DATE_FIELD,
+    date_of_field,
+    keep_classes,
     line_quality,
     read_event_records as split_records,
     select_event_features as select_features,
@@ -24,6 +25,11 @@ from centroidal.sources.event_lines import (
 from centroidal.sources.models import model_centres
 
 
+def export_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The export lines, spread over the cores: each line costs a split and ten pattern tests."""
+    return spread(table(spark, base, "event_lines"))
+
+
 def prepare_events(lines: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict[str, int]:
     """Classify export lines and store ok points and quarantined lines in one pass.
 
@@ -36,14 +42,8 @@ def prepare_events(lines: DataFrame, out_dir: str, mode: str = "errorifexists")
     classified = classify_lines(lines)
     counts = Observation("line_classes")
     observed = classified.observe(counts, *[F.count_if(F.col("class") == c).alias(c) for c in CLASSES])
-    stored = observed.where(~F.col("class").isin(DROPPED)).select(
-        "file_name",
-        "line_no",
-        "event_id",
-        "x",
-        F.when(F.col("class") != "ok", F.col("line")).alias("line"),
-        "class",
-    )
+    shaped = observed.withColumn("line", F.when(F.col("class") != "ok", F.col("line")))
+    stored = keep_classes(shaped, ["ok", *QUARANTINED], ["file_name", "line_no", "event_id", "x", "line", "class"])
     stored.write.mode(mode).partitionBy("class").parquet(out_dir)
     return {k: int(v) for k, v in counts.get.items()}
 
@@ -61,7 +61,7 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def prepare_event_points(spark: SparkSession, base: str) -> DataFrame:
     """Prepare all export lines into a fresh point table and return its points."""
     out = fresh_dir(spark, "prepared-events")
-    prepare_events(table(spark, base, "event_lines"), out)
+    prepare_events(export_lines(spark, base), out)
     return read_prepared_points(spark, out)
 
 
@@ -72,12 +72,12 @@ def read_event_records(spark: SparkSession, base: str) -> DataFrame:
 
 def select_event_features(spark: SparkSession, base: str) -> DataFrame:
     """The ten named features of every export record, bad values as nulls."""
-    return select_features(table(spark, base, "event_lines"))
+    return select_features(export_lines(spark, base))
 
 
 def event_line_quality(spark: SparkSession, base: str) -> DataFrame:
     """Lines per file and quality class."""
-    return line_quality(classify_lines(table(spark, base, "event_lines")))
+    return line_quality(classify_lines(export_lines(spark, base)))
 
 
 def feature_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -119,15 +119,17 @@ def feature_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _labelled_lines(spark, base, model_path, keep=()):
-    classified = classify_lines(table(spark, base, "event_lines"), keep=keep)
-    points = classified.where(F.col("class") == "ok")
+    classified = classify_lines(export_lines(spark, base), keep=keep)
+    points = keep_classes(classified, ["ok"], ["file_name", "line_no", "event_id", "line", "x", *[f"field_{p}" for p in keep]])
     centres = model_centres(model_table(spark, base), model_path)
     return nearest_centre(points, centres, key=["file_name", "line_no"])
 
 
 def events_per_cluster_by_day(spark: SparkSession, base: str, model_path: str = KMEANS_FULL) -> DataFrame:
     """Points and distinct events per event day and cluster."""
-    labelled = _labelled_lines(spark, base, model_path).withColumn("event_date", event_date(F.col("line")))
+    labelled = _labelled_lines(spark, base, model_path, keep=[EVENT_DATE_FIELD]).withColumn(
+        "event_date", date_of_field(F.col(f"field_{EVENT_DATE_FIELD}"))
+    )
     return labelled.groupBy("event_date", "cluster_id").agg(
         F.count(F.lit(1)).alias("points"), F.countDistinct("event_id").alias("events")
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from centroidal.functions.numbers import is_number, parse_double, parse_long, strip
 from centroidal.functions.vectors import is_finite
@@ -115,16 +116,28 @@ def classify_lines(lines: DataFrame, positions=None, keep=()) -> DataFrame:
     )
 
 
+def keep_classes(classified: DataFrame, classes: list[str], columns: list[str]) -> DataFrame:
+    """Rows of the given classes, with the given columns.
+
+    Written as a generator rather than a filter: Spark would push a filter
+    on ``class`` below the classification and evaluate the split and the
+    pattern tests once more for every reference, several times per line.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    row_type = classified.select(row.alias("_row")).schema["_row"].dataType
+    none = F.array().cast(T.ArrayType(row_type))
+    kept = F.when(F.col("class").isin(classes), F.array(row)).otherwise(none)
+    return classified.select(F.inline(kept))
+
+
 def event_points(classified: DataFrame) -> DataFrame:
     """The ok lines as points: ``file_name, line_no, event_id, x``."""
-    return classified.where(F.col("class") == "ok").select("file_name", "line_no", "event_id", "x")
+    return keep_classes(classified, ["ok"], ["file_name", "line_no", "event_id", "x"])
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
     """Short and malformed lines with their class."""
-    return classified.where(F.col("class").isin(QUARANTINED)).select(
-        "file_name", "line_no", "class", "line"
-    )
+    return keep_classes(classified, QUARANTINED, ["file_name", "line_no", "class", "line"])
 
 
 def line_quality(classified: DataFrame) -> DataFrame:
@@ -135,6 +148,10 @@ def line_quality(classified: DataFrame) -> DataFrame:
 
 
 def event_date(line: Column) -> Column:
-    """Field 1 read as a ``yyyymmdd`` date; null when it is not a valid date."""
-    raw = F.get(fields_of(line), EVENT_DATE_FIELD)
+    """Field 1 of a line read as a ``yyyymmdd`` date; null when it is not a valid date."""
+    return date_of_field(F.get(fields_of(line), EVENT_DATE_FIELD))
+
+
+def date_of_field(raw: Column) -> Column:
+    """A ``yyyymmdd`` field as a date; null when it is not a valid date."""
     return F.when(raw.rlike(r"^[0-9]{8}$"), F.try_to_date(raw, "yyyyMMdd"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centroidal.operators.assign import nearest_centre
-from centroidal.sources.event_lines import DROPPED, classify_lines, event_date
+from centroidal.sources.event_lines import QUARANTINED, classify_lines, event_date, keep_classes
 
 # Schema of landed export lines: one row per physical line of an export file.
 EVENT_LINES_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line string"
@@ -51,14 +51,8 @@ def prepare_stream(
     processes what has landed and stops; otherwise it keeps running.
     """
     classified = classify_lines(read_landing(spark, landing, max_files_per_trigger))
-    stored = classified.where(~F.col("class").isin(DROPPED)).select(
-        "file_name",
-        "line_no",
-        "event_id",
-        "x",
-        F.when(F.col("class") != "ok", F.col("line")).alias("line"),
-        "class",
-    )
+    shaped = classified.withColumn("line", F.when(F.col("class") != "ok", F.col("line")))
+    stored = keep_classes(shaped, ["ok", *QUARANTINED], ["file_name", "line_no", "event_id", "x", "line", "class"])
     return _start(stored, out_dir, checkpoint, ["class"], once)
 
 
@@ -77,7 +71,7 @@ def assign_stream(
     Appends ``file_name, line_no, cluster_id, distance`` to ``out_dir``.
     """
     classified = classify_lines(read_landing(spark, landing, max_files_per_trigger))
-    points = classified.where(F.col("class") == "ok").select("file_name", "line_no", "x")
+    points = keep_classes(classified, ["ok"], ["file_name", "line_no", "x"])
     labelled = nearest_centre(points, centres).select("file_name", "line_no", "cluster_id", "distance")
     return _start(labelled, out_dir, checkpoint, (), once)
 
@@ -102,7 +96,7 @@ def cluster_counts_stream(
     Read the latest table with :func:`read_latest_counts`.
     """
     classified = classify_lines(read_landing(spark, landing, max_files_per_trigger))
-    points = classified.where(F.col("class") == "ok").select("line", "x")
+    points = keep_classes(classified, ["ok"], ["line", "x"])
     labelled = nearest_centre(points, centres).select(event_date(F.col("line")).alias("event_date"), "cluster_id")
     counts = labelled.groupBy("event_date", "cluster_id").agg(F.count(F.lit(1)).alias("points"))
 
