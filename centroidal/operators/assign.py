@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from centroidal.functions import kernels
 from centroidal.functions.vectors import INF, sqdist
+from centroidal.session import spread
 
 # Largest number of centre coordinates (over all models) that is broadcast.
 MAX_BROADCAST_VALUES = 1_000_000
@@ -87,28 +88,76 @@ def nearest_centre(
         return _nearest_by_shuffle(points, centres, x=x, by=by, second=second, key=key)
     if not models:
         raise ValueError("no centres to label points with")
-    label = _nearest_udf(models, second)
+    points = spread(points)
     if by:
-        index = points.sparkSession.createDataFrame(
-            [(*m["key"], i) for i, m in enumerate(models)], _index_schema(centres, by)
+        label_all = _nearest_all_udf(models)
+        keys = [F.array(*[F.lit(m["key"][i]) for m in models]) for i in range(len(by))]
+        exploded = points.select("*", F.inline(label_all(F.col(x))).alias("_model", "_cid", "_dist", "_second"))
+        labelled = exploded.select(
+            *points.columns,
+            *[F.get(keys[i], F.col("_model")).cast(centres.schema[b].dataType).alias(b) for i, b in enumerate(by)],
+            F.col("_cid").alias("cluster_id"),
+            F.col("_dist").alias("distance"),
+            *([F.col("_second").alias("second_distance")] if second else []),
         )
-        joined = points.crossJoin(F.broadcast(index))
-        labelled = joined.withColumn("_l", label(F.col(x), F.col("_model")))
-    else:
-        labelled = points.withColumn("_l", label(F.col(x), F.lit(0)))
+        return labelled
+    label = _nearest_udf(models, second)
+    labelled = points.withColumn("_l", label(F.col(x), F.lit(0)))
     extra = [F.col("_l.second_distance").alias("second_distance")] if second else []
     return labelled.select(
         *points.columns,
-        *by,
         F.col("_l.cluster_id").alias("cluster_id"),
         F.col("_l.distance").alias("distance"),
         *extra,
     )
 
 
-def _index_schema(centres: DataFrame, by: list[str]) -> str:
-    fields = {f.name: f.dataType.simpleString() for f in centres.schema.fields}
-    return ", ".join([*(f"`{b}` {fields[b]}" for b in by), "_model int"])
+def _nearest_all_udf(models: list[dict]):
+    """A vectorised UDF giving, for one vector, the nearest centre of every model.
+
+    All models' centres of the vector's length are stacked into one matrix,
+    so each batch of points is compared with every centre in one pass.
+    Returns an array of ``(model index, cluster_id, distance, second)``;
+    models of another length are left out for that point.
+    """
+    by_dims: dict[int, list] = {}
+    for mi, mdl in enumerate(models):
+        for cid, c in mdl["centres"]:
+            by_dims.setdefault(len(c), []).append((mi, cid, c))
+    stacked = {}
+    for d, items in by_dims.items():
+        owner = np.array([mi for mi, _, _ in items], dtype=np.int64)
+        ids = np.array([cid for _, cid, _ in items], dtype=np.int64)
+        mat = np.array([c for _, _, c in items], dtype=np.float64).reshape(len(items), d)
+        stacked[d] = (owner, ids, mat, np.unique(owner))
+
+    @F.pandas_udf("array<struct<m:int,cluster_id:bigint,distance:double,second:double>>")
+    def label_all(xs: pd.Series) -> pd.Series:
+        out = np.empty(len(xs), dtype=object)
+        for i in range(len(xs)):
+            out[i] = []
+        for d, (owner, ids, mat, present) in stacked.items():
+            pts, ok = kernels.stack(xs, d)
+            if not len(pts):
+                continue
+            d2 = kernels.sq_distances(pts, mat)
+            rows = np.flatnonzero(ok)
+            per_model = []
+            for mi in present:
+                cols = np.flatnonzero(owner == mi)
+                sub = d2[:, cols]
+                idx = np.argmin(sub, axis=1)
+                best = sub[np.arange(len(idx)), idx]
+                sec = np.partition(sub, 1, axis=1)[:, 1] if len(cols) > 1 else np.full(len(idx), np.nan)
+                per_model.append((int(mi), ids[cols][idx], np.sqrt(best), np.sqrt(sec)))
+            for r, row in enumerate(rows):
+                out[row] = out[row] + [
+                    {"m": mi, "cluster_id": int(cid[r]), "distance": float(b[r]), "second": float(s2[r])}
+                    for mi, cid, b, s2 in per_model
+                ]
+        return pd.Series(out)
+
+    return label_all
 
 
 def _collected_models(centres: DataFrame, by: list[str], max_values: int = MAX_BROADCAST_VALUES) -> list[dict] | None:

@@ -42,6 +42,8 @@ def spread(df):
     already have as many partitions as the cluster has cores (every large
     input) are returned unchanged, without a shuffle.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
