@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from centroidal.functions.rows import rows_where
 from centroidal.functions.numbers import is_number, parse_double, parse_long, strip
 from centroidal.functions.vectors import is_finite
 
@@ -117,17 +117,8 @@ def classify_lines(lines: DataFrame, positions=None, keep=()) -> DataFrame:
 
 
 def keep_classes(classified: DataFrame, classes: list[str], columns: list[str]) -> DataFrame:
-    """Rows of the given classes, with the given columns.
-
-    Written as a generator rather than a filter: Spark would push a filter
-    on ``class`` below the classification and evaluate the split and the
-    pattern tests once more for every reference, several times per line.
-    """
-    row = F.struct(*[F.col(c) for c in columns])
-    row_type = classified.select(row.alias("_row")).schema["_row"].dataType
-    none = F.array().cast(T.ArrayType(row_type))
-    kept = F.when(F.col("class").isin(classes), F.array(row)).otherwise(none)
-    return classified.select(F.inline(kept))
+    """Rows of the given classes, with the given columns, classified once (see :func:`rows_where`)."""
+    return rows_where(classified, F.col("class").isin(classes), columns)
 
 
 def event_points(classified: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.numbers import INTEGER_PATTERN, is_finite_number, strip
+from centroidal.functions.rows import rows_where
 from centroidal.functions.vectors import to_csv
 
 
@@ -38,19 +39,15 @@ def parse_labelled_lines(lines: DataFrame) -> DataFrame:
 
 def read_labelled(lines: DataFrame) -> DataFrame:
     """Kept rows: ``file_name, line_no, x, cluster_id``; noise stays."""
-    return (
-        parse_labelled_lines(lines)
-        .where((F.col("status") == "ok") & F.col("cluster_id").isNotNull())
-        .select("file_name", "line_no", "x", "cluster_id")
-    )
+    parsed = parse_labelled_lines(lines)
+    kept = (F.col("status") == "ok") & F.col("cluster_id").isNotNull()
+    return rows_where(parsed, kept, ["file_name", "line_no", "x", "cluster_id"])
 
 
 def rejected_labelled(lines: DataFrame) -> DataFrame:
     """Lines that do not parse: ``file_name, line_no, line``."""
     parsed = parse_labelled_lines(lines)
-    return parsed.where((F.col("status") == "rejected") | F.col("cluster_id").isNull()).select(
-        "file_name", "line_no", "line"
-    )
+    return rows_where(parsed, (F.col("status") == "rejected") | F.col("cluster_id").isNull(), ["file_name", "line_no", "line"])
 
 
 def labelled_line(x: str = "x", cluster_id: str = "cluster_id"):

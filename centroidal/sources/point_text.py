@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.numbers import is_finite_number
+from centroidal.functions.rows import rows_where
 
 
 def parse_point_lines(lines: DataFrame, dims: int = 2) -> DataFrame:
@@ -30,13 +31,11 @@ def parse_point_lines(lines: DataFrame, dims: int = 2) -> DataFrame:
 
 def read_points(lines: DataFrame, dims: int = 2) -> DataFrame:
     """The points of a point file: ``file_name, line_no, x``."""
-    return parse_point_lines(lines, dims).where(F.col("status") == "ok").select("file_name", "line_no", "x")
+    parsed = parse_point_lines(lines, dims)
+    return rows_where(parsed, F.col("status") == "ok", ["file_name", "line_no", "x"])
 
 
 def rejected_lines(lines: DataFrame, dims: int = 2) -> DataFrame:
     """Lines that are not points: ``file_name, line_no, line``."""
-    return (
-        parse_point_lines(lines, dims)
-        .where(F.col("status") == "rejected")
-        .select("file_name", "line_no", "line")
-    )
+    parsed = parse_point_lines(lines, dims)
+    return rows_where(parsed, F.col("status") == "rejected", ["file_name", "line_no", "line"])
