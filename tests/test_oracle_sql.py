@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 import centroidal.plans as plans
-from centroidal.plans import model_queries, prepare, text_queries, validation
+from centroidal.plans import density_queries, fuzzy_queries, model_queries, prepare, text_queries, validation
 from tests.compare import assert_same_rows, duck_rows
 
 QUERIES = {
@@ -47,6 +47,16 @@ QUERIES = {
     "validation_summary": validation.validation_summary,
     "validate_all_models": validation.validate_all_models,
     "compare_all_model_pairs": validation.compare_all_model_pairs,
+    "neighbour_pairs": density_queries.neighbour_pairs,
+    "dbscan_k_distance": density_queries.dbscan_k_distance,
+    "dbscan_labels": density_queries.dbscan_labels,
+    "dbscan_core_only_labels": density_queries.dbscan_core_only_labels,
+    "dbscan_centres": density_queries.dbscan_centres,
+    "dbscan_centres_without_noise": density_queries.dbscan_centres_without_noise,
+    "fuzzy_memberships": fuzzy_queries.fuzzy_memberships,
+    "fuzzy_objective": fuzzy_queries.fuzzy_objective,
+    "fuzzy_centre_update": fuzzy_queries.fuzzy_centre_update,
+    "fuzzy_membership_delta": fuzzy_queries.fuzzy_membership_delta,
 }
 
 SQL_DIR = Path(plans.__file__).parent
