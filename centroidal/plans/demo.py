@@ -36,32 +36,41 @@ def demo_gaussian_mixture(spark: SparkSession, base: str) -> DataFrame:
     return model
 
 
-def demo_fit_all(spark: SparkSession, base: str) -> DataFrame:
-    """Fit all four algorithms with their presets on the demo points and store every model.
+def fit_all(points: DataFrame, key: list[str], root: str, name_prefix: str = "") -> DataFrame:
+    """Fit k-means, a Gaussian mixture, fuzzy c-means and DBSCAN with their presets and store all four.
 
-    Returns ``algorithm, cluster_id, centre, size`` for all four models;
-    sizes count the points nearest to each centre (DBSCAN: the points of
-    each cluster, noise included).
+    ``points`` is cached for the four fits. Returns ``algorithm, cluster_id,
+    centre, size`` for every model; sizes count the points nearest to each
+    centre (for DBSCAN, the points of each cluster, noise included).
     """
-    points = demo_points(spark, base).cache()
-    root = fresh_dir(spark, "demo-models")
-    km = fit_kmeans(points)
-    em = fit_mixture(points).select("cluster_id", "centre")
-    fcm = fuzzy_cmeans(points, m=FUZZY_PRESET.m, threshold=FUZZY_PRESET.threshold, max_iter=FUZZY_PRESET.max_iter,
-                       k=FUZZY_PRESET.k, seed=FUZZY_PRESET.seed, key=KEY)
-    fcm_df = centres_frame(spark, [c for _, c in fcm.centres])
-    p = DENSITY_PRESET
-    labels = dbscan(points, p.eps, p.min_points, key=KEY, border_as_noise=p.border_as_noise)
-    db = centroids(labels, dims=2).select("cluster_id", "centre", "size")
-    models = {
-        "KMeans": km,
-        "ExpectationMaximization": sized_centres(points, em),
-        "FuzzyCMeans": sized_centres(points, fcm_df),
-        "DBScan": db,
-    }
-    out = None
-    for name, model in models.items():
-        part = model.select(F.lit(name).alias("algorithm"), "cluster_id", "centre", "size")
-        save_demo_model(part, root, name)
-        out = part if out is None else out.unionByName(part)
+    spark = points.sparkSession
+    points = points.cache()
+    try:
+        km = fit_kmeans(points)
+        em = fit_mixture(points).select("cluster_id", "centre")
+        fcm = fuzzy_cmeans(
+            points, m=FUZZY_PRESET.m, threshold=FUZZY_PRESET.threshold, max_iter=FUZZY_PRESET.max_iter,
+            k=FUZZY_PRESET.k, seed=FUZZY_PRESET.seed, key=key,
+        )
+        fcm_df = centres_frame(spark, [c for _, c in fcm.centres])
+        p = DENSITY_PRESET
+        labels = dbscan(points, p.eps, p.min_points, key=key, border_as_noise=p.border_as_noise)
+        dims = len(points.select("x").first()[0])
+        db = centroids(labels, dims=dims).select("cluster_id", "centre", "size")
+        models = {
+            "KMeans": km,
+            "ExpectationMaximization": sized_centres(points, em),
+            "FuzzyCMeans": sized_centres(points, fcm_df),
+            "DBScan": db,
+        }
+        for name, model in models.items():
+            part = model.select(F.lit(name).alias("algorithm"), "cluster_id", "centre", "size")
+            save_demo_model(part, root, name_prefix + name)
+    finally:
+        points.unpersist()
     return spark.read.parquet(root).select("algorithm", "cluster_id", "centre", "size")
+
+
+def demo_fit_all(spark: SparkSession, base: str) -> DataFrame:
+    """Fit all four algorithms with their presets on the demo points and store every model."""
+    return fit_all(demo_points(spark, base), KEY, fresh_dir(spark, "demo-models"))

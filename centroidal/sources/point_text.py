@@ -39,3 +39,16 @@ def rejected_lines(lines: DataFrame, dims: int = 2) -> DataFrame:
     """Lines that are not points: ``file_name, line_no, line``."""
     parsed = parse_point_lines(lines, dims)
     return rows_where(parsed, F.col("status") == "rejected", ["file_name", "line_no", "line"])
+
+
+def write_points_text(df: DataFrame, path: str, sep: str = ",", truncate: bool = False, x: str = "x") -> None:
+    """Write each vector as one delimited text line.
+
+    ``sep=','`` gives CSV points, ``sep='\\t'`` tab-separated centres; with
+    ``truncate`` every value is truncated toward zero to a whole number.
+    Numbers are printed so that they read back to the same doubles.
+    """
+    from centroidal.functions.vectors import to_csv, truncated_line
+
+    line = truncated_line(x, sep) if truncate else to_csv(x, sep)
+    df.select(line.alias("value")).write.text(path)

@@ -30,3 +30,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         .select("file_name", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
         .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
     )
+
+
+def read_point_tables(spark: SparkSession, *paths: str) -> DataFrame:
+    """Stored point tables under one or more folders, read as one table.
+
+    Part files are found recursively (``part-*`` only), and repeated
+    points in different folders are all kept.
+    """
+    return (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "part-*")
+        .parquet(*paths)
+    )
