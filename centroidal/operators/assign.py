@@ -43,25 +43,6 @@ def _centre_stats(centres: DataFrame, by: list[str] | None = None) -> dict:
     }
 
 
-def packed_models(centres: DataFrame, by: list[str]) -> DataFrame:
-    """One row per model: ``by`` columns and its centres, ordered by cluster id."""
-    entry = F.struct(F.col("cluster_id").cast("bigint").alias("cluster_id"), F.col("centre").alias("centre"))
-    if by:
-        return centres.groupBy(*by).agg(F.array_sort(F.collect_list(entry)).alias("_centres"))
-    return centres.agg(F.array_sort(F.collect_list(entry)).alias("_centres"))
-
-
-def _ranked(x: Column) -> Column:
-    """Centres as (squared distance, cluster id) structs; a mismatched length never wins."""
-    return F.transform(
-        "_centres",
-        lambda c: F.struct(
-            F.when(F.size(c["centre"]) == F.size(x), sqdist(x, c["centre"])).otherwise(F.lit(INF)).alias("d2"),
-            c["cluster_id"].alias("cluster_id"),
-        ),
-    )
-
-
 def nearest_centre(
     points: DataFrame,
     centres: DataFrame,
