@@ -223,19 +223,15 @@ def k_distance(
         while True:
             final = radius >= diag
             near = within_eps_pairs(pending, every, x="x", eps=radius, gdims=gdims, dims=dims)
-            cand = near.groupBy("lid").agg(
-                F.array_sort(F.collect_list(F.struct("distance", "w_b"))).alias("c"),
-                F.sum("w_b").alias("found"),
+            # Running weight in distance order: the k-th distance is the first
+            # where it reaches k. The window sorts each location's candidates
+            # (spilling if needed) instead of holding them in one list.
+            order = Window.partitionBy("lid").orderBy("distance").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            running = near.select("lid", "distance", F.sum("w_b").over(order).alias("cum"))
+            cand = running.groupBy("lid").agg(
+                F.max("cum").alias("found"), F.min(F.when(F.col("cum") >= k, F.col("distance"))).alias("kdist")
             )
-            kth = F.aggregate(
-                "c",
-                F.struct(F.lit(0).cast("bigint").alias("cum"), F.lit(None).cast("double").alias("d")),
-                lambda acc, e: F.struct(
-                    (acc["cum"] + e["w_b"]).alias("cum"),
-                    F.when(acc["d"].isNull() & (acc["cum"] + e["w_b"] >= k), e["distance"]).otherwise(acc["d"]).alias("d"),
-                ),
-            )["d"]
-            resolved = cand.where(F.col("found") >= k).select("lid", kth.alias("kdist")).checkpoint(eager=True)
+            resolved = cand.where(F.col("found") >= k).select("lid", "kdist").checkpoint(eager=True)
             done = resolved if done is None else done.unionByName(resolved)
             pending = pending.join(resolved, "lid", "left_anti").checkpoint(eager=True)
             if final or pending.limit(1).count() == 0:
