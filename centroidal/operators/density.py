@@ -27,6 +27,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from centroidal.functions.rows import consecutive_rank
 from centroidal.functions.vectors import dist, dist_fixed
 from centroidal.operators.components import connected_components
 from centroidal.session import ensure_checkpoint_dir
@@ -149,9 +150,7 @@ def dbscan(
     nb = core_nodes.select(F.col("lid").alias("lid_b"), F.col("node").alias("dst"))
     edges = pairs.join(na, "lid").join(nb, "lid_b").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     comp = connected_components(edges, node_of_sub.select("node"))
-    numbers = comp.select("component").distinct().select(
-        "component", F.row_number().over(Window.orderBy("component")).cast("bigint").alias("cluster")
-    )
+    numbers = consecutive_rank(comp.select("component").distinct(), "component", "cluster")
     core_cluster = core_nodes.join(comp, "node").join(numbers, "component").select("lid", "cluster")
 
     border = (

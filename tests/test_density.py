@@ -116,3 +116,14 @@ def test_connected_components_match_union_find(spark):
         ra, rb = find(a), find(b)
         parent[max(ra, rb)] = min(ra, rb)
     assert got == {i: find(i) for i in range(60)}
+
+
+def test_consecutive_rank_spans_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from centroidal.functions.rows import consecutive_rank
+
+    df = spark.range(0, 500).select((F.col("id") * 7919 % 1009).alias("v")).repartition(6)
+    ranked = consecutive_rank(df, "v", "r").collect()
+    values = sorted(r["v"] for r in ranked)
+    assert sorted((r["v"], r["r"]) for r in ranked) == list(zip(values, range(1, len(values) + 1)))
