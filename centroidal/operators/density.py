@@ -76,6 +76,42 @@ def within_eps_pairs(
     return a.join(b, "_cell").withColumn("distance", d).where(F.col("distance") <= F.lit(eps)).drop("_cell")
 
 
+def _half_shifts(g: int) -> list[tuple[int, ...]]:
+    """Zero and the cell shifts that are positive in lexicographic order: one of each pair +s, -s."""
+    return [s for s in itertools.product([-1, 0, 1], repeat=g) if s >= tuple([0] * g)]
+
+
+def location_pairs_once(locs: DataFrame, *, eps: float, gdims: list[int], dims: int) -> DataFrame:
+    """Every unordered pair of locations within ``eps`` once: ``lid, lid_b, w, w_b`` with self-pairs.
+
+    The far side is copied only into the forward half of the adjacent
+    cells, so pairs in different cells meet once; pairs in one cell keep
+    the orientation with ``lid <= lid_b``.
+    """
+    g = len(gdims)
+    shifts = _half_shifts(g)
+    a = locs.select("lid", "x", "w", _cell(F.col("x"), gdims, eps).alias("_cell"))
+    cell_b = _cell(F.col("x_b"), gdims, eps)
+    copies = F.array(
+        *[
+            F.struct(
+                F.array(*[F.get(cell_b, i) + F.lit(s[i]) for i in range(g)]).alias("cell"),
+                F.lit(all(v == 0 for v in s)).alias("own"),
+            )
+            for s in shifts
+        ]
+    )
+    b = locs.select(F.col("lid").alias("lid_b"), F.col("x").alias("x_b"), F.col("w").alias("w_b")).select(
+        "*", F.inline(copies).alias("_cell", "_own")
+    )
+    if dims <= FIXED_DIST_DIMS:
+        d = dist_fixed(F.col("x"), F.col("x_b"), dims)
+    else:
+        d = dist(F.col("x"), F.col("x_b"))
+    joined = a.join(b, "_cell").where(~F.col("_own") | (F.col("lid") <= F.col("lid_b")))
+    return joined.where(d <= F.lit(eps)).select("lid", "lid_b", "w", "w_b")
+
+
 def neighbour_pairs(points: DataFrame, eps: float, key: list[str], x: str = "x", dims: int | None = None) -> DataFrame:
     """All ordered pairs of different points within ``eps``, with their distance.
 
@@ -131,9 +167,13 @@ def dbscan(
     ensure_checkpoint_dir(points.sparkSession)
     locs = _locations(points, key, x)
     gdims = grid_dims(locs, "x", eps, dims)
-    a = locs.select("lid", "x", "w")
-    b = locs.select(F.col("lid").alias("lid_b"), F.col("x").alias("x_b"), F.col("w").alias("w_b"))
-    pairs = within_eps_pairs(a, b, x="x", eps=eps, gdims=gdims, dims=dims).select("lid", "lid_b", "w_b").checkpoint(eager=True)
+    once = location_pairs_once(locs, eps=eps, gdims=gdims, dims=dims).checkpoint(eager=True)
+    # Both orientations of every pair, self-pairs once.
+    pairs = once.select("lid", "lid_b", "w_b").unionByName(
+        once.where(F.col("lid") != F.col("lid_b")).select(
+            F.col("lid_b").alias("lid"), F.col("lid").alias("lid_b"), F.col("w").alias("w_b")
+        )
+    )
 
     counts = pairs.groupBy("lid").agg(F.sum("w_b").alias("neighbours"))
     side = eps / math.sqrt(dims) * (1.0 - 1e-9)
@@ -148,7 +188,7 @@ def dbscan(
 
     na = core_nodes.select(F.col("lid"), F.col("node").alias("src"))
     nb = core_nodes.select(F.col("lid").alias("lid_b"), F.col("node").alias("dst"))
-    edges = pairs.join(na, "lid").join(nb, "lid_b").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    edges = once.join(na, "lid").join(nb, "lid_b").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     comp = connected_components(edges, node_of_sub.select("node"))
     numbers = consecutive_rank(comp.select("component").distinct(), "component", "cluster")
     core_cluster = core_nodes.join(comp, "node").join(numbers, "component").select("lid", "cluster")
