@@ -48,12 +48,12 @@ FUZZY_PRESET = FuzzyPreset()
 Centres = list[tuple[int, list[float]]]
 
 
-def collect_centres(centres: DataFrame) -> Centres:
+def collect_centres(centres: DataFrame, unique_ids: bool = True) -> Centres:
     """A model's centres on the Spark driver, sorted by cluster id.
 
     At most a bounded number of rows is read. Exact copies of a centre row
-    should be removed first; a cluster id that still repeats makes the
-    model ambiguous and raises ``ValueError``.
+    should be removed first; with ``unique_ids`` a cluster id that still
+    repeats makes the model ambiguous and raises ``ValueError``.
     """
     rows = centres.limit(MAX_CENTRE_VALUES + 1).collect()
     if len(rows) > MAX_CENTRE_VALUES or sum(len(r["centre"]) for r in rows) > MAX_CENTRE_VALUES:
@@ -61,7 +61,7 @@ def collect_centres(centres: DataFrame) -> Centres:
     if not rows:
         raise ValueError("model has no centres")
     ids = [int(r["cluster_id"]) for r in rows]
-    if len(set(ids)) != len(ids):
+    if unique_ids and len(set(ids)) != len(ids):
         raise ValueError("model repeats a cluster id with different centres")
     return sorted((int(r["cluster_id"]), [float(v) for v in r["centre"]]) for r in rows)
 

@@ -63,11 +63,15 @@ def fuzzy_cmeans_from_centres(
 
 
 def fuzzy_objective(spark: SparkSession, base: str, m: float = 2.0) -> DataFrame:
-    """Fuzzy c-means objective of each stored demo model on the demo points."""
+    """Fuzzy c-means objective of each stored demo model on the demo points.
+
+    The sum runs over centres, so a model that gives two centres one id
+    still has a well-defined objective.
+    """
     pts = demo_points(spark, base)
     models = model_table(spark, base)
     parts = [
-        objective(pts, collect_centres(model_centres(models, path)), m).select(F.lit(path).alias("model_path"), "points", "objective")
+        objective(pts, collect_centres(model_centres(models, path), unique_ids=False), m).select(F.lit(path).alias("model_path"), "points", "objective")
         for path in DEMO_MODELS
     ]
     out = parts[0]
