@@ -22,7 +22,9 @@ from centroidal.operators.kmeans import (
     KMEANS_PRESET,
     best_run,
     centres_frame,
+    feature_vectors,
     fit_kmeans,
+    fit_runs,
     kmeans_runs,
 )
 from centroidal.operators.mixture import MIXTURE_PRESET, fit_mixture
@@ -190,12 +192,15 @@ def kmeans_restart_costs(spark: SparkSession, base: str, runs: int = 5) -> DataF
 
 def elbow_sweep(spark: SparkSession, base: str, k_from: int = 2, k_to: int = 20) -> DataFrame:
     """k-means cost on all stored points for every k in a range, one k-means|| run per k."""
-    points = stored_points(spark, base)
+    features = feature_vectors(stored_points(spark, base))
     rows = []
-    for k in range(k_from, k_to + 1):
-        run = kmeans_runs(
-            points, k, tol=KMEANS_PRESET.tol, init="k-means||", init_steps=KMEANS_PRESET.init_steps,
-            max_iter=KMEANS_PRESET.max_iter, runs=1, seed=KMEANS_PRESET.seed,
-        )[0]
-        rows.append((k, len(run.centres), run.cost))
+    try:
+        for k in range(k_from, k_to + 1):
+            run = fit_runs(
+                features, k, tol=KMEANS_PRESET.tol, init="k-means||", init_steps=KMEANS_PRESET.init_steps,
+                max_iter=KMEANS_PRESET.max_iter, runs=1, seed=KMEANS_PRESET.seed,
+            )[0]
+            rows.append((k, len(run.centres), run.cost))
+    finally:
+        features.unpersist()
     return spark.createDataFrame(rows, "k int, k_found int, cost double")
