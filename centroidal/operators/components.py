@@ -27,7 +27,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
         sym.join(mins, "src")
         .where(F.col("dst") > F.col("src"))
         .select(F.col("dst").alias("src"), F.least(F.col("m"), F.col("src")).alias("dst"))
-        .distinct()
     )
 
 

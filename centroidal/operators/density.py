@@ -33,6 +33,9 @@ from centroidal.operators.components import connected_components
 from centroidal.session import ensure_checkpoint_dir
 
 MAX_GRID_DIMS = 3
+# Up to this many clusters are numbered by one sorted task; beyond it the
+# numbering is spread over the cluster.
+MAX_RANKED_IN_ONE_TASK = 100_000
 
 
 def grid_dims(points: DataFrame, x: str, eps: float, dims: int, limit: int = MAX_GRID_DIMS) -> list[int]:
@@ -190,7 +193,11 @@ def dbscan(
     nb = core_nodes.select(F.col("lid").alias("lid_b"), F.col("node").alias("dst"))
     edges = once.join(na, "lid").join(nb, "lid_b").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     comp = connected_components(edges, node_of_sub.select("node"))
-    numbers = consecutive_rank(comp.select("component").distinct(), "component", "cluster")
+    roots = comp.select("component").distinct().checkpoint(eager=True)
+    if roots.count() <= MAX_RANKED_IN_ONE_TASK:
+        numbers = roots.select("component", F.row_number().over(Window.orderBy("component")).cast("bigint").alias("cluster"))
+    else:
+        numbers = consecutive_rank(roots, "component", "cluster")
     core_cluster = core_nodes.join(comp, "node").join(numbers, "component").select("lid", "cluster")
 
     border = (
