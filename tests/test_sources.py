@@ -121,3 +121,12 @@ def test_text_lines_and_point_tables(spark, tmp_path):
     assert read_point_tables(spark, str(tmp_path / "p1"), str(tmp_path / "p2")).count() == 2
     write_points_text(pts, str(tmp_path / "tsv"), sep="\t", truncate=True)
     assert [r[0] for r in spark.read.text(str(tmp_path / "tsv")).collect()] == ["1\t-2"]
+
+
+def test_command_line_resolves_queries():
+    from centroidal.__main__ import resolve
+    from centroidal.plans import model_queries
+
+    assert resolve("model_queries.kmeans_cost_query") is model_queries.kmeans_cost_query
+    with pytest.raises(SystemExit):
+        resolve("model_queries.no_such_query")
