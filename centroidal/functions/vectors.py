@@ -54,8 +54,17 @@ def all_finite(x: Column | str) -> Column:
 
 
 def finite_of_length(x: Column | str, dims: int) -> Column:
-    """True when the vector holds exactly ``dims`` finite values."""
-    return _col(x).isNotNull() & (F.size(_col(x)) == dims) & all_finite(x)
+    """True when the vector holds exactly ``dims`` finite values.
+
+    For short vectors every element gets its own test, which compiles with
+    whole-stage code generation (an array lambda would not).
+    """
+    if dims > 32:
+        return _col(x).isNotNull() & (F.size(_col(x)) == dims) & all_finite(x)
+    cond = _col(x).isNotNull() & (F.size(_col(x)) == dims)
+    for i in range(dims):
+        cond = cond & F.coalesce(is_finite(F.get(_col(x), i)), F.lit(False))
+    return cond
 
 
 def vector_literal(values) -> Column:
