@@ -146,7 +146,7 @@ def _collected_models(centres: DataFrame, by: list[str], max_values: int = MAX_B
 
     One bounded read: at most ``max_values + 1`` centre rows are fetched,
     and None is returned when the centres hold more than ``max_values``
-    values, so an unexpectedly large model never floods the driver.
+    values, so an unexpectedly large model never floods the Spark driver.
     """
     rows = centres.select(*by, F.col("cluster_id").cast("bigint").alias("cluster_id"), "centre").limit(max_values + 1).collect()
     if len(rows) > max_values or sum(len(r["centre"] or []) for r in rows) > max_values:

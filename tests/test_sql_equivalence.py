@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as DuckDB."""
+"""Every query with a DuckDB statement of its result returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ def _sql_names():
 
 @pytest.mark.parametrize("name", _sql_names())
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_sql(spark, data_dir, name, scale):
     if name not in QUERIES:
         pytest.skip(f"{name} is tested elsewhere")
     base = f"{data_dir}/{scale}"
