@@ -12,7 +12,7 @@ def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFram
 
     Written as a generator rather than a filter: Spark pushes a filter on a
     computed column below the projection that computes it and evaluates
-    the computation again there, once per reference.
+    the computation again there, once for every use of the column.
     """
     row = F.struct(*[F.col(c) for c in columns])
     row_type = df.select(row.alias("_row")).schema["_row"].dataType

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked by round trips, brute force and stated error bounds."""
+"""Queries without a SQL statement of their result, checked by round trips, brute force and stated error bounds."""
 
 import math
 
