@@ -35,16 +35,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def spread(df):
-    """Give CPU-heavy work at least one partition per core.
+    """Give CPU-heavy work on a small input at least one partition per core.
 
     A small input read from one file split arrives as one partition and
-    would run on one core; it is then spread round-robin. Inputs that
-    already have as many partitions as the cluster has cores (every large
-    input) are returned unchanged, without a shuffle.
+    would run on one core; it is then spread round-robin. The decision uses
+    the optimizer's size estimate, which runs nothing: inputs large enough
+    to fill every core from file splits alone are returned unchanged,
+    without a shuffle.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("bB") or 134217728)
+    estimated = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimated >= cores * split:
+        return df
+    return df.repartition(cores)
