@@ -98,3 +98,20 @@ def test_labels_by_model_agrees_with_nearest_centre(spark, pts):
 def test_assignment_does_not_shuffle_points(spark, pts):
     plan = nearest_centre(pts, centres(spark, MODEL_A))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "CartesianProduct" not in plan
+
+
+def test_unknown_names_fail(spark, pts):
+    from centroidal.plans.training import train
+    from centroidal.plans.validation import compare_scores, validate_model
+
+    models = spark.createDataFrame(
+        [("/models/KMeans/1.0/5", c, v) for c, v in MODEL_A], "model_path string, cluster_id int, centre array<double>"
+    )
+    with pytest.raises(ValueError):
+        validate_model(spark, pts, models, "/models/KMeans/1.0/5", "no_such_measure", "/unused")
+    with pytest.raises(ValueError):
+        validate_model(spark, pts, models, "/models/KMeans/1.0/6", "compactness", "/unused")
+    with pytest.raises(ValueError):
+        compare_scores(pts, centres(spark, MODEL_A), centres(spark, MODEL_B), "no_such_measure")
+    with pytest.raises(ValueError):
+        train(pts, "NoSuchAlgorithm", "/unused")
