@@ -244,8 +244,31 @@ def _nearest_by_shuffle(points, centres, *, x, by, second, key):
 def centre_distances(
     points: DataFrame, centres: DataFrame, *, x: str = "x", by: list[str] | None = None
 ) -> DataFrame:
-    """Distance from every point to every centre: one row per point and centre."""
+    """Distance from every point to every centre: one row per point and centre.
+
+    A single model of bounded size travels with a vectorised UDF that
+    returns each point's distances to all centres, exploded in place;
+    otherwise the points are crossed with the centres.
+    """
     by = list(by or [])
+    models = None if by else _collected_models(centres, [], MAX_BROADCAST_VALUES)
+    if models and len(models) == 1 and models[0]["dims"] is not None:
+        mdl = models[0]
+        mat = np.array([c for _, c in mdl["centres"]], dtype=np.float64)
+        ids = F.array(*[F.lit(int(i)) for i in mdl["ids"]]).cast("array<bigint>")
+
+        @F.pandas_udf("array<double>")
+        def distances(xs: pd.Series) -> pd.Series:
+            pts, ok = kernels.stack(xs, mat.shape[1])
+            out = np.empty(len(xs), dtype=object)
+            if len(pts):
+                d = np.sqrt(kernels.sq_distances(pts, mat))
+                for i, row in zip(np.flatnonzero(ok), d):
+                    out[i] = row
+            return pd.Series(out)
+
+        scored = spread(points).withColumn("_d", distances(F.col(x)))
+        return scored.select(*points.columns, F.inline(F.arrays_zip(ids.alias("cluster_id"), F.col("_d").alias("distance"))))
     values = _centre_stats(centres, by)["values"]
     c = centres.select(*by, F.col("cluster_id").cast("bigint").alias("cluster_id"), F.col("centre").alias("_centre"))
     if values <= MAX_BROADCAST_VALUES:
