@@ -24,3 +24,14 @@ def with_row_key(df: DataFrame, column: str, key: str = "_row") -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(F.col(column).asc_nulls_last(), F.xxhash64(*(F.col(f"`{c}`") for c in df.columns)))
     return ordered.withColumn(key, F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def pack_columns(df: DataFrame, *own: str, results: tuple[str, ...] = ()) -> tuple[DataFrame, list]:
+    """Put all columns but ``own`` in one struct, so that their names can't clash with those a job works with.
+
+    Returns the table and the columns that take the others out again, except
+    those named as one of ``results``, which the job's own results replace.
+    """
+    rest = [c for c in df.columns if c not in own]
+    packed = df.select(*own, F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in rest)).alias("_rest"))
+    return packed, [F.col("_rest").getField(c).alias(c) for c in rest if c not in results]

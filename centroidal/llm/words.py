@@ -17,10 +17,18 @@ import pyarrow as pa
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _SPACES = [0x20, *range(0x09, 0x0E)]
+#: Kind of each byte: 0 separates words. Tokens also end where letters, digits and other characters meet.
+_WORD_KINDS = np.ones(256, np.uint8)
+_WORD_KINDS[_SPACES] = 0
+_TOKEN_KINDS = _WORD_KINDS * 3
+_TOKEN_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = 1
+_TOKEN_KINDS[0x30:0x3A] = 2
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0xD6E8FEB86659FD93
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_CODES[_SPACES] = 0
+_CASELESS_CODES = _BYTE_CODES.copy()
+_CASELESS_CODES[0x41:0x5B] = _BYTE_CODES[0x61:0x7B]
 
 
 class Words(NamedTuple):
@@ -73,21 +81,39 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20)
             start = stop
 
 
-def read_words(texts: pa.Array) -> Words:
-    """Hash every word of the texts."""
+def _read_runs(texts: pa.Array, kinds: np.ndarray, byte_codes: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Hash every run of bytes of one kind; also returns all bytes and where the runs start."""
     data, offsets = text_bytes(texts)
-    solid = _BYTE_CODES[data] != 0
-    begins = solid.copy()
-    begins[1:] &= ~solid[:-1]
+    kind = kinds[data]
+    begins = kind != 0
+    begins[1:] &= kind[1:] != kind[:-1]
     cuts = offsets[:-1][offsets[:-1] < len(data)]
-    begins[cuts] = solid[cuts]
+    begins[cuts] = kind[cuts] != 0
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return Words(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
+        return Words(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)), data, starts
     spans = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, spans)
-    terms = _BYTE_CODES[data[starts[0] :]] * powers(int(_BASE), int(spans.max()))[place]
-    return Words(mix(np.add.reduceat(terms, starts - starts[0])), np.searchsorted(starts, offsets))
+    terms = byte_codes[data[starts[0] :]] * powers(int(_BASE), int(spans.max()))[place]
+    return Words(mix(np.add.reduceat(terms, starts - starts[0])), np.searchsorted(starts, offsets)), data, starts
+
+
+def read_words(texts: pa.Array) -> Words:
+    """Hash every word of the texts."""
+    return _read_runs(texts, _WORD_KINDS, _BYTE_CODES)[0]
+
+
+def read_tokens(texts: pa.Array) -> Words:
+    """Hash every run of letters, of digits or of other characters, whatever its case.
+
+    All words in capitals of two letters or more count as the same token.
+    """
+    tokens, data, starts = _read_runs(texts, _TOKEN_KINDS, _CASELESS_CODES)
+    if len(starts):
+        upper = np.add.reduceat(((data >= 0x41) & (data <= 0x5A)).astype(np.int32), starts)
+        lower = np.add.reduceat(((data >= 0x61) & (data <= 0x7A)).astype(np.int32), starts)
+        tokens.codes[(upper > 1) & (lower == 0)] = 1
+    return tokens
 
 
 def word_runs(codes: np.ndarray, n: int) -> np.ndarray:
@@ -97,3 +123,25 @@ def word_runs(codes: np.ndarray, n: int) -> np.ndarray:
     up, down = powers(_STEP, len(codes)), powers(pow(_STEP, -1, 2**64), len(codes) - n + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * up, dtype=np.uint64)])
     return mix((sums[n:] - sums[:-n]) * down)
+
+
+def read_shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every run of ``n`` words of each text; a text of fewer words is one run, one without words has none.
+
+    Returns the hashes, text by text, and the index of each text's first one
+    (and their count at the end).
+    """
+    words = read_words(texts)
+    lengths = np.diff(words.first)
+    first = np.concatenate([[0], np.cumsum(np.where(lengths > 0, np.maximum(lengths - n + 1, 1), 0))])
+    out = np.empty(first[-1], np.uint64)
+    runs = word_runs(words.codes, n)
+    text = words.text_of
+    at = np.arange(len(words.codes))
+    place = at - words.first[text]
+    inside = place + n <= lengths[text]
+    out[(first[text] + place)[inside]] = runs[at[inside]]
+    for t in np.flatnonzero((lengths > 0) & (lengths < n)):
+        own = words.codes[words.first[t] : words.first[t + 1]]
+        out[first[t]] = word_runs(own, len(own))[0] ^ np.uint64(len(own))
+    return out, first
