@@ -5,6 +5,10 @@ Subtracting the tables of two versions cancels what they share. Cells that
 hold a single digest give it away; taking it out of its other cells uncovers
 more, until all differing digests are found. If some stay entangled, the two
 texts are compared again with larger tables.
+
+The tables of all texts are rows of one DataFrame, so every step of peeling
+is one aggregate over all of them. It is partitioned by text from the start
+and not shuffled again.
 """
 
 from __future__ import annotations
@@ -14,15 +18,12 @@ from pyspark.sql import functions as F
 
 from centroidal.session import fresh_dir
 
-#: Each digest lies in one cell of every third of the table.
+#: Each digest lies in one cell of every third of a table. This is the third of a text's own fingerprint.
 THIRD = 12
-CELLS = 3 * THIRD
 CHECK_BITS = 24
-ROUNDS = 8
-#: Paragraphs of both texts for each table of a repeated comparison.
-TABLE_KEYS = 8
+#: Times that each third of the tables is searched for single digests.
+ROUNDS = 4
 PARAGRAPH_END = r"\n|(?<=[.!?])\s+"
-CELL = "struct<n:int,key:bigint>"
 
 
 def _check(digest: Column) -> Column:
@@ -35,64 +36,67 @@ def paragraph_keys(text: Column) -> Column:
     The low 24 bits of a digest check the others, which tells a single digest
     from several that are mixed in one cell.
     """
-    paragraphs = F.filter(F.split(text, PARAGRAPH_END), lambda p: p != "")
+    paragraphs = F.array_distinct(F.filter(F.split(text, PARAGRAPH_END), lambda p: p != ""))
     digests = F.transform(paragraphs, lambda p: F.shiftright(F.xxhash64(p), CHECK_BITS))
     keys = F.transform(digests, lambda d: F.shiftleft(d, CHECK_BITS).bitwiseOR(_check(d)))
-    return F.coalesce(F.array_distinct(keys), F.array().cast("array<bigint>"))
-
-
-def _lies_in(key: Column, cell: Column) -> Column:
-    """Whether a digest belongs to a cell: each third of the table looks at its own bits."""
-    third = F.floor(cell / THIRD).cast("int")
-    bits = F.shiftrightunsigned(key, CHECK_BITS).bitwiseAND(F.lit((1 << 39) - 1))
-    part = F.when(third == 0, bits % 8191).when(third == 1, F.shiftright(bits, 13) % 8191).otherwise(F.shiftright(bits, 26))
-    return part % THIRD == cell % THIRD
-
+    return F.coalesce(keys, F.array().cast("array<bigint>"))
 
-def cells(keys: Column) -> Column:
-    """The table of a set of digests: for each cell how many lie in it and their exclusive or."""
 
-    def cell(i: Column) -> Column:
-        own = F.filter(keys, lambda k: _lies_in(k, i))
-        mixed = F.aggregate(own, F.lit(0).cast("bigint"), lambda a, k: a.bitwiseXOR(k))
-        return F.struct(F.size(own).alias("n"), mixed.alias("key"))
+def _cell(key: Column, part: int) -> Column:
+    """The cell of a digest in one third (0, 1 or 2) of its table."""
+    return part * F.col("third") + F.pmod(F.xxhash64(F.lit(part), key), F.col("third"))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), cell)
 
+def _entry(cell: Column, n: Column, key: Column) -> Column:
+    return F.struct(cell.cast("bigint").alias("cell"), n.cast("bigint").alias("n"), key.cast("bigint").alias("key"))
 
-def fingerprint(table: Column) -> Column:
-    """A table as text."""
-    part = lambda c: F.concat(F.lpad(F.hex(c["n"] % 256), 2, "0"), F.lpad(F.hex(c["key"]), 16, "0"))
-    return F.base64(F.unhex(F.array_join(F.transform(table, part), "")))
 
+def _summed(entries: DataFrame) -> DataFrame:
+    """Add up entries that lie in the same cell and drop cells that are empty then."""
+    cells = entries.groupBy("pair", "third", F.col("e.cell").alias("cell")).agg(F.sum("e.n").alias("n"), F.bit_xor("e.key").alias("key"))
+    return cells.where("cell < 0 or n != 0 or key != 0")
 
-def differing(left: Column, right: Column) -> Column:
-    """Subtract two tables and peel the result: the number of digests in one text only, or null on failure."""
-    less = F.zip_with(left, right, lambda a, b: F.struct((a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key")))
 
-    def single(c: Column) -> Column:
-        return (F.abs(c["n"]) == 1) & (_check(F.shiftright(c["key"], CHECK_BITS)) == c["key"].bitwiseAND(F.lit((1 << CHECK_BITS) - 1)))
+def difference_tables(pairs: DataFrame) -> DataFrame:
+    """The table of ``left`` minus that of ``right``, for each ``pair``: one row ``pair, third, cell, n, key`` per cell in use.
 
-    def without(c: Column, i: Column, found: Column) -> Column:
-        own = F.filter(found, lambda f: _lies_in(f["key"], i))
-        return F.aggregate(
-            own, c, lambda a, f: F.struct((a["n"] - f["n"]).alias("n"), a["key"].bitwiseXOR(f["key"]).alias("key"))
-        )
-
-    def peel(state: Column, _: Column) -> Column:
-        found = state["found"]
-        left = F.when(F.size(found) == 0, state["table"]).otherwise(F.transform(state["table"], lambda c, i: without(c, i, found)))
-        return F.struct(
-            left.alias("table"), F.array_distinct(F.filter(left, single)).alias("found"), (state["n"] + F.size(found)).alias("n")
-        )
-
-    start = F.struct(less.alias("table"), F.array_distinct(F.filter(less, single)).alias("found"), F.lit(0).alias("n"))
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(ROUNDS)),
-        start,
-        peel,
-        lambda s: F.when(~F.exists(s["table"], lambda c: (c["n"] != 0) | (c["key"] != 0)), s["n"]),
-    )
+    Cell -1 counts the digests that were taken out; it is there for every pair.
+    """
+    keys = F.posexplode(F.concat("left", "right", F.array(F.lit(0).cast("bigint")))).alias("at", "key")
+    each = pairs.repartition("pair").select("pair", "third", F.size("left").alias("a"), F.size("right").alias("b"), keys)
+    sign = F.when(F.col("at") < F.col("a"), 1).otherwise(-1)
+    own = F.array(*(_entry(_cell(F.col("key"), part), sign, F.col("key")) for part in range(3)))
+    nothing = F.array(_entry(F.lit(-1), F.lit(0), F.lit(0)))
+    last = F.col("at") == F.col("a") + F.col("b")
+    return _summed(each.select("pair", "third", F.explode(F.when(last, nothing).otherwise(own)).alias("e")))
+
+
+def _peel(tables: DataFrame, part: int) -> DataFrame:
+    """Take out every digest that is alone in its cell of one third; each digest has one cell there."""
+    key, n, cell = F.col("key"), F.col("n"), F.col("cell")
+    here = (cell >= part * F.col("third")) & (cell < (part + 1) * F.col("third"))
+    single = here & (F.abs(n) == 1) & (_check(F.shiftright(key, CHECK_BITS)) == key.bitwiseAND(F.lit((1 << CHECK_BITS) - 1)))
+    others = [_entry(_cell(key, p), -n, key) for p in range(3) if p != part]
+    taken = F.array(_entry(F.lit(-1), F.lit(1), F.lit(0)), *others)
+    return _summed(tables.select("pair", "third", F.explode(F.when(single, taken).otherwise(F.array(_entry(cell, n, key)))).alias("e")))
+
+
+def differences(pairs: DataFrame) -> DataFrame:
+    """``pair, d``: the number of digests in one text only, or null if the tables could not be resolved."""
+    tables = difference_tables(pairs)
+    for _ in range(ROUNDS):
+        for part in range(3):
+            tables = _peel(tables, part)
+    return tables.groupBy("pair").agg(F.when(F.max("cell") < 0, F.sum("n")).alias("d"))
+
+
+def fingerprints(texts: DataFrame) -> DataFrame:
+    """``pair, fingerprint`` for ``pair, keys``: a text's own table, written as the cells in use."""
+    empty = F.array().cast("array<bigint>")
+    tables = difference_tables(texts.select("pair", F.lit(THIRD).alias("third"), F.col("keys").alias("left"), empty.alias("right")))
+    cell = F.concat(F.lpad(F.hex("cell"), 2, "0"), F.lpad(F.hex("n"), 2, "0"), F.lpad(F.hex("key"), 16, "0"))
+    cells = tables.groupBy("pair").agg(F.sort_array(F.collect_list(F.when(F.col("cell") >= 0, cell))).alias("cells"))
+    return cells.select("pair", F.array_join("cells", "").alias("fingerprint"))
 
 
 def likeness(pairs: DataFrame) -> DataFrame:
@@ -100,39 +104,23 @@ def likeness(pairs: DataFrame) -> DataFrame:
 
     ``left`` and ``right`` are digests from :func:`paragraph_keys`; ``pair`` is
     a unique bigint. The likeness is 1 for texts with the same paragraphs (also
-    for two empty ones) and 0 for texts without a common one. Where one table
-    for each text is not enough, the digests are dealt to several by a hash,
-    and to twice as many after each further failure, so that every pair is
+    for two empty ones) and 0 for texts without a common one. Pairs whose
+    tables can't be resolved are compared again with tables made for all their
+    paragraphs, then with twice as large ones, and so on, so every pair is
     resolved, however long and however different its texts are.
     """
     spark = pairs.sparkSession
     path = fresh_dir(spark, "paragraph-differences")
-    pairs.select("pair", F.size("left").alias("a"), F.size("right").alias("b"), differing(cells(F.col("left")), cells(F.col("right"))).alias("d")).write.parquet(
-        f"{path}/0"
-    )
-    results, attempt = [spark.read.parquet(f"{path}/0")], 0
-    while not (failed := results[-1].where("d is null")).isEmpty():
-        tables = F.ceil((F.col("a") + F.col("b")) / TABLE_KEYS) * 2**attempt
+    left, attempt, third = pairs, 0, F.lit(THIRD)
+    while True:
+        sizes = left.select("pair", F.size("left").alias("a"), F.size("right").alias("b"))
+        differences(left.withColumn("third", third)).join(sizes, "pair").write.parquet(f"{path}/attempt={attempt}")
+        failed = spark.read.parquet(f"{path}/attempt={attempt}").where("d is null").select("pair")
+        if failed.isEmpty():
+            break
+        left = pairs.join(failed, "pair", "left_semi")
+        third = F.greatest(F.lit(THIRD), F.size("left") + F.size("right")) * 2**attempt
         attempt += 1
-        again = pairs.join(failed, "pair").withColumn("tables", tables)
-        side = lambda name, sign: F.transform(name, lambda k: F.struct(k.alias("key"), F.lit(sign).alias("sign")))
-        dealt = again.select("pair", "a", "b", "tables", F.explode(F.concat(side("left", 1), side("right", -1))).alias("k")).withColumn(
-            "table", F.pmod(F.xxhash64("k.key", F.lit(attempt)), "tables")
-        )
-        of = lambda sign: F.collect_list(F.when(F.col("k.sign") == sign, F.col("k.key")))
-        (
-            dealt.groupBy("pair", "table")
-            .agg(F.first("a").alias("a"), F.first("b").alias("b"), of(1).alias("left"), of(-1).alias("right"))
-            .withColumn("d", differing(cells(F.col("left")), cells(F.col("right"))))
-            .groupBy("pair")
-            .agg(F.first("a").alias("a"), F.first("b").alias("b"), F.when(F.count_if(F.col("d").isNull()) == 0, F.sum("d")).alias("d"))
-            .select("pair", "a", "b", F.col("d").cast("int"))
-            .write.parquet(f"{path}/{attempt}")
-        )
-        results.append(spark.read.parquet(f"{path}/{attempt}"))
-    known = results[0]
-    for more in results[1:]:
-        known = known.unionByName(more)
     shared = (F.col("a") + F.col("b") - F.col("d")) / 2
     alike = F.when(shared + F.col("d") > 0, shared / (shared + F.col("d"))).otherwise(1.0)
-    return known.where("d is not null").select("pair", alike.alias("likeness"))
+    return spark.read.parquet(path).where("d is not null").select("pair", alike.alias("likeness"))
