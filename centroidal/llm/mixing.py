@@ -21,7 +21,7 @@ from centroidal.sources.tables import read_table
 WEIGHTS = (3, 1, 2)
 #: Weight of a source at the start, the middle and the end of training, as a multiple of its mean; sources take these in turn.
 SCHEDULES = ((1.5, 1.0, 0.5), (1.0, 1.0, 1.0), (0.5, 1.0, 1.5))
-DOCUMENTS_PER_BLOCK = 20_000
+DOCUMENTS_PER_BLOCK = 1000
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -93,7 +93,7 @@ def mix_sources(
     passes over this line until the target is reached, and takes a document
     of the last pass if at least half of it lies before the target. So each
     source misses its target by half a document at most. The line is cut in
-    blocks of about 20,000 documents whose sizes are added up first, so a
+    blocks of about 1,000 documents whose sizes are added up first, so a
     source of any size is spread over many tasks. A null source is a source
     of its own; documents without words are never taken.
     """
