@@ -19,23 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from centroidal.llm.rows import pack_columns, with_row_key
-from centroidal.llm.words import mix, read_words, slices, word_runs
+from centroidal.llm.words import read_words, slices, word_runs
 from centroidal.sources.tables import read_table
 
 WINDOW = 20
 #: Every difference modulo 13 is one of two of these.
 PERIOD, COVER = 13, (0, 1, 3, 9)
-PLACES = "key bigint, _row bigint, place int, n int"
+PLACES = "key bigint, _row bigint, place int"
 
 
-def _own_keys(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Keys that no other place shares, for places that need no comparison."""
-    return mix(mix(rows.astype(np.uint64)) + places.astype(np.uint64))
+def _place_batch(codes: np.ndarray, rows: np.ndarray, places: np.ndarray, known: np.ndarray, spare: np.ndarray) -> pa.RecordBatch:
+    """Rows for the shuffle, kept small: places already ``known`` to repeat are stored as -1 - place.
+
+    A ``spare`` place needs no comparison with other tasks, so its key is that
+    of its document instead of its hash; hashes are positive.
+    """
+    keys = np.where(spare, -1 - rows, (codes >> np.uint64(1)).view(np.int64))
+    columns = [keys, rows, np.where(known, -1 - places, places).astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "_row", "place"])
 
 
-def _place_batch(keys: np.ndarray, rows: np.ndarray, places: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    columns = [keys.view(np.int64), rows.astype(np.int64), places.astype(np.int32), n.astype(np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "_row", "place", "n"])
+def _place_lists(places: DataFrame, name: str) -> DataFrame:
+    place = F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place"))
+    return places.groupBy("_row").agg(F.collect_list(place).alias(name))
 
 
 def _runs(piece: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -57,11 +63,11 @@ def _anchors(window: int):
             at = covered[place % PERIOD]
             codes, rows, place = codes[at], piece.column("_row").to_numpy()[text[at]], place[at]
             _, first, group, count = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
-            n = count[group]
             # An anchor repeated within the piece is known to repeat: one of its places speaks for it to other tasks.
             spare = np.ones(len(codes), bool)
             spare[first] = False
-            yield _place_batch(np.where(spare, _own_keys(rows, place), codes), rows, place, n)
+            # A few equal hashes only cost a closer look, so the lower bits needn't travel.
+            yield _place_batch(codes >> np.uint64(15), rows, place, count[group] > 1, spare)
 
     return anchors
 
@@ -83,7 +89,7 @@ def _windows(window: int):
             codes, rows, place = codes[order], rows[order], place[order]
             later = np.zeros(len(codes), bool)
             later[1:] = codes[1:] == codes[:-1]
-            yield _place_batch(np.where(later, _own_keys(rows, place), codes), rows, place, 1 + later)
+            yield _place_batch(codes, rows, place, later, later)
 
     return windows
 
@@ -129,25 +135,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     if window <= PERIOD:
         raise ValueError(f"a window needs more than {PERIOD} words")
     packed, others = pack_columns(docs, "doc_id", "text", results=("kept", "n_words", "n_removed"))
-    texts = with_row_key(packed, "doc_id").repartition("_row")
+    # The filter drops nothing. Joins add it to their side; with it everywhere, Spark sees that the shuffles are the same.
+    texts = with_row_key(packed, "doc_id").where("_row is not null").repartition("_row")
     same = Window.partitionBy("key")
     anchors = (
         texts.mapInArrow(_anchors(window), PLACES)
-        .withColumn("n", F.sum("n").over(same))
-        .where("n > 1")
-        .groupBy("_row")
-        .agg(F.collect_list("place").alias("anchors"))
-    )
-    repeats = (
-        texts.join(anchors, "_row")
-        .mapInArrow(_windows(window), PLACES)
-        .withColumn("turn", F.row_number().over(same.orderBy("_row", "place")))
-        .where("turn > 1 or n > 1")
-        .groupBy("_row")
-        .agg(F.collect_list("place").alias("starts"))
+        .withColumn("n", F.count(F.lit(1)).over(same))
+        .withColumn("least", F.min("place").over(same))
+        .where("n > 1 or least < 0")
     )
+    windows = texts.join(_place_lists(anchors, "anchors"), "_row").mapInArrow(_windows(window), PLACES)
+    repeats = windows.withColumn("turn", F.row_number().over(same.orderBy("_row", "place"))).where("turn > 1 or place < 0")
     schema = StructType(list(packed.schema)).add("kept", StringType()).add("n_words", LongType()).add("n_removed", LongType())
-    cut = texts.join(repeats, "_row", "left").mapInArrow(_kept(window, packed.columns), schema)
+    cut = texts.join(_place_lists(repeats, "starts"), "_row", "left").mapInArrow(_kept(window, packed.columns), schema)
     return cut.select("doc_id", "text", *others, "kept", "n_words", "n_removed")
 
 

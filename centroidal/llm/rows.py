@@ -33,5 +33,5 @@ def pack_columns(df: DataFrame, *own: str, results: tuple[str, ...] = ()) -> tup
     those named as one of ``results``, which the job's own results replace.
     """
     rest = [c for c in df.columns if c not in own]
-    packed = df.select(*own, F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in rest)).alias("_rest"))
+    packed = df.select(*own, F.struct(F.col(own[0]).alias("_"), *(F.col(f"`{c}`") for c in rest)).alias("_rest"))
     return packed, [F.col("_rest").getField(c).alias(c) for c in rest if c not in results]
