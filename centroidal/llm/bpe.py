@@ -26,11 +26,14 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from centroidal.llm.rows import pack_columns
 from centroidal.llm.words import slices
+from centroidal.session import fresh_dir
 from centroidal.sources.tables import read_table
 
 #: How byte-level BPE splits a text into words before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-LEXICON_WORDS = 50_000
+#: A word enters the lexicon if it makes up at least this share of all words, so there are at most 1 / share.
+LEXICON_SHARE = 1 / 200_000
+WORDS = regex.compile(SPLIT).findall
 #: Entries of a task's word tables before they are emptied, which bounds its memory.
 TABLE_WORDS = 300_000
 
@@ -89,7 +92,7 @@ def merge_word(word: bytes, vocabulary: Vocabulary) -> list[int]:
 
 
 def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
-    """Compile words and their token ids into one block of int32 values.
+    """Compile words and their token ids into one block: int32 values, then the bytes on the arcs.
 
     The words are added in order. As soon as a branch is complete, its states
     are replaced by equal ones that exist already, which keeps the automaton
@@ -134,10 +137,10 @@ def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
     first.append(len(arcs))
     ids = [words[w] for w in order]
     offsets = np.cumsum([0, *map(len, ids)])
-    parts = [first, final, *zip(*arcs, strict=True)] if arcs else [first, final, [], [], []]
-    parts += [offsets, list(chain.from_iterable(ids))]
+    labels, targets, before = zip(*arcs, strict=True) if arcs else ((), (), ())
+    parts = [first, final, targets, before, offsets, list(chain.from_iterable(ids))]
     head = [root, *map(len, parts)]
-    return np.concatenate([np.asarray(p, np.int32) for p in (head, *parts)]).tobytes()
+    return np.concatenate([np.asarray(p, np.int32) for p in (head, *parts)]).tobytes() + bytes(labels)
 
 
 class Lexicon:
@@ -147,42 +150,79 @@ class Lexicon:
         with tempfile.TemporaryFile() as f:
             f.write(block)
             f.flush()
-            values = np.frombuffer(mmap.mmap(f.fileno(), len(block), access=mmap.ACCESS_READ), np.int32)
-        cuts = 8 + np.cumsum([0, *values[1:8]])
-        self.root = int(values[0])
-        self.first, self.final, self.bytes, self.targets, self.before, self.offsets, self.ids = (
-            values[a:b] for a, b in pairwise(cuts)
-        )
-
-    def get(self, word: bytes) -> list[int] | None:
-        """Token ids of a word, or None if it is not in the lexicon."""
+            self.block = mmap.mmap(f.fileno(), len(block), access=mmap.ACCESS_READ)
+        self.root, *lengths = np.frombuffer(self.block, np.int32, 7).tolist()
+        cuts = 7 + np.cumsum([0, *lengths])
+        self.labels = 4 * int(cuts[-1])
+        values = memoryview(self.block)[: self.labels].cast("i")
+        self.first, self.final, self.targets, self.before, self.offsets, self.ids = (values[a:b] for a, b in pairwise(cuts))
+
+    def get(self, word: bytes) -> bytes | None:
+        """Token ids of a word as int32 bytes, or None if it is not in the lexicon."""
         state, place = self.root, 0
-        for byte in word:
+        for at in range(len(word)):
             start, stop = self.first[state], self.first[state + 1]
-            arc = start + int(np.searchsorted(self.bytes[start:stop], byte))
-            if arc == stop or self.bytes[arc] != byte:
+            arc = self.block.find(word[at : at + 1], self.labels + start, self.labels + stop) - self.labels
+            if arc < 0:
                 return None
-            place += int(self.before[arc])
+            place += self.before[arc]
             state = self.targets[arc]
-        if not self.final[state]:
-            return None
-        return self.ids[self.offsets[place] : self.offsets[place + 1]].tolist()
+        return self.ids[self.offsets[place] : self.offsets[place + 1]].tobytes() if self.final[state] else None
+
+
+class _Ambiguous(Exception):
+    """A text has white space next to a space, so it can't be cut at its spaces."""
+
+
+def _at_spaces(text: str) -> list[str]:
+    """The parts of a text between spaces. Each but the first, with its space, is split into words on its own."""
+    return text.split(" ")
+
+
+def _own_words(part: str) -> list[str]:
+    """The words of a space and the part after it, which depend on nothing else unless white space adjoins."""
+    if not part or part[0].isspace() or part[-1].isspace():
+        raise _Ambiguous
+    return WORDS(" " + part)
 
 
 class _WordIds(dict):
-    """Token ids by word; a missing word is looked up in the lexicon, then merged."""
+    """Token ids, as int32 bytes, by word; a missing word is looked up in the lexicon, then merged."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         data = word.encode()
         ids = self.lexicon.get(data)
         if len(self) >= TABLE_WORDS:
             self.clear()
-        self[word] = ids = merge_word(data, self.vocabulary) if ids is None else ids
+        self[word] = ids = np.array(merge_word(data, self.vocabulary), np.int32).tobytes() if ids is None else ids
+        return ids
+
+
+class _PartIds(dict):
+    """Token ids, as int32 bytes, by the part of a text after a space."""
+
+    def __init__(self, words: _WordIds):
+        self.word = words.__getitem__
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= TABLE_WORDS:
+            self.clear()
+        self[part] = ids = b"".join(map(self.word, _own_words(part)))
         return ids
 
+    def of(self, text: str) -> bytes:
+        """The ids of a text without special tokens."""
+        first, *rest = _at_spaces(text)
+        try:
+            if first[-1:].isspace() or (rest and not first):
+                raise _Ambiguous
+            return b"".join(map(self.word, WORDS(first))) + b"".join(map(self.__getitem__, rest))
+        except _Ambiguous:
+            return b"".join(map(self.word, WORDS(text)))
+
 
 def _splitter(special: dict[str, int]):
     """A function that splits a text into plain pieces and special tokens, in turn."""
@@ -197,27 +237,40 @@ def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     special = vocabulary.special
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, split, found = regex.compile(SPLIT).findall, _splitter(special), Counter()
+        split, found, parts = _splitter(special), Counter(), Counter()
 
         def flush() -> pa.RecordBatch:
+            for part, n in parts.items():
+                for word in WORDS(" " + part):
+                    found[word] += n
             return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
         for piece in slices(batches, "text"):
             for text in piece.column("text").to_pylist():
                 for plain in split(text or "")[::2]:
-                    found.update(words(plain))
-            if len(found) > TABLE_WORDS:
+                    first, *rest = _at_spaces(plain)
+                    found.update(WORDS(first))
+                    parts.update(rest)
+            if len(parts) > TABLE_WORDS:
                 yield flush()
-                found = Counter()
+                found, parts = Counter(), Counter()
         yield flush()
 
     return docs.select("text").mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, size: int = LEXICON_WORDS) -> bytes:
-    """Compile the ``size`` most frequent words of all texts; a word's place here changes speed, never results."""
-    top = count_words(docs, vocabulary).orderBy(F.desc("n"), "word").limit(size).collect()
-    words = [r["word"].encode() for r in top]
+def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, share: float = LEXICON_SHARE) -> bytes:
+    """Compile the frequent words of all texts; whether a word is among them changes speed, never results.
+
+    Where white space adjoins a space, the words around it are counted as if
+    each space began a new text.
+    """
+    counted = fresh_dir(docs.sparkSession, "word-counts")
+    count_words(docs, vocabulary).write.parquet(counted)
+    counts = docs.sparkSession.read.parquet(counted)
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    # At most 1 / share words can be as frequent as this.
+    words = [r["word"].encode() for r in counts.where(F.col("n") >= max(2, total * share)).select("word").collect()]
     return compile_lexicon({w: merge_word(w, vocabulary) for w in words})
 
 
@@ -227,18 +280,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: bytes) -> DataFrame
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab, block = shared.value
-        words, split = regex.compile(SPLIT).findall, _splitter(vocab.special)
-        ids_of = _WordIds(vocab, Lexicon(block)).__getitem__
-
-        def ids(text: str) -> np.ndarray:
-            pieces = split(text)
-            runs = (chain.from_iterable(map(ids_of, words(p))) if n % 2 == 0 else [vocab.special[p]] for n, p in enumerate(pieces))
-            return np.fromiter(chain.from_iterable(runs), np.int32)
-
+        split = _splitter(vocab.special)
+        plain = _PartIds(_WordIds(vocab, Lexicon(block))).of
+        special = {t: np.int32(i).tobytes() for t, i in vocab.special.items()}
         for piece in slices(batches, "text"):
-            found = [ids(text or "") for text in piece.column("text").to_pylist()]
-            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
+            texts = [split(text or "") for text in piece.column("text").to_pylist()]
+            found = [b"".join(special[p] if n % 2 else plain(p) for n, p in enumerate(parts)) for parts in texts]
+            offsets = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
+            values = pa.array(np.frombuffer(b"".join(found), np.int32))
+            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
             yield pa.RecordBatch.from_arrays([*piece.columns, lists], [*piece.schema.names, "ids"])
 
     packed, others = pack_columns(docs, "doc_id", "text", results=("ids",))
@@ -249,14 +299,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: bytes) -> DataFrame
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, ids`` with ``decoded``: the text of the ids; bytes that are no UTF-8 become U+FFFD."""
     names = {i: t for t, i in vocabulary.ids.items()} | {i: t.encode() for t, i in vocabulary.special.items()}
-    shared = encoded.sparkSession.sparkContext.broadcast(names)
+    lengths = np.array([len(names.get(i, b"")) for i in range(max(names) + 1)], np.int64)
+    letters = np.frombuffer(b"".join(names[i] for i in sorted(names)), np.uint8)
+    shared = encoded.sparkSession.sparkContext.broadcast((letters, lengths, np.cumsum(lengths) - lengths))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        letters, lengths, starts = shared.value
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                piece = batch.slice(start, 500)
-                texts = [b"".join(map(token, ids or ())).decode(errors="replace") for ids in piece.column("ids").to_pylist()]
+            for start in range(0, batch.num_rows, 200):
+                piece = batch.slice(start, 200)
+                ids = piece.column("ids").flatten().to_numpy()
+                ends = np.concatenate([[0], np.cumsum(lengths[ids])])
+                data = letters[np.repeat(starts[ids] - ends[:-1], lengths[ids]) + np.arange(ends[-1])].tobytes()
+                counts = np.cumsum([0, *(piece.column("ids").value_lengths().fill_null(0).to_pylist())])
+                texts = [data[a:b].decode(errors="replace") for a, b in pairwise(ends[counts].tolist())]
                 yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(texts, pa.string())], [*piece.schema.names, "decoded"])
 
     own = encoded.select("doc_id", "ids")
