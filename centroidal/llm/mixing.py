@@ -46,7 +46,7 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
         .withColumn("open", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(full_before), F.lit(0.0)))
         .withColumn("level", F.col("left") / F.col("open"))
         # The first source that the level does not fill up sets the level for all after it.
-        .withColumn("level", F.min(F.when(F.col("level") * F.col("weight") < F.col("limit"), F.struct("limit", "place", "level"))).over(everything)["level"])
+        .withColumn("level", F.min(F.when(F.col("level") * F.col("weight") < F.col("limit"), F.struct((F.col("limit") / F.col("weight")).alias("per_weight"), "place", "level"))).over(everything)["level"])
         .withColumn("target", F.least(F.coalesce(F.col("level") * F.col("weight"), F.col("limit")), F.col("limit")))
         .select("source", "source_size", "target", "place")
     )
