@@ -47,7 +47,7 @@ def spread(df):
         return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    split = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("bB") or 134217728)
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()  # a number of bytes, however it was written
     estimated = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if estimated >= cores * split:
         return df
