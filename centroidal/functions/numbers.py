@@ -28,8 +28,8 @@ def is_number(s: Column) -> Column:
 
 
 def is_finite_number(s: Column) -> Column:
-    """Decimal or exponent number (no trimming)."""
-    return F.coalesce(s.rlike(FINITE_PATTERN), F.lit(False))
+    """Decimal or exponent number within the range of doubles (no trimming)."""
+    return F.coalesce(s.rlike(FINITE_PATTERN) & (F.abs(s.try_cast("double")) < F.lit(float("inf"))), F.lit(False))
 
 
 def parse_double(s: Column) -> Column:

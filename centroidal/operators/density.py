@@ -1,16 +1,17 @@
 """Density-based clustering (DBSCAN; Ester et al., 1996) as Spark joins.
 
-* Neighbours: points are placed in grid cells of side ``eps`` on at most
-  three coordinates (those with the largest spread); each point meets the
-  points of its own and the adjacent cells in an equi-join, and the exact
-  distance decides. Projection never lengthens a distance, so no pair
-  within ``eps`` is missed in any dimension.
 * Points at exactly the same coordinates are merged into one weighted
-  location before the join, so a location shared by a large share of the
-  rows costs one row, not a quadratic block.
-* Core points in one sub-cell of side ``eps/sqrt(d)`` are within ``eps``
-  of each other, so each occupied sub-cell becomes one graph node; only
-  edges between sub-cells go into the connected-components step.
+  location first, so a location shared by a large share of the rows costs
+  one row.
+* Neighbours are counted through pairs of cells (:mod:`.boxes`): cells wholly
+  within ``eps`` of each other count by weight, and only locations of cells
+  on the boundary are compared. No pairs of points are stored.
+* Core locations of a cell that is wholly within ``eps`` of another belong
+  to one cluster, so they become one graph node; only edges between such
+  nodes go into the connected-components step.
+* Neighbour pairs and k-distances use a grid on at most three coordinates
+  (those with the largest spread): each point meets the points of its own
+  and the adjacent cells in an equi-join, and the exact distance decides.
 
 Rules: the neighbourhood is ``distance <= eps`` and includes the point
 itself; a point is core with at least ``min_points`` neighbours. Clusters
@@ -29,13 +30,14 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.rows import consecutive_rank
 from centroidal.functions.vectors import dist, dist_fixed
+from centroidal.operators.boxes import FIXED_DIST_DIMS, NearCells, near_cells
 from centroidal.operators.components import connected_components
 from centroidal.session import ensure_checkpoint_dir
 
 MAX_GRID_DIMS = 3
-# Up to this many clusters are numbered by one sorted task; beyond it the
-# numbering is spread over the cluster.
-MAX_RANKED_IN_ONE_TASK = 100_000
+# Cells are this much longer than the search radius, so that rounding cannot
+# put two points within the radius more than one cell apart.
+CELL_MARGIN = 1.001
 
 
 def grid_dims(points: DataFrame, x: str, eps: float, dims: int, limit: int = MAX_GRID_DIMS) -> list[int]:
@@ -56,10 +58,6 @@ def _shifted_cells(cell: Column, g: int) -> Column:
     return F.array(*[F.array(*[F.get(cell, i) + F.lit(s[i]) for i in range(g)]) for s in shifts])
 
 
-# Vectors up to this length get their pair distance as plain arithmetic.
-FIXED_DIST_DIMS = 16
-
-
 def within_eps_pairs(
     left: DataFrame, right: DataFrame, *, x: str, eps: float, gdims: list[int], dims: int | None = None
 ) -> DataFrame:
@@ -69,8 +67,8 @@ def within_eps_pairs(
     ``x_b``; the result keeps all columns of both and adds ``distance``.
     """
     g = len(gdims)
-    a = left.withColumn("_cell", _cell(F.col(x), gdims, eps))
-    b = right.withColumn("_cell", F.explode(_shifted_cells(_cell(F.col("x_b"), gdims, eps), g)))
+    a = left.withColumn("_cell", _cell(F.col(x), gdims, eps * CELL_MARGIN))
+    b = right.withColumn("_cell", F.explode(_shifted_cells(_cell(F.col("x_b"), gdims, eps * CELL_MARGIN), g)))
     if dims is not None and dims <= FIXED_DIST_DIMS:
         same = (F.size(F.col(x)) == dims) & (F.size(F.col("x_b")) == dims)
         d = F.when(same, dist_fixed(F.col(x), F.col("x_b"), dims))
@@ -79,42 +77,6 @@ def within_eps_pairs(
     return a.join(b, "_cell").withColumn("distance", d).where(F.col("distance") <= F.lit(eps)).drop("_cell")
 
 
-def _half_shifts(g: int) -> list[tuple[int, ...]]:
-    """Zero and the cell shifts that are positive in lexicographic order: one of each pair +s, -s."""
-    return [s for s in itertools.product([-1, 0, 1], repeat=g) if s >= tuple([0] * g)]
-
-
-def location_pairs_once(locs: DataFrame, *, eps: float, gdims: list[int], dims: int) -> DataFrame:
-    """Every unordered pair of locations within ``eps`` once: ``lid, lid_b, w, w_b`` with self-pairs.
-
-    The far side is copied only into the forward half of the adjacent
-    cells, so pairs in different cells meet once; pairs in one cell keep
-    the orientation with ``lid <= lid_b``.
-    """
-    g = len(gdims)
-    shifts = _half_shifts(g)
-    a = locs.select("lid", "x", "w", _cell(F.col("x"), gdims, eps).alias("_cell"))
-    cell_b = _cell(F.col("x_b"), gdims, eps)
-    copies = F.array(
-        *[
-            F.struct(
-                F.array(*[F.get(cell_b, i) + F.lit(s[i]) for i in range(g)]).alias("cell"),
-                F.lit(all(v == 0 for v in s)).alias("own"),
-            )
-            for s in shifts
-        ]
-    )
-    b = locs.select(F.col("lid").alias("lid_b"), F.col("x").alias("x_b"), F.col("w").alias("w_b")).select(
-        "*", F.inline(copies).alias("_cell", "_own")
-    )
-    if dims <= FIXED_DIST_DIMS:
-        d = dist_fixed(F.col("x"), F.col("x_b"), dims)
-    else:
-        d = dist(F.col("x"), F.col("x_b"))
-    joined = a.join(b, "_cell").where(~F.col("_own") | (F.col("lid") <= F.col("lid_b")))
-    return joined.where(d <= F.lit(eps)).select("lid", "lid_b", "w", "w_b")
-
-
 def neighbour_pairs(points: DataFrame, eps: float, key: list[str], x: str = "x", dims: int | None = None) -> DataFrame:
     """All ordered pairs of different points within ``eps``, with their distance.
 
@@ -143,6 +105,46 @@ def _locations(points: DataFrame, key: list[str], x: str) -> DataFrame:
     return ordered.select("x", "w", "lid").checkpoint(eager=True)
 
 
+def _neighbour_counts(near: NearCells, locs: DataFrame) -> DataFrame:
+    """Number of points within reach of every location: ``lid, neighbours``."""
+    paths = near.paths(locs.select("lid", "x", "w"))
+    weights = paths.groupBy("level", F.col("cell").alias("b")).agg(F.sum("w").alias("w"))
+    by_cell = near.whole.join(weights, ["level", "b"]).groupBy("level", F.col("a").alias("cell")).agg(F.sum("w").alias("n"))
+    counted = paths.join(by_cell, ["level", "cell"]).select("lid", "n")
+    compared = near.compare(locs.select("lid", "x"), locs.select(F.col("x").alias("x_b"), F.col("w").alias("n")))
+    return counted.unionByName(compared).groupBy("lid").agg(F.sum("n").alias("neighbours"))
+
+
+def _core_clusters(near: NearCells, core: DataFrame) -> DataFrame:
+    """Cluster number of every core location: ``lid, x, cluster``."""
+    paths = near.paths(core)
+    first = paths.groupBy("level", "cell").agg(F.min("lid").alias("first"))
+    # A cell that is wholly near another with core locations in it lies in one cluster.
+    reached = near.whole.join(first.select("level", F.col("cell").alias("b")), ["level", "b"], "left_semi")
+    joint = first.join(reached.select("level", F.col("a").alias("cell")), ["level", "cell"], "left_semi")
+    nodes = paths.join(joint, ["level", "cell"]).groupBy("lid").agg(F.min("first").alias("node"))
+    core = core.join(nodes, "lid", "left").withColumn("node", F.coalesce("node", "lid")).checkpoint(eager=True)
+
+    node_of_cell = near.paths(core).groupBy("level", "cell").agg(F.min("node").alias("node"))
+    linked = near.whole.join(node_of_cell.select("level", F.col("cell").alias("a"), F.col("node").alias("src")), ["level", "a"]).join(
+        node_of_cell.select("level", F.col("cell").alias("b"), F.col("node").alias("dst")), ["level", "b"]
+    )
+    compared = near.compare(core.select("x", F.col("node").alias("src")), core.select(F.col("x").alias("x_b"), F.col("node").alias("dst")))
+    edges = linked.select("src", "dst").unionByName(compared).where(F.col("src") < F.col("dst")).distinct()
+    comp = connected_components(edges, core.select("node").distinct())
+    numbers = consecutive_rank(comp.select("component").distinct(), "component", "cluster")
+    return core.join(comp, "node").join(numbers, "component").select("lid", "x", "cluster")
+
+
+def _border_clusters(near: NearCells, others: DataFrame, core_cluster: DataFrame) -> DataFrame:
+    """Lowest cluster within reach of locations that are not core: ``lid, border_cluster``."""
+    lowest = near.paths(core_cluster).groupBy("level", F.col("cell").alias("b")).agg(F.min("cluster").alias("cluster"))
+    by_cell = near.whole.join(lowest, ["level", "b"]).groupBy("level", F.col("a").alias("cell")).agg(F.min("cluster").alias("cluster"))
+    reached = near.paths(others).join(by_cell, ["level", "cell"]).select("lid", "cluster")
+    compared = near.compare(others, core_cluster.select(F.col("x").alias("x_b"), "cluster"))
+    return reached.unionByName(compared).groupBy("lid").agg(F.min("cluster").alias("border_cluster"))
+
+
 def dbscan(
     points: DataFrame,
     eps: float,
@@ -154,7 +156,7 @@ def dbscan(
 ) -> DataFrame:
     """Label every point: ``key..., x, cluster_id, role, neighbours``.
 
-    ``role`` is ``core``, ``border`` or ``noise``. With
+    ``x`` holds finite vectors of one length. ``role`` is ``core``, ``border`` or ``noise``. With
     ``border_as_noise`` border points keep their role but get cluster 0.
     """
     first = points.select(x).first()
@@ -169,45 +171,13 @@ def dbscan(
     dims = len(first[0])
     ensure_checkpoint_dir(points.sparkSession)
     locs = _locations(points, key, x)
-    gdims = grid_dims(locs, "x", eps, dims)
-    once = location_pairs_once(locs, eps=eps, gdims=gdims, dims=dims).checkpoint(eager=True)
-    # Both orientations of every pair, self-pairs once.
-    pairs = once.select("lid", "lid_b", "w_b").unionByName(
-        once.where(F.col("lid") != F.col("lid_b")).select(
-            F.col("lid_b").alias("lid"), F.col("lid").alias("lid_b"), F.col("w").alias("w_b")
-        )
-    )
-
-    counts = pairs.groupBy("lid").agg(F.sum("w_b").alias("neighbours"))
-    side = eps / math.sqrt(dims) * (1.0 - 1e-9)
-    loc_info = (
-        locs.join(counts, "lid")
-        .withColumn("core", F.col("neighbours") >= F.lit(min_points))
-        .withColumn("sub", F.array(*[F.floor(F.get(F.col("x"), i) / F.lit(side)) for i in range(dims)]))
-    )
-    core = loc_info.where("core")
-    node_of_sub = core.groupBy("sub").agg(F.min("lid").alias("node"))
-    core_nodes = core.select("lid", "sub").join(node_of_sub, "sub").select("lid", "node").checkpoint(eager=True)
-
-    na = core_nodes.select(F.col("lid"), F.col("node").alias("src"))
-    nb = core_nodes.select(F.col("lid").alias("lid_b"), F.col("node").alias("dst"))
-    edges = once.join(na, "lid").join(nb, "lid_b").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    comp = connected_components(edges, node_of_sub.select("node"))
-    roots = comp.select("component").distinct().checkpoint(eager=True)
-    if roots.count() <= MAX_RANKED_IN_ONE_TASK:
-        numbers = roots.select("component", F.row_number().over(Window.orderBy("component")).cast("bigint").alias("cluster"))
-    else:
-        numbers = consecutive_rank(roots, "component", "cluster")
-    core_cluster = core_nodes.join(comp, "node").join(numbers, "component").select("lid", "cluster")
-
-    border = (
-        pairs.join(loc_info.where(~F.col("core")).select("lid"), "lid", "left_semi")
-        .join(core_cluster.select(F.col("lid").alias("lid_b"), "cluster"), "lid_b")
-        .groupBy("lid")
-        .agg(F.min("cluster").alias("border_cluster"))
-    )
+    near = near_cells(locs, eps, dims)
+    loc_info = locs.join(_neighbour_counts(near, locs), "lid").withColumn("core", F.col("neighbours") >= F.lit(min_points))
+    loc_info = loc_info.checkpoint(eager=True)
+    core_cluster = _core_clusters(near, loc_info.where("core").select("lid", "x")).checkpoint(eager=True)
+    border = _border_clusters(near, loc_info.where(~F.col("core")).select("lid", "x"), core_cluster)
     labels = (
-        loc_info.join(core_cluster, "lid", "left")
+        loc_info.join(core_cluster.select("lid", "cluster"), "lid", "left")
         .join(border, "lid", "left")
         .select(
             "x",

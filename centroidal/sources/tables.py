@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -18,8 +19,6 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     does not start an extra line. Tables that already hold numbered lines
     are read with :func:`read_table` instead.
     """
-    from pyspark.sql import functions as F
-
     files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file_name"),
         F.regexp_replace("value", r"\n$", "").alias("text"),
@@ -36,10 +35,12 @@ def read_point_tables(spark: SparkSession, *paths: str) -> DataFrame:
     """Stored point tables under one or more folders, read as one table.
 
     Part files are found recursively (``part-*`` only), and repeated
-    points in different folders are all kept.
+    points in different folders are all kept. Lines quarantined beside the
+    points have no vector and are left out.
     """
     return (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "part-*")
         .parquet(*paths)
+        .where(F.col("x").isNotNull())
     )

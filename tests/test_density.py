@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from centroidal.operators import boxes
+from centroidal.operators.boxes import DIRECT, near_cells
 from centroidal.operators.components import connected_components
 from centroidal.operators.density import dbscan, k_distance, neighbour_pairs
 
@@ -59,8 +61,9 @@ def _brute_dbscan(pts, eps, min_points):
     return labels, [len(v) for v in nb]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_dbscan_matches_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, direct", [(1, 64), (2, 64), (1, 1), (2, 0.1)])
+def test_dbscan_matches_brute_force(spark, monkeypatch, seed, direct):
+    monkeypatch.setattr(boxes, "DIRECT", direct)  # lower values cut the cells further
     rnd = random.Random(seed)
     pts = [[rnd.choice([0, 5, 9]) + rnd.gauss(0, 0.8), rnd.gauss(0, 0.8)] for _ in range(120)]
     pts += [pts[3], pts[3], pts[7]]  # exact repeats share a location
@@ -71,6 +74,22 @@ def test_dbscan_matches_brute_force(spark, seed):
     assert [got[i][0] for i in range(len(pts))] == labels
 
 
+def test_a_dense_region_is_not_compared_point_by_point(spark):
+    rnd = random.Random(4)
+    pts = [[rnd.uniform(0, 0.5) for _ in range(4)] for _ in range(3000)] + [[1e9, 0.0, 0.0, 0.0]]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(pts)], "lid bigint, x array<double>")
+    near = near_cells(df, 1.5, 4)
+    assert near.comparisons <= DIRECT * len(pts)
+    labels = dbscan(df, 1.5, 10, key=["lid"]).groupBy("cluster_id", "neighbours").count().collect()
+    assert sorted(tuple(r) for r in labels) == [(0, 1, 1), (1, 3000, 3000)]
+
+
+def test_pairs_at_the_edge_of_a_cell_are_found(spark):
+    df = spark.createDataFrame([(1, [1 - 2**-53]), (2, [2.0])], "point_id bigint, x array<double>")
+    assert neighbour_pairs(df, 1.0, ["point_id"]).count() == 2
+    assert {r.neighbours for r in dbscan(df, 1.0, 2, key=["point_id"]).collect()} == {2}
+
+
 def test_neighbour_pairs_match_brute_force(spark):
     rnd = random.Random(5)
     pts = [[rnd.uniform(0, 10), rnd.uniform(0, 10), rnd.uniform(0, 10)] for _ in range(80)] + [[1.0, 1.0, 1.0]] * 2
