@@ -12,6 +12,7 @@ import json
 import mmap
 import os
 import tempfile
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -34,15 +35,22 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: A word enters the lexicon if it makes up at least this share of all words, so there are at most 1 / share.
 LEXICON_SHARE = 1 / 200_000
 WORDS = regex.compile(SPLIT).findall
+#: Two numbers, the second below 2 ** ID_BITS, are kept as one.
+ID_BITS = 24
+#: Stands for two tokens that no merge joins, and is above all merges.
+NO_MERGE = 1 << 62
 #: Entries of a task's word tables before they are emptied, which bounds its memory.
 TABLE_WORDS = 300_000
 
 
 class Vocabulary(NamedTuple):
-    """Token ids by bytes, merge ranks by pairs of tokens, and tokens that stand for themselves in a text."""
+    """Token ids by bytes, merges, and tokens that stand for themselves in a text.
+
+    A merge is a number by a number: its rank and the id it makes, by the two ids it joins.
+    """
 
     ids: dict[bytes, int]
-    ranks: dict[tuple[bytes, bytes], int]
+    merges: dict[int, int]
     special: dict[str, int]
 
 
@@ -66,29 +74,25 @@ def read_vocabulary(path: str) -> Vocabulary:
     as_bytes = lambda token: bytes(letters[c] for c in token)
     merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
     special = {t["content"]: t["id"] for t in added}
-    return Vocabulary(
-        {as_bytes(t): i for t, i in spec["model"]["vocab"].items() if t not in special},
-        {(as_bytes(a), as_bytes(b)): n for n, (a, b) in enumerate(merges)},
-        special,
-    )
+    ids = {as_bytes(t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+    pairs = [(as_bytes(a), as_bytes(b)) for a, b in merges]
+    return Vocabulary(ids, {ids[a] << ID_BITS | ids[b]: n << ID_BITS | ids[a + b] for n, (a, b) in enumerate(pairs)}, special)
 
 
 def merge_word(word: bytes, vocabulary: Vocabulary) -> list[int]:
     """Token ids of a word: join the neighbours of least rank until no pair can be joined."""
-    if word in vocabulary.ids and len(word) == 1:
-        return [vocabulary.ids[word]]
-    parts = [word[i : i + 1] for i in range(len(word))]
-    never = len(vocabulary.ranks)
-    ranks = [vocabulary.ranks.get(p, never) for p in pairwise(parts)]
-    while ranks and (least := min(ranks)) < never:
-        at = ranks.index(least)
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        del ranks[at]
+    merge = vocabulary.merges.get
+    ids = [vocabulary.ids[word[i : i + 1]] for i in range(len(word))]
+    found = [merge(a << ID_BITS | b, NO_MERGE) for a, b in pairwise(ids)]
+    while found and (least := min(found)) < NO_MERGE:
+        at = found.index(least)
+        ids[at] = made = least & ((1 << ID_BITS) - 1)
+        del ids[at + 1], found[at]
         if at:
-            ranks[at - 1] = vocabulary.ranks.get((parts[at - 1], parts[at]), never)
-        if at < len(ranks):
-            ranks[at] = vocabulary.ranks.get((parts[at], parts[at + 1]), never)
-    return [vocabulary.ids[p] for p in parts]
+            found[at - 1] = merge(ids[at - 1] << ID_BITS | made, NO_MERGE)
+        if at < len(found):
+            found[at] = merge(made << ID_BITS | ids[at + 1], NO_MERGE)
+    return ids
 
 
 def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
@@ -181,6 +185,8 @@ def _at_spaces(text: str) -> list[str]:
 
 def _own_words(part: str) -> list[str]:
     """The words of a space and the part after it, which depend on nothing else unless white space adjoins."""
+    if part.isalpha():
+        return [" " + part]
     if not part or part[0].isspace() or part[-1].isspace():
         raise _Ambiguous
     return WORDS(" " + part)
@@ -197,7 +203,7 @@ class _WordIds(dict):
         ids = self.lexicon.get(data)
         if len(self) >= TABLE_WORDS:
             self.clear()
-        self[word] = ids = np.array(merge_word(data, self.vocabulary), np.int32).tobytes() if ids is None else ids
+        self[word] = ids = array("i", merge_word(data, self.vocabulary)).tobytes() if ids is None else ids
         return ids
 
 
@@ -241,7 +247,7 @@ def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
         def flush() -> pa.RecordBatch:
             for part, n in parts.items():
-                for word in WORDS(" " + part):
+                for word in [" " + part] if part.isalpha() else WORDS(" " + part):
                     found[word] += n
             return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
