@@ -37,7 +37,8 @@ def prepare_events(lines: DataFrame, out_dir: str, mode: str = "errorifexists")
     points (``file_name, line_no, event_id, x``) and the short, non-numeric
     and non-finite classes hold the quarantined lines. Blank and incomplete
     lines are dropped. Returns the line count of every class, gathered
-    while writing, without a second scan.
+    while writing, without a second scan, and stores it as JSON under
+    ``out_dir/_line_counts``, which readers of the points skip.
     """
     classified = classify_lines(lines)
     counts = Observation("line_classes")
@@ -45,7 +46,10 @@ def prepare_events(lines: DataFrame, out_dir: str, mode: str = "errorifexists")
     shaped = observed.withColumn("line", F.when(F.col("class") != "ok", F.col("line")))
     stored = keep_classes(shaped, ["ok", *QUARANTINED], ["file_name", "line_no", "event_id", "x", "line", "class"])
     stored.write.mode(mode).partitionBy("class").parquet(out_dir)
-    return {k: int(v) for k, v in counts.get.items()}
+    found = {k: int(v) for k, v in counts.get.items()}
+    report = lines.sparkSession.createDataFrame(list(found.items()), "class string, lines bigint")
+    report.coalesce(1).write.mode(mode).json(f"{out_dir}/_line_counts")
+    return found
 
 
 def read_prepared_points(spark: SparkSession, out_dir: str) -> DataFrame:

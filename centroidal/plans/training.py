@@ -96,8 +96,8 @@ def train(
 
     Counts the rows before and after sampling in one pass, fits on the
     sampled rows that satisfy ``valid`` and writes the centres under
-    ``root`` partitioned by algorithm, fraction and run id. Returns the
-    stored model (read back) and the counts.
+    ``root`` partitioned by algorithm, fraction and run id, with both
+    counts as ``rows_total`` and ``rows_sampled``. Returns the stored model (read back) and the counts.
     """
     fit, default = algorithm(name)
     preset = preset or default
@@ -109,7 +109,8 @@ def train(
         sample = sample.where(valid)
     model = fit(sample, preset, [key])
     stored = model.select(
-        F.lit(name).alias("algorithm"), F.lit(float(fraction)).alias("fraction"), F.lit(run_id).cast("bigint").alias("run_id"), "*"
+        F.lit(name).alias("algorithm"), F.lit(float(fraction)).alias("fraction"), F.lit(run_id).cast("bigint").alias("run_id"), "*",
+        *[F.lit(counts[c]).cast("bigint").alias(c) for c in ("rows_total", "rows_sampled")],
     )
     save_model(stored, root)
     spark = points.sparkSession

@@ -1,6 +1,8 @@
-"""Validation that stops part-way and is started again; text readers at the edge of the number range."""
+"""What jobs leave behind: resumed scores, stored counts, rejected and quarantined lines."""
 
 from centroidal.plans.common import model_table, stored_points
+from centroidal.plans.prepare import export_lines, prepare_events, read_prepared_points
+from centroidal.plans.training import train
 from centroidal.plans.validation import validate_all
 from centroidal.sources.labelled import read_labelled, rejected_labelled
 from centroidal.sources.point_text import read_points, rejected_lines
@@ -33,3 +35,17 @@ def test_quarantined_lines_are_no_points(spark, tmp_path):
     rows = [([1.0], None, "ok"), (None, "not a number", "non_numeric")]
     spark.createDataFrame(rows, "x array<double>, line string, class string").write.partitionBy("class").parquet(str(tmp_path / "p"))
     assert [r.x for r in read_point_tables(spark, str(tmp_path / "p")).collect()] == [[1.0]]
+
+
+def test_counts_are_stored_with_lines_and_models(spark, data_dir, tmp_path):
+    lines = export_lines(spark, f"{data_dir}/sf0.001")
+    counts = prepare_events(lines, str(tmp_path / "p"))
+    assert {r["class"]: r.lines for r in spark.read.json(str(tmp_path / "p" / "_line_counts")).collect()} == counts
+    assert read_prepared_points(spark, str(tmp_path / "p")).count() == counts["ok"]
+    assert sum(counts.values()) == lines.count()
+
+    points = spark.createDataFrame([(i, [float(i % 7), float(i)]) for i in range(200)], "point_id bigint, x array<double>")
+    _, counts = train(points, "KMeans", str(tmp_path / "m"), fraction=0.5)
+    stored = spark.read.parquet(str(tmp_path / "m")).select("rows_total", "rows_sampled").distinct().collect()
+    assert [r.asDict() for r in stored] == [counts]
+    assert counts["rows_total"] == 200 > counts["rows_sampled"] > 0
