@@ -52,6 +52,7 @@ def nearest_centre(
     second: bool = False,
     key: list[str] | None = None,
     max_broadcast_values: int = MAX_BROADCAST_VALUES,
+    spread_points: bool = True,
 ) -> DataFrame:
     """Add ``cluster_id`` and ``distance`` of the nearest centre to every point.
 
@@ -61,7 +62,8 @@ def nearest_centre(
     second-smallest distance is added as ``second_distance`` (equal to
     ``distance`` on a tie, null for a one-centre model). ``key`` names the
     point columns that identify a point; it is needed only when the
-    centres are too many to broadcast.
+    centres are too many to broadcast. ``spread_points=False`` leaves the
+    partitions as they are, for points that were spread before.
     """
     by = list(by or [])
     models = _collected_models(centres, by, max_broadcast_values)
@@ -69,7 +71,8 @@ def nearest_centre(
         return _nearest_by_shuffle(points, centres, x=x, by=by, second=second, key=key)
     if not models:
         raise ValueError("no centres to label points with")
-    points = spread(points)
+    if spread_points:
+        points = spread(points)
     if by:
         label_all = _nearest_all_udf(models)
         keys = [F.array(*[F.lit(m["key"][i]) for m in models]) for i in range(len(by))]

@@ -8,6 +8,7 @@ these columns, so later jobs load a run by partition pruning.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,7 +83,7 @@ def algorithm(name: str):
 
 def train(
     points: DataFrame,
-    name: str,
+    name: str | Callable,
     root: str,
     *,
     fraction: float = 1.0,
@@ -98,8 +99,15 @@ def train(
     sampled rows that satisfy ``valid`` and writes the centres under
     ``root`` partitioned by algorithm, fraction and run id, with both
     counts as ``rows_total`` and ``rows_sampled``. Returns the stored model (read back) and the counts.
+
+    In place of a name, ``name`` may be your own function of (points, preset,
+    key columns) that returns ``cluster_id, centre`` and any further columns;
+    the run is stored under the function's name.
     """
-    fit, default = algorithm(name)
+    if callable(name):
+        fit, default, name = name, None, getattr(name, "__name__", "custom")
+    else:
+        fit, default = algorithm(name)
     preset = preset or default
     run_id = run_id if run_id is not None else int(time.time() * 1000)
     drawn = md5_uniform(seed, 0, F.col(key)) < F.lit(fraction)

@@ -39,16 +39,13 @@ def spread(df):
 
     A small input read from one file split arrives as one partition and
     would run on one core; it is then spread round-robin. The decision uses
-    the optimizer's size estimate, which runs nothing: inputs large enough
-    to fill every core from file splits alone are returned unchanged,
-    without a shuffle.
+    the optimizer's size estimate, which runs nothing. An input of more than
+    one file split is returned unchanged, so at most one split is ever
+    shuffled, however many cores there are.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()  # a number of bytes, however it was written
     estimated = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimated >= cores * split:
-        return df
-    return df.repartition(cores)
+    return df if estimated > split else df.repartition(spark.sparkContext.defaultParallelism)
