@@ -80,6 +80,7 @@ def mix_sources(
     most: float = 2.0,
     schedules: Sequence[Sequence[float]] = SCHEDULES,
     seed: int = 7,
+    keyed: bool = False,
 ) -> DataFrame:
     """Decide how often and when each document is trained on.
 
@@ -95,12 +96,14 @@ def mix_sources(
     source misses its target by half a document at most. The line is cut in
     blocks of about 1,000 documents whose sizes are added up first, so a
     source of any size is spread over many tasks. A null source is a source
-    of its own; documents without words are never taken.
+    of its own; documents without words are never taken. With ``keyed``,
+    ``docs`` comes from :func:`with_row_key` and keeps its ``_row``.
     """
     spark = docs.sparkSession
-    keyed = with_row_key(docs.select("doc_id", "source", "text"), "doc_id")
+    columns = ["doc_id", "source", "text"]
+    texts = docs.select("_row", *columns) if keyed else with_row_key(docs.select(*columns), "doc_id")
     sizes = fresh_dir(spark, "document-sizes")
-    keyed.select(
+    texts.select(
         "_row", "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint").alias("size")
     ).write.parquet(sizes)
     sized = spark.read.parquet(sizes)
@@ -149,9 +152,9 @@ def mix_sources(
 
 def training_order(docs: DataFrame, **options) -> DataFrame:
     """The documents in training order, each as often as the mix takes it, with the columns of ``docs``."""
-    keyed = with_row_key(docs, "doc_id")
-    moments = mix_sources(docs, **options).select("_row", F.explode("moments").alias("_moment"))
-    return keyed.join(moments, "_row").orderBy("_moment", "_row").select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = with_row_key(docs, "doc_id")
+    moments = mix_sources(rows, keyed=True, **options).select("_row", F.explode("moments").alias("_moment"))
+    return rows.join(moments, "_row").orderBy("_moment", "_row").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mix_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -146,14 +146,17 @@ def _verified(threshold: float):
     return verified
 
 
-def near_copies(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL) -> DataFrame:
+def near_copies(
+    docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL, keyed: bool = False
+) -> DataFrame:
     """One row per document: ``_row, doc_id, class_row, class_id, n_links``.
 
     ``n_links`` is the number of other documents whose set of five-word runs
     has a Jaccard similarity of at least ``threshold`` with this one's.
     Documents joined by such links, directly or through others, form a class,
     named by its first document in the order of doc_id. A text of one to four
-    words is one run; null texts and texts without words have no links.
+    words is one run; null texts and texts without words have no links. With
+    ``keyed``, ``docs`` comes from :func:`with_row_key` and keeps its ``_row``.
 
     Equal texts are merged first and count with their number. Candidates that
     the forest joins are compared in blocks of at most a few hundred texts, so
@@ -162,10 +165,10 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREE
     """
     spark = docs.sparkSession
     levels = prefix_levels(threshold, trees, recall)
-    keyed = with_row_key(docs.select("doc_id", "text"), "doc_id")
+    texts = docs.select("_row", "doc_id", "text") if keyed else with_row_key(docs.select("doc_id", "text"), "doc_id")
     path = fresh_dir(spark, "forest-keys")
     schema = "_row bigint, same_a bigint, same_b bigint, runs bigint, keys array<bigint>"
-    keyed.select("_row", "text").mapInArrow(_signatures(trees, levels), schema).write.parquet(path)
+    texts.select("_row", "text").mapInArrow(_signatures(trees, levels), schema).write.parquet(path)
     signed = spark.read.parquet(path)
 
     same = ["same_a", "same_b"]
@@ -188,7 +191,7 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREE
     meeting = ["candidates", "low", "high"]
     verified = fresh_dir(spark, "verified-links")
     (
-        keyed.select("_row", "text")
+        texts.select("_row", "text")
         .join(dealt, "_row")
         .repartition(*meeting)
         .sortWithinPartitions(*meeting)
@@ -198,7 +201,7 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREE
     links = spark.read.parquet(verified)
     classes = connected_components(links.select(F.col("_row").alias("src"), F.col("root").alias("dst")))
     counted = links.groupBy("_row").agg(F.sum("links").alias("links"))
-    texts = (
+    classed = (
         distinct.join(counted, F.col("text_row") == F.col("_row"), "left")
         .drop("_row")
         .join(classes, F.col("text_row") == F.col("node"), "left")
@@ -208,9 +211,9 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREE
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    ids = keyed.select("_row", "doc_id")
+    ids = texts.select("_row", "doc_id")
     return (
-        signed.join(texts, same)
+        signed.join(classed, same)
         .select("_row", "class_row", "n_links")
         .join(ids, "_row")
         .join(ids.select(F.col("_row").alias("class_row"), F.col("doc_id").alias("class_id")), "class_row")
@@ -220,8 +223,9 @@ def near_copies(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREE
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The first document of every class of near copies, with the columns of ``docs``."""
-    kept = near_copies(docs, **options).where("_row = class_row").select("_row")
-    return with_row_key(docs, "doc_id").join(kept, "_row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = with_row_key(docs, "doc_id")
+    kept = near_copies(rows, keyed=True, **options).where("_row = class_row").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def link_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,9 @@ def with_row_key(df: DataFrame, column: str, key: str = "_row") -> DataFrame:
 
     Unique integer ids are taken as they are. If the column holds a null or a
     repeated value, or is no integer, the rows are sorted by it (nulls last,
-    equal ids by a hash of the row), numbered in that order and stored.
+    equal ids by a hash of the row), numbered in that order and stored. Two
+    calls may then number the same rows differently, so a job that joins its
+    findings to the rows must take both from one keyed table.
     """
     if dict(df.dtypes)[column] in INTEGERS:
         counts = df.groupBy(F.col(column).alias("id")).agg(F.count(F.lit(1)).alias("n"))

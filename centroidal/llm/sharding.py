@@ -63,19 +63,20 @@ def directory(sized: DataFrame, limit: int) -> tuple[DataFrame, int]:
     return chosen.select("entry", "b.depth", digits.alias("shard"), "b.shard_bytes", "b.shard_documents"), depth
 
 
-def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
+def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, keyed: bool = False) -> DataFrame:
     """The shard of every document: ``_row, doc_id, bytes, shard, depth, shard_bytes, shard_documents``.
 
     ``bytes`` is the UTF-8 length of the text (null: 0). ``shard`` is the hash
     prefix in binary digits, empty if everything fits in one shard. A text
     longer than the limit gets a shard of its own. Rows with a null or
     repeated doc_id are told apart by :func:`with_row_key`, so any number of
-    them is split like other documents.
+    them is split like other documents. With ``keyed``, ``docs`` comes from
+    that function and keeps its ``_row``.
     """
     spark = docs.sparkSession
-    keyed = with_row_key(docs.select("doc_id", "text"), "doc_id")
+    texts = docs.select("_row", "doc_id", "text") if keyed else with_row_key(docs.select("doc_id", "text"), "doc_id")
     path = fresh_dir(spark, "document-bytes")
-    keyed.select(
+    texts.select(
         "_row",
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("bytes"),
@@ -92,9 +93,10 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
     """Write the documents as Parquet, one folder ``shard=...`` for each shard."""
-    shards = assign_shards(docs, limit).select("_row", F.concat(F.lit("b"), "shard").alias("shard"))
+    rows = with_row_key(docs, "doc_id")
+    shards = assign_shards(rows, limit, keyed=True).select("_row", F.concat(F.lit("b"), "shard").alias("shard"))
     own = [F.col(f"`{c}`") for c in docs.columns if c != "shard"]
-    joined = with_row_key(docs, "doc_id").select("_row", *own).join(shards, "_row")
+    joined = rows.select("_row", *own).join(shards, "_row")
     joined.repartition("shard").drop("_row").write.partitionBy("shard").parquet(path)
 
 

@@ -164,3 +164,32 @@ def test_odd_ids_and_empty_tables(odd):
         assert job(odd).count() == odd.count()
         assert job(odd.limit(0)).count() == 0
     assert hashlib.sha256(b"").hexdigest() in {r.ids_sha256 for r in bpe.token_digests(bpe.encode_and_decode(odd)).collect()}
+
+
+@pytest.fixture(scope="module")
+def unnamed(spark):
+    """Many files' worth of documents, most without an id of their own; every text stands there twice. Made up for this test."""
+    texts = [" ".join(words(i, 300 if i % 10 == 0 else 8)) for i in range(300)]
+    rows = [(None if i % 4 else i // 8, t, "abc"[i % 3], n) for n in range(2) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, DOCS).repartition(16)
+
+
+def test_one_copy_of_documents_without_ids(unnamed):
+    kept = [r.text for r in near_copies.one_of_each(unnamed).collect()]
+    assert sorted(kept) == sorted({r.text for r in unnamed.collect()})
+
+
+def test_training_order_of_documents_without_ids(unnamed):
+    targets = {r.source: r.target for r in mixing.mix_sources(unnamed).collect()}
+    taken = dict.fromkeys(targets, 0)
+    for r in mixing.training_order(unnamed).collect():
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[s] - targets[s]) <= 150 for s in targets)
+
+
+def test_written_shards_of_documents_without_ids(spark, unnamed):
+    path = fresh_dir(spark, "test-shards")
+    sharding.write_shards(unnamed, path, limit=4000)
+    written = spark.read.parquet(path)
+    assert sorted(r.text for r in written.collect()) == sorted(r.text for r in unnamed.collect())
+    assert max(r.b for r in written.groupBy("shard").agg(F.sum(F.octet_length("text")).alias("b")).collect()) <= 4000
