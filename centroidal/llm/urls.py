@@ -33,6 +33,8 @@ CURATED = (
     ListRule("net", "/fr/", "block"),
 )
 LABELS = ("allow", "block")
+#: Labelled pages that a rule for the ``pages`` table must be right about; with fewer, chance alone makes sure rules.
+RULE_PAGES = 20
 
 
 def host_of(url: Column) -> Column:
@@ -64,20 +66,22 @@ def url_tokens(host: Column, path: Column, url: Column) -> Column:
     return F.array_distinct(F.concat(levels, words, F.coalesce(names, F.array().cast("array<string>"))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8, max_rules: int = 10_000) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8, max_rules: int = 10_000, min_rows: int = 1) -> DataFrame:
     """Token combinations that go with one verdict: ``tokens, verdict, confidence, support``.
 
     ``labelled`` has ``tokens`` (an array) and ``verdict``. The result is
-    bounded: a rule covers at least ``min_support`` of all labelled rows, and
-    of more than ``max_rules`` rules the surest are used.
+    bounded: a rule is right about at least ``min_support`` of all labelled
+    rows and about ``min_rows`` of them, and of more than ``max_rules`` rules
+    the surest are used.
     """
+    support = max(min_support, min_rows / max(1, labelled.count())) if min_rows > 1 else min_support
     items = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence, numPartitions=partitions).fit(items)
+    model = FPGrowth(itemsCol="items", minSupport=min(support, 1.0), minConfidence=min_confidence, numPartitions=partitions).fit(items)
     verdict = F.element_at("consequent", 1)
     clean = ~F.exists("antecedent", lambda x: x.startswith("verdict:"))
     return (
-        model.associationRules.where(verdict.startswith("verdict:") & clean)
+        model.associationRules.where(verdict.startswith("verdict:") & clean & F.lit(support <= 1))
         .select(F.sort_array("antecedent").alias("tokens"), F.substring(verdict, 9, 99).alias("verdict"), "confidence", "support")
         .orderBy(F.desc("confidence"), F.desc("support"), "tokens")
         .limit(max_rules)
@@ -109,12 +113,19 @@ def judge_by_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[ListRule] = CURATED, labelled: DataFrame | None = None, default: str = "allow") -> DataFrame:
+def filter_urls(
+    pages: DataFrame,
+    rules: Sequence[ListRule] = CURATED,
+    labelled: DataFrame | None = None,
+    default: str = "allow",
+    min_rows: int = 1,
+) -> DataFrame:
     """Judge ``page_id, url`` rows: ``page_id, url, host, path, rule, verdict, confidence``.
 
     The longest fitting list rule decides and is named in ``rule``. Elsewhere
-    the surest rule mined from ``labelled`` (``url, verdict``) decides, and
-    ``default`` where no mined rule fits. Without ``labelled``, the addresses
+    the surest rule mined from ``labelled`` (``url, verdict``) decides, if it is
+    right about ``min_rows`` of them, and ``default`` where no mined rule fits.
+    Without ``labelled``, the addresses
     that the list decides are the labelled ones, so that its verdicts carry
     over to similar addresses. A null url has an empty host and path.
     """
@@ -126,7 +137,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[ListRule] = CURATED, labelled:
     else:
         url = F.coalesce("url", F.lit(""))
         known = labelled.where(F.col("verdict").isin(*LABELS)).select(url_tokens(host_of(url), path_of(url), url).alias("tokens"), "verdict")
-    mined = judge_by_rules(judged.where("listed is null"), mine_rules(known))
+    mined = judge_by_rules(judged.where("listed is null"), mine_rules(known, min_rows=min_rows))
     return judged.join(mined, "tokens", "left").select(
         "page_id",
         "url",
@@ -138,6 +149,19 @@ def filter_urls(pages: DataFrame, rules: Sequence[ListRule] = CURATED, labelled:
     )
 
 
+def labelled_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``url, verdict`` of the pages that show a labelled document; those of poor or toxic ones are to be blocked.
+
+    A page's path names its document by number, after the language: ``/en/7817``.
+    """
+    number = F.regexp_extract(path_of(F.col("url")), r"^/[a-z]+/([0-9]+)", 1).try_cast("bigint")
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    verdicts = labels.select("doc_id", F.when(bad, "block").when(~bad, "allow").alias("verdict"))
+    return pages.select("url", number.alias("doc_id")).join(verdicts, "doc_id").select("url", "verdict")
+
+
 def judge_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Allow or block every address of the ``pages`` table."""
-    return filter_urls(read_table(spark, base, "pages").select("page_id", "url")).drop("url")
+    """Allow or block every address of the ``pages`` table; rules are mined from the labels of the documents shown."""
+    pages = read_table(spark, base, "pages").select("page_id", "url")
+    labelled = labelled_pages(pages, read_table(spark, base, "labels"))
+    return filter_urls(pages, labelled=labelled, min_rows=RULE_PAGES).drop("url")

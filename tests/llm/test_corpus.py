@@ -127,6 +127,18 @@ def test_url_rules_and_mined_rules(spark):
     assert (found[5].verdict, found[4].host, found[2].host) == ("block", "", "www.example.com")
 
 
+def test_pages_are_judged_by_labels_and_not_by_the_list_alone(spark):
+    """The list blocks most .net pages it knows; labels say that others are good, and that those of one host are not. All made up."""
+    hosts = ["http://a.net/es/", "http://b.net/en/", "http://junk.org/en/"]
+    pages = [(i, f"{hosts[i % 3]}{i}") for i in range(300)]
+    base = fresh_dir(spark, "test-pages")
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{base}/pages.parquet")
+    labels = [(i, int(i % 3 != 2), 0) for i in range(150)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{base}/labels.parquet")
+    found = {r.page_id: r.verdict for r in urls.judge_pages(spark, base).collect()}
+    assert found == {i: ["block", "allow", "block"][i % 3] for i, _ in pages}
+
+
 def test_fingerprints_find_all_differences(spark):
     texts = [("\n".join(words(i, 5 * i)), "\n".join(words(i, 4 * i) + words(99, i))) for i in range(30)]
     pairs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "pair long, a string, b string")
