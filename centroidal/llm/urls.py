@@ -66,13 +66,12 @@ def url_tokens(host: Column, path: Column, url: Column) -> Column:
     return F.array_distinct(F.concat(levels, words, F.coalesce(names, F.array().cast("array<string>"))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8, max_rules: int = 10_000, min_rows: int = 1) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: float = 0.8, min_rows: int = 1) -> DataFrame:
     """Token combinations that go with one verdict: ``tokens, verdict, confidence, support``.
 
-    ``labelled`` has ``tokens`` (an array) and ``verdict``. The result is
-    bounded: a rule is right about at least ``min_support`` of all labelled
-    rows and about ``min_rows`` of them, and of more than ``max_rules`` rules
-    the surest are used.
+    ``labelled`` has ``tokens`` (an array) and ``verdict``. A rule is right
+    about at least ``min_support`` of all labelled rows and about ``min_rows``
+    of them. All such rules are returned, however many there are.
     """
     support = max(min_support, min_rows / max(1, labelled.count())) if min_rows > 1 else min_support
     items = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
@@ -80,12 +79,8 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.01, min_confidence: f
     model = FPGrowth(itemsCol="items", minSupport=min(support, 1.0), minConfidence=min_confidence, numPartitions=partitions).fit(items)
     verdict = F.element_at("consequent", 1)
     clean = ~F.exists("antecedent", lambda x: x.startswith("verdict:"))
-    return (
-        model.associationRules.where(verdict.startswith("verdict:") & clean & F.lit(support <= 1))
-        .select(F.sort_array("antecedent").alias("tokens"), F.substring(verdict, 9, 99).alias("verdict"), "confidence", "support")
-        .orderBy(F.desc("confidence"), F.desc("support"), "tokens")
-        .limit(max_rules)
-    )
+    rules = model.associationRules.where(verdict.startswith("verdict:") & clean & F.lit(support <= 1))
+    return rules.select(F.sort_array("antecedent").alias("tokens"), F.substring(verdict, 9, 99).alias("verdict"), "confidence", "support")
 
 
 def judge_by_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:

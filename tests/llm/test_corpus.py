@@ -139,6 +139,15 @@ def test_pages_are_judged_by_labels_and_not_by_the_list_alone(spark):
     assert found == {i: ["block", "allow", "block"][i % 3] for i, _ in pages}
 
 
+def test_no_mined_rule_is_left_out(spark):
+    """Every combination of 14 tokens is a rule of confidence 1; a less sure one decides where none of them fits."""
+    rows = [([f"t{i}" for i in range(14)], "block")] * 9 + [(["other"], "block")] * 9 + [(["other"], "allow")]
+    rules = urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"))
+    assert rules.count() == 2**14 - 1 + 1
+    unlisted = spark.createDataFrame([(["other"],)], "tokens array<string>")
+    assert urls.judge_by_rules(unlisted, rules).first().mined.verdict == "block"
+
+
 def test_fingerprints_find_all_differences(spark):
     texts = [("\n".join(words(i, 5 * i)), "\n".join(words(i, 4 * i) + words(99, i))) for i in range(30)]
     pairs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "pair long, a string, b string")
