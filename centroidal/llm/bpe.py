@@ -14,7 +14,7 @@ import os
 import tempfile
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -302,8 +302,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: bytes) -> DataFrame
     return packed.mapInArrow(encoded, schema).select("doc_id", "text", *others, "ids")
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id, ids`` with ``decoded``: the text of the ids; bytes that are no UTF-8 become U+FFFD."""
+def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns to ``keep`` and ``ids`` with ``decoded``: the text of the ids; bytes that are no UTF-8 become U+FFFD."""
     names = {i: t for t, i in vocabulary.ids.items()} | {i: t.encode() for t, i in vocabulary.special.items()}
     lengths = np.array([len(names.get(i, b"")) for i in range(max(names) + 1)], np.int64)
     letters = np.frombuffer(b"".join(names[i] for i in sorted(names)), np.uint8)
@@ -321,18 +321,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 texts = [data[a:b].decode(errors="replace") for a, b in pairwise(ends[counts].tolist())]
                 yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(texts, pa.string())], [*piece.schema.names, "decoded"])
 
-    own = encoded.select("doc_id", "ids")
+    own = encoded.select("doc_id", *keep, "ids")
     return own.mapInArrow(decoded, StructType(list(own.schema)).add("decoded", StringType()))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Encode texts and turn the ids back: ``doc_id, ids, decoded``.
+def encode_and_decode(docs: DataFrame, tokenizer: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Encode texts and turn the ids back: ``doc_id``, the columns to ``keep``, ``ids, decoded``.
 
     ``tokenizer`` is the path of a byte-level BPE file; by default
     ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     vocabulary = read_vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return decode(encode(docs, vocabulary, build_lexicon(docs, vocabulary)), vocabulary)
+    return decode(encode(docs, vocabulary, build_lexicon(docs, vocabulary)), vocabulary, keep)
 
 
 def token_digests(coded: DataFrame) -> DataFrame:

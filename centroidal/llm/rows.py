@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centroidal.session import ensure_checkpoint_dir
@@ -28,6 +28,22 @@ def with_row_key(df: DataFrame, column: str, key: str = "_row") -> DataFrame:
     return ordered.withColumn(key, F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
+def with_position(stored: DataFrame, position: str = "position") -> DataFrame:
+    """Number the rows of a table just read from Parquet 0, 1, ... in the order in which they were written.
+
+    Spark reads files by size, so a sorted table does not come back in order.
+    The order is that of the writing tasks, then of their files, then of the
+    rows in a file. Only one row count per file is sent to all tasks.
+    """
+    number = lambda pattern: F.regexp_extract("_file", pattern, 1).try_cast("bigint")
+    counts = stored.groupBy(F.col("_metadata.file_name").alias("_file")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(number(r"^part-(\d+)"), number(r"-c(\d+)\."), "_file")
+    starts = counts.select("_file", (F.sum("_n").over(before) - F.col("_n")).alias("_start"))
+    rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    placed = rows.join(F.broadcast(starts), "_file").withColumn(position, F.col("_start") + F.col("_index"))
+    return placed.drop("_file", "_index", "_start")
+
+
 def pack_columns(df: DataFrame, *own: str, results: tuple[str, ...] = ()) -> tuple[DataFrame, list]:
     """Put all columns but ``own`` in one struct, so that their names can't clash with those a job works with.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.llm import bpe, mixing, near_copies, passages, quality
+from centroidal.llm.rows import with_position
 from centroidal.session import fresh_dir
 from centroidal.sources.tables import read_table
 
@@ -39,8 +40,12 @@ def order_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, and the text they decode to."""
-    return bpe.encode_and_decode(docs)
+    """Token ids of every text, the text they decode to, and its ``position`` in the order of training.
+
+    ``docs`` is the stored result of the stage before, whose files hold that order.
+    """
+    placed = with_position(docs.select("doc_id", "text"))
+    return bpe.encode_and_decode(placed, keep=["position"])
 
 
 STAGES = [

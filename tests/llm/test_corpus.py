@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from centroidal.llm import bpe, fingerprints, mixing, near_copies, passages, quality, sharding, top_k, urls, warc
 from centroidal.session import fresh_dir
 
@@ -113,6 +114,19 @@ def test_mix_reaches_its_targets(spark):
     assert sum({r.source: r.target for r in mixed}.values()) == pytest.approx(1.5 * sum(r.size for r in mixed))
 
 
+def test_tokens_keep_the_order_of_training(spark):
+    rows = [(i, f"text {i} " + "w " * (i * 7 % 50), "abc"[i % 3]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs).collect()
+    moments = sorted((m, r.doc_id) for r in mixed for m in r.moments)
+    path = fresh_dir(spark, "test-order")
+    corpus_pipeline.order_for_training(spark, docs, "").write.option("maxRecordsPerFile", 40).parquet(path)
+    found = corpus_pipeline.tokenize(spark, spark.read.parquet(path), "").collect()
+    assert [r.position for r in sorted(found, key=lambda r: r.position)] == list(range(len(moments)))
+    assert [r.doc_id for r in sorted(found, key=lambda r: r.position)] == [i for _, i in moments]
+    assert all(r.decoded == rows[r.doc_id][1] for r in found)
+
+
 def test_shards_fit_their_limit(spark):
     docs = spark.range(500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 100).alias("text"))
     found = sharding.assign_shards(docs, limit=3000).collect()
