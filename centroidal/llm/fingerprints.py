@@ -24,19 +24,39 @@ CHECK_BITS = 24
 #: Times that each third of the tables is searched for single digests.
 ROUNDS = 4
 PARAGRAPH_END = r"\n|(?<=[.!?])\s+"
+#: Paragraphs with more characters are cut further, into pieces of about this many characters.
+LONG_PARAGRAPH, PIECE = 200, 64
 
 
 def _check(digest: Column) -> Column:
     return F.xxhash64(digest).bitwiseAND(F.lit((1 << CHECK_BITS) - 1))
 
 
+def _pieces(paragraph: Column) -> Column:
+    """Cut a paragraph before any three characters whose hash says so, whatever its script.
+
+    An edit moves only the cuts beside it, so the other pieces stay equal. A
+    word repeated on and on may hold no such place; a piece ends at four times
+    the usual length at the latest.
+    """
+    following = lambda letters, i: F.xxhash64(*(F.get(letters, i + k) for k in (1, 2, 3)))
+    marked = lambda letters: F.transform(
+        letters, lambda x, i: F.when(F.pmod(following(letters, i), F.lit(PIECE)) == 0, F.concat(x, F.lit("\n"))).otherwise(x)
+    )
+    # The array around the letters makes them a variable, found once and not again for each letter.
+    letters = F.array(F.regexp_extract_all(paragraph, F.lit("(?s)."), F.lit(0)))
+    joined = F.array_join(F.flatten(F.transform(letters, marked)), "")
+    return F.regexp_extract_all(joined, F.lit(rf"[^\n]{{1,{4 * PIECE}}}"), F.lit(0))
+
+
 def paragraph_keys(text: Column) -> Column:
-    """The distinct digests of a text's paragraphs: lines, cut after sentences. A null text has none.
+    """The distinct digests of a text's paragraphs: lines, cut after sentences, and within long ones. A null text has none.
 
     The low 24 bits of a digest check the others, which tells a single digest
     from several that are mixed in one cell.
     """
-    paragraphs = F.array_distinct(F.filter(F.split(text, PARAGRAPH_END), lambda p: p != ""))
+    cut = F.transform(F.split(text, PARAGRAPH_END), lambda p: F.when(F.length(p) > LONG_PARAGRAPH, _pieces(p)).otherwise(F.array(p)))
+    paragraphs = F.array_distinct(F.filter(F.flatten(cut), lambda p: p != ""))
     digests = F.transform(paragraphs, lambda p: F.shiftright(F.xxhash64(p), CHECK_BITS))
     keys = F.transform(digests, lambda d: F.shiftleft(d, CHECK_BITS).bitwiseOR(_check(d)))
     return F.coalesce(keys, F.array().cast("array<bigint>"))

@@ -172,6 +172,18 @@ def test_fingerprints_find_all_differences(spark):
         assert found[i] == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
 
 
+def test_long_paragraphs_have_many_fingerprint_digests(spark):
+    """Texts without line ends and sentence marks, with and without spaces; the last quarter is edited. Made up for this test."""
+    letters = lambda seed, n: "".join(chr(0x4E00 + x) for x in np.random.default_rng(seed).integers(0, 3000, n))
+    texts = [(" ".join(words(1, 300)), " ".join(words(1, 300)[:225] + words(2, 75))), (letters(1, 2000), letters(1, 2000)[:1500] + letters(2, 500))]
+    repeated = "again " * 500
+    keys = [fingerprints.paragraph_keys(F.col(c)).alias(c) for c in "ab"]
+    for r in spark.createDataFrame(texts, "a string, b string").select(*keys).collect():
+        assert len(set(r.a) & set(r.b)) / len(set(r.a) | set(r.b)) > 0.4
+    r = spark.createDataFrame([(repeated, repeated[:2250] + " ".join(words(2, 75)))], "a string, b string").select(*keys).first()
+    assert set(r.a) & set(r.b)
+
+
 def test_top_k_matches_brute_force(spark):
     values = np.random.default_rng(3).normal(size=(300, 8)).round(1)
     values[50:120] = values[50]
