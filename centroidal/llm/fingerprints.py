@@ -111,10 +111,13 @@ def differences(pairs: DataFrame) -> DataFrame:
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
-    """``pair, fingerprint`` for ``pair, keys``: a text's own table, written as the cells in use."""
+    """``pair, fingerprint`` for ``pair, keys``: a text's own table, written as the cells in use.
+
+    A cell has 26 hexadecimal digits: 2 for its place, 8 for the number of digests in it and 16 for their sum.
+    """
     empty = F.array().cast("array<bigint>")
     tables = difference_tables(texts.select("pair", F.lit(THIRD).alias("third"), F.col("keys").alias("left"), empty.alias("right")))
-    cell = F.concat(F.lpad(F.hex("cell"), 2, "0"), F.lpad(F.hex("n"), 2, "0"), F.lpad(F.hex("key"), 16, "0"))
+    cell = F.concat(F.lpad(F.hex("cell"), 2, "0"), F.lpad(F.hex("n"), 8, "0"), F.lpad(F.hex("key"), 16, "0"))
     cells = tables.groupBy("pair").agg(F.sort_array(F.collect_list(F.when(F.col("cell") >= 0, cell))).alias("cells"))
     return cells.select("pair", F.array_join("cells", "").alias("fingerprint"))
 

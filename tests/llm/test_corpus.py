@@ -184,6 +184,14 @@ def test_long_paragraphs_have_many_fingerprint_digests(spark):
     assert set(r.a) & set(r.b)
 
 
+def test_fingerprints_count_any_number_of_paragraphs(spark):
+    text = "\n".join(f"line {i}" for i in range(5000))
+    texts = spark.createDataFrame([(0, text)], "pair long, text string").select("pair", fingerprints.paragraph_keys(F.col("text")).alias("keys"))
+    found = fingerprints.fingerprints(texts).first().fingerprint
+    cells = [found[i : i + 26] for i in range(0, len(found), 26)]
+    assert sum(int(c[2:10], 16) for c in cells) == 3 * 5000
+
+
 def test_top_k_matches_brute_force(spark):
     values = np.random.default_rng(3).normal(size=(300, 8)).round(1)
     values[50:120] = values[50]
