@@ -81,8 +81,22 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20)
             start = stop
 
 
-def _read_runs(texts: pa.Array, kinds: np.ndarray, byte_codes: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Hash every run of bytes of one kind; also returns all bytes and where the runs start."""
+def caseless_words(separators: str) -> tuple[np.ndarray, np.ndarray]:
+    """``kinds`` and ``byte_codes`` for :func:`read_runs`: words end at white space and at these ASCII characters.
+
+    The letters A-Z count as a-z.
+    """
+    kinds, codes = _WORD_KINDS.copy(), _CASELESS_CODES.copy()
+    cut = np.frombuffer(separators.encode("ascii"), np.uint8)
+    kinds[cut], codes[cut] = 0, 0
+    return kinds, codes
+
+
+def read_runs(texts: pa.Array, kinds: np.ndarray, byte_codes: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """Hash every run of bytes of one kind; also returns all bytes and where the runs start.
+
+    Bytes of kind 0 separate the runs and need the code 0.
+    """
     data, offsets = text_bytes(texts)
     kind = kinds[data]
     begins = kind != 0
@@ -100,7 +114,7 @@ def _read_runs(texts: pa.Array, kinds: np.ndarray, byte_codes: np.ndarray) -> tu
 
 def read_words(texts: pa.Array) -> Words:
     """Hash every word of the texts."""
-    return _read_runs(texts, _WORD_KINDS, _BYTE_CODES)[0]
+    return read_runs(texts, _WORD_KINDS, _BYTE_CODES)[0]
 
 
 def read_tokens(texts: pa.Array) -> Words:
@@ -108,7 +122,7 @@ def read_tokens(texts: pa.Array) -> Words:
 
     All words in capitals of two letters or more count as the same token.
     """
-    tokens, data, starts = _read_runs(texts, _TOKEN_KINDS, _CASELESS_CODES)
+    tokens, data, starts = read_runs(texts, _TOKEN_KINDS, _CASELESS_CODES)
     if len(starts):
         upper = np.add.reduceat(((data >= 0x41) & (data <= 0x5A)).astype(np.int32), starts)
         lower = np.add.reduceat(((data >= 0x61) & (data <= 0x7A)).astype(np.int32), starts)
