@@ -6,21 +6,24 @@ count of a shorter phrase is the sum over the windows that start with it, so
 one ROLLUP over the window's columns gives the counts of all phrases of one
 to four words.
 
-Most windows hold pairs of words too rare for any phrase. A first pass
-counts pairs by their hash; windows are then padded from the first rare pair
-on. That leaves out no phrase, since none is more frequent than a pair in it.
+Most windows hold words that stand together too rarely for any phrase. Two
+passes before count pairs, then triples of frequent pairs, by a hash; windows
+are padded from the first rare pair or triple on. That leaves out no phrase,
+since none is more frequent than a part of it.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from centroidal.llm.words import Words, caseless_words, mix, read_runs, slices
+from centroidal.llm.words import caseless_words, mix, read_runs, slices
 from centroidal.session import fresh_dir
 from centroidal.sources.tables import read_table
 
@@ -29,9 +32,11 @@ LEAST_COUNT = 30
 #: A phrase goes if a longer one around it has this share of its count, in percent.
 COVERED = 80
 TOP = 2000
-#: Frequent pairs are known to all tasks by a table of so many bits (16 MB), whatever the size of the corpus.
-#: When more pairs fall on its bits, fewer windows are shortened; the counts stay exact.
-PAIR_BITS = 27
+#: Frequent pairs and triples are known to all tasks by tables of so many bits (16 MB each), whatever the size of the
+#: corpus. When more of them fall on the same bits, fewer windows are shortened; the counts stay exact.
+TABLE_BITS = 27
+#: Groups of words are counted by so many bits of their hash. Equal ones can only make a rare group seem frequent.
+GROUP_BITS = 40
 SLICE_BYTES = 8 << 20
 
 ENDS = ".,;:!?\n\v\f\r"
@@ -52,63 +57,82 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Ar
             yield lang, piece.column("text").take(pa.array(np.flatnonzero(codes == k)))
 
 
-def _read(lang: str, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, all bytes, where the words start, which words have the next one in the same piece, and hashes of these pairs."""
-    words, data, starts = read_runs(texts, KINDS, CODES)
-    piece = np.cumsum(_IS_END[data])[starts] if len(starts) else starts
-    text = words.text_of
-    joined = np.zeros(len(starts), bool)
-    joined[:-1] = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
-    own = read_runs(pa.array([lang]), np.ones(256, np.uint8), np.arange(1, 257, dtype=np.uint64))[0].codes
-    seed = own[0] if len(own) else np.uint64(0)
-    pairs = mix(words.codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + words.codes[1:] + seed)[joined[:-1]]
-    return words, data, starts, joined, pairs
+class _Groups:
+    """Words of some texts of one language, and which of their groups may belong to a phrase.
 
+    ``may[m]`` tells for each word whether the ``m`` words from it on lie in
+    one piece and hold no group that ``tables`` (by size, from 2 on) lack.
+    """
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, texts in _by_language(batches):
-        pairs, n = np.unique(_read(lang, texts)[-1], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
-
+    def __init__(self, lang: str, texts: pa.Array, tables: list[np.ndarray]):
+        words, self.data, self.starts = read_runs(texts, KINDS, CODES)
+        n = len(self.starts)
+        piece = np.cumsum(_IS_END[self.data])[self.starts] + words.text_of if n else self.starts
+        joined = np.append(piece[1:] == piece[:-1], False)[:n]
+        hashes = words.codes + np.uint64(zlib.crc32(lang.encode()))
+        self.may, self.hashes = {1: np.ones(n, bool)}, {1: hashes}
+        for m in range(2, len(tables) + 3):
+            may = joined & self.may[m - 1]
+            may[:-1] &= self.may[m - 1][1:]
+            # The group less its last word, then that word.
+            follows = np.append(words.codes[m - 1 :], np.zeros(m - 1, np.uint64))[:n]
+            hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + follows)
+            self.hashes[m] = hashes >> np.uint64(64 - GROUP_BITS)
+            if m < len(tables) + 2:
+                table, bit = tables[m - 2], self.hashes[m][may] >> np.uint64(GROUP_BITS - _bits(tables[m - 2]))
+                may[may] = (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
+            self.may[m] = may
+
+
+def _bits(table: np.ndarray) -> int:
+    return (len(table) * 64).bit_length() - 1
+
+
+def _group_counts(tables: list[Broadcast]):
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in _by_language(batches):
+            groups = _Groups(lang, texts, [t.value for t in tables])
+            m = len(tables) + 2
+            found, n = np.unique(groups.hashes[m][groups.may[m]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
-def _bit(pairs: np.ndarray, bits: int) -> np.ndarray:
-    return pairs >> np.uint64(64 - bits)
+    return counts
 
 
-def _frequent_pairs(texts: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A table of bits, set for the hashes of all pairs that occur ``least`` times or more.
+def _frequent_groups(texts: DataFrame, tables: list[Broadcast], least: int, bits: int) -> np.ndarray:
+    """A table of bits, set for the groups that occur ``least`` times or more; they have one word more than those of the last table.
 
     Spark gathers the bits in numbers of 64, so at most ``2 ** bits / 64`` rows reach the driver.
     """
-    counts = texts.mapInArrow(_pair_counts, "pair long, n long").repartition("pair").groupBy("pair").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("pair", 64 - bits)
-    mask = F.expr(f"shiftleft(1L, int(shiftrightunsigned(pair, {64 - bits}) & 63))")
-    found = counts.where(F.col("n") >= least).groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(mask).alias("mask")).toArrow()
+    counts = texts.mapInArrow(_group_counts(tables), "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    bit = F.shiftright("key", GROUP_BITS - bits)
+    found = (
+        counts.where(F.col("n") >= least)
+        .groupBy(F.shiftright(bit, 6).alias("at"))
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftright(key, {GROUP_BITS - bits}) & 63))")).alias("mask"))
+        .toArrow()
+    )
     table = np.zeros(1 << (bits - 6), np.uint64)
     table[found["at"].to_numpy()] = found["mask"].to_numpy().view(np.uint64)
     return table
 
 
-def _windows(table, bits: int):
+def _windows(tables: list[Broadcast]):
     def counted(lang: str, texts: pa.Array) -> pa.RecordBatch:
-        words, data, starts, joined, pairs = _read(lang, texts)
-        bit = _bit(pairs, bits)
-        joined[joined] = (table.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
+        groups = _Groups(lang, texts, [t.value for t in tables])
+        data, starts = groups.data, groups.starts
         # The words' bytes in a row, lower-cased, make an Arrow array; its dictionary numbers the words.
         inside = KINDS[data] != 0
         offsets = np.append(np.cumsum(inside)[starts] - 1, inside.sum()) if len(starts) else np.zeros(1, np.int64)
         spelled = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(_LOWER[data[inside]])).dictionary_encode()
-        # Number the pairs of each two neighbours, then the pairs of each two pairs; 0 is padding.
-        first = spelled.indices.to_numpy().astype(np.int64) + 1
-        one = np.where(joined, np.append(first[1:], 0), 0)
-        two = np.where(joined, np.append(one[1:], 0), 0)
-        three = np.where(joined, np.append(two[1:], 0), 0)
-        _, left = np.unique(first << 32 | one, return_inverse=True)
-        _, right = np.unique(two << 32 | three, return_inverse=True)
+        number = np.append(spelled.indices.to_numpy().astype(np.int64) + 1, np.zeros(LONGEST, np.int64))
+        lead = [np.where(groups.may[m], number[m - 1 :][: len(starts)], 0) for m in range(1, LONGEST + 1)]  # 0 is padding
+        # Number the first two words and the last two, then both together.
+        _, left = np.unique(lead[0] << 32 | lead[1], return_inverse=True)
+        _, right = np.unique(lead[2] << 32 | lead[3], return_inverse=True)
         _, at, n = np.unique(left << 32 | right, return_index=True, return_counts=True)
         take = lambda numbers: spelled.dictionary.take(pa.array(numbers - 1, mask=numbers == 0))
-        columns = [take(x[at]) for x in (first, one, two, three)]
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), *columns, pa.array(n)], ["lang", *WORDS, "n"])
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), *(take(x[at]) for x in lead), pa.array(n)], ["lang", *WORDS, "n"])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _by_language(batches):
@@ -117,15 +141,17 @@ def _windows(table, bits: int):
     return windows
 
 
-def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, pair_bits: int = PAIR_BITS) -> DataFrame:
+def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, table_bits: int = TABLE_BITS) -> DataFrame:
     """``lang, words, n``: every phrase of one to four words that occurs ``least`` times, and each language's total.
 
     ``docs`` has ``text`` and ``lang`` (null: ``und``). The total of all words
     of a language has an empty array of words.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    table = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least, pair_bits))
-    windows = texts.mapInArrow(_windows(table, pair_bits), "lang string, w1 string, w2 string, w3 string, w4 string, n long")
+    tables: list[Broadcast] = []
+    for _ in range(2, LONGEST):
+        tables.append(docs.sparkSession.sparkContext.broadcast(_frequent_groups(texts, tables, least, table_bits)))
+    windows = texts.mapInArrow(_windows(tables), "lang string, w1 string, w2 string, w3 string, w4 string, n long")
     counts = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     sums = counts.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     # Bits of the level stand for columns summed over; a column that isn't but is null holds padding.
@@ -165,7 +191,7 @@ def score_phrases(phrases: DataFrame, covered: int = COVERED) -> DataFrame:
     return kept.select("lang", F.array_join("words", " ").alias("phrase"), "a", "weakest.l", "weakest.r", "weakest.score")
 
 
-def find_collocations(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, covered: int = COVERED, pair_bits: int = PAIR_BITS) -> DataFrame:
+def find_collocations(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, covered: int = COVERED, table_bits: int = TABLE_BITS) -> DataFrame:
     """The ``top`` phrases of two to four words of each language.
 
     ``docs`` has ``text`` and ``lang``; a null language counts as ``und``, null
@@ -179,7 +205,7 @@ def find_collocations(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT,
     as several joins read them.
     """
     path = fresh_dir(docs.sparkSession, "phrases")
-    count_phrases(docs, least, pair_bits).write.parquet(path)
+    count_phrases(docs, least, table_bits).write.parquet(path)
     phrases = docs.sparkSession.read.parquet(path)
     totals = phrases.where(F.size("words") == 0).select("lang", "n")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

@@ -33,9 +33,9 @@ def brute_force(rows, top, least, covered):
     return sorted(found)
 
 
-@pytest.mark.parametrize("pair_bits", [27, 6])
-def test_collocations_match_brute_force(spark, pair_bits):
-    """With 6 bits nearly all pairs count as frequent, which must not change a thing."""
+@pytest.mark.parametrize("table_bits", [27, 6])
+def test_collocations_match_brute_force(spark, table_bits):
+    """With 6 bits nearly all groups of words count as frequent, which must not change a thing."""
     rng = np.random.default_rng(3)
     words = ["The", "the", "of", "é", "x\x01", "zz", "ABC", "(b)", "\U0001f600", "~", "rare1", "rare2"]
     odds = 1 / np.arange(1, len(words) + 1)
@@ -44,7 +44,7 @@ def test_collocations_match_brute_force(spark, pair_bits):
     rows = [(text(n), lang) for n, lang in zip(rng.integers(0, 80, 120), rng.choice(["en", "fr", "und", None], 120))]
     rows += [("one two three four five", "en")] * 9 + [(None, "en"), ("", "de"), (" . ", None), ("single", "fr")]
     docs = spark.createDataFrame(rows, "text string, lang string").repartition(5)
-    found = collocations.find_collocations(docs, top=40, least=4, pair_bits=pair_bits).collect()
+    found = collocations.find_collocations(docs, top=40, least=4, table_bits=table_bits).collect()
     assert sorted(map(tuple, found)) == brute_force(rows, 40, 4, 80)
 
 
