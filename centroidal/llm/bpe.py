@@ -4,6 +4,10 @@ The most frequent words of a corpus are encoded once and compiled into a
 minimal acyclic transducer: an automaton in which words share beginnings and
 endings, and whose arc numbers add up to the word's place in a table of
 token ids. Tasks map it into memory. Words outside it are merged exactly.
+
+Each task finds the different words of several megabytes of text, walks the
+automaton and merges for all of them at once, and puts the texts together
+from their ids.
 """
 
 from __future__ import annotations
@@ -12,21 +16,19 @@ import json
 import mmap
 import os
 import tempfile
-from array import array
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from centroidal.llm.rows import pack_columns
-from centroidal.llm.words import slices
+from centroidal.llm.words import slices, text_bytes
 from centroidal.session import fresh_dir
 from centroidal.sources.tables import read_table
 
@@ -39,8 +41,8 @@ WORDS = regex.compile(SPLIT).findall
 ID_BITS = 24
 #: Stands for two tokens that no merge joins, and is above all merges.
 NO_MERGE = 1 << 62
-#: Entries of a task's word tables before they are emptied, which bounds its memory.
-TABLE_WORDS = 300_000
+#: Texts of so many bytes are coded together, which bounds a task's memory.
+SLICE_BYTES = 16 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -79,24 +81,74 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(ids, {ids[a] << ID_BITS | ids[b]: n << ID_BITS | ids[a + b] for n, (a, b) in enumerate(pairs)}, special)
 
 
-def merge_word(word: bytes, vocabulary: Vocabulary) -> list[int]:
-    """Token ids of a word: join the neighbours of least rank until no pair can be joined."""
-    merge = vocabulary.merges.get
-    ids = [vocabulary.ids[word[i : i + 1]] for i in range(len(word))]
-    found = [merge(a << ID_BITS | b, NO_MERGE) for a, b in pairwise(ids)]
-    while found and (least := min(found)) < NO_MERGE:
-        at = found.index(least)
-        ids[at] = made = least & ((1 << ID_BITS) - 1)
-        del ids[at + 1], found[at]
-        if at:
-            found[at - 1] = merge(ids[at - 1] << ID_BITS | made, NO_MERGE)
-        if at < len(found):
-            found[at] = merge(made << ID_BITS | ids[at + 1], NO_MERGE)
-    return ids
+def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ...`` for every start, as many as its count, in a row."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(starts - before, counts) + np.arange(counts.sum())
+
+
+class Merges:
+    """Joins the bytes of many words to tokens at once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.pairs = np.array(sorted(vocabulary.merges), np.int64)
+        self.made = np.array([vocabulary.merges[p] for p in self.pairs.tolist()], np.int64)
+        self.bytes = np.array([vocabulary.ids[bytes([b])] for b in range(256)], np.int64)
+        # Where each token is made before it is part of a merge, equal pairs of a word can be joined together.
+        mask = (1 << ID_BITS) - 1
+        first_made = np.full(1 + max(vocabulary.ids.values()), -1, np.int64)
+        np.maximum.at(first_made, self.made & mask, self.made >> ID_BITS)
+        self.in_order = bool(np.all(np.maximum(first_made[self.pairs >> ID_BITS], first_made[self.pairs & mask]) < self.made >> ID_BITS))
+
+    def _merge(self, ids: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank and result of joining the tokens at and after each place; ``NO_MERGE`` at the end of a word."""
+        found = np.full(len(at), NO_MERGE, np.int64)
+        inside = np.flatnonzero(at + 1 < len(ids))
+        inside = inside[word[at[inside]] == word[at[inside] + 1]]
+        pair = ids[at[inside]] << ID_BITS | ids[at[inside] + 1]
+        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        known = self.pairs[place] == pair if len(self.pairs) else np.zeros(len(pair), bool)
+        found[inside[known]] = self.made[place[known]]
+        return found
+
+    def join(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in a row, and their number for each word.
+
+        Each round joins the neighbours of least rank in every word, the first
+        ones first, until no pair can be joined.
+        """
+        data, offsets = text_bytes(words)
+        ids, word = self.bytes[data], np.repeat(np.arange(len(words)), np.diff(offsets))
+        rank = self._merge(ids, word, np.arange(len(ids)))
+        done_ids, done_words = [ids[:0]], [word[:0]]
+        while len(ids):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            sizes = np.diff(starts, append=len(word))
+            least = np.repeat(np.minimum.reduceat(rank, starts), sizes)
+            live = least < NO_MERGE
+            done_ids.append(ids[~live])
+            done_words.append(word[~live])
+            ids, word, rank, least = ids[live], word[live], rank[live], least[live]
+            at = np.flatnonzero(rank == least)
+            if self.in_order:
+                # In a row of equal tokens, pairs overlap: every second one is joined.
+                row = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+                at = at[(np.arange(len(at)) - np.repeat(row, np.diff(row, append=len(at)))) % 2 == 0]
+            else:
+                at = at[np.diff(word[at], prepend=-1) != 0]
+            ids[at] = rank[at] & ((1 << ID_BITS) - 1)
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            ids, word, rank = ids[kept], word[kept], rank[kept]
+            at = at - np.arange(len(at))
+            for changed in (at, at[at > 0] - 1):
+                rank[changed] = self._merge(ids, word, changed)
+        ids, word = np.concatenate(done_ids), np.concatenate(done_words)
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
 
 
 def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
-    """Compile words and their token ids into one block: int32 values, then the bytes on the arcs.
+    """Compile words and their token ids into one block of int32 values.
 
     The words are added in order. As soon as a branch is complete, its states
     are replaced by equal ones that exist already, which keeps the automaton
@@ -130,21 +182,17 @@ def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
     close(0)
     root = store(False, path[0][2])
 
-    first, final, arcs = [], [], []
-    for is_final, _, own in states:
-        first.append(len(arcs))
-        final.append(int(is_final))
+    arcs = []
+    for number, (is_final, _, own) in enumerate(states):
         before = int(is_final)
         for byte, target in own:
-            arcs.append((byte, target, before))
+            arcs.append((number << 8 | byte, target, before))
             before += states[target][1]
-    first.append(len(arcs))
     ids = [words[w] for w in order]
-    offsets = np.cumsum([0, *map(len, ids)])
-    labels, targets, before = zip(*arcs, strict=True) if arcs else ((), (), ())
-    parts = [first, final, targets, before, offsets, list(chain.from_iterable(ids))]
+    keys, targets, before = zip(*arcs, strict=True) if arcs else ((), (), ())
+    parts = [keys, targets, before, [s[0] for s in states], np.cumsum([0, *map(len, ids)]), list(chain.from_iterable(ids))]
     head = [root, *map(len, parts)]
-    return np.concatenate([np.asarray(p, np.int32) for p in (head, *parts)]).tobytes() + bytes(labels)
+    return np.concatenate([np.asarray(p, np.int32) for p in (head, *parts)]).tobytes()
 
 
 class Lexicon:
@@ -155,87 +203,133 @@ class Lexicon:
             f.write(block)
             f.flush()
             self.block = mmap.mmap(f.fileno(), len(block), access=mmap.ACCESS_READ)
-        self.root, *lengths = np.frombuffer(self.block, np.int32, 7).tolist()
-        cuts = 7 + np.cumsum([0, *lengths])
-        self.labels = 4 * int(cuts[-1])
-        values = memoryview(self.block)[: self.labels].cast("i")
-        self.first, self.final, self.targets, self.before, self.offsets, self.ids = (values[a:b] for a, b in pairwise(cuts))
-
-    def get(self, word: bytes) -> bytes | None:
-        """Token ids of a word as int32 bytes, or None if it is not in the lexicon."""
-        state, place = self.root, 0
-        for at in range(len(word)):
-            start, stop = self.first[state], self.first[state + 1]
-            arc = self.block.find(word[at : at + 1], self.labels + start, self.labels + stop) - self.labels
-            if arc < 0:
-                return None
-            place += self.before[arc]
-            state = self.targets[arc]
-        return self.ids[self.offsets[place] : self.offsets[place + 1]].tobytes() if self.final[state] else None
-
-
-class _Ambiguous(Exception):
-    """A text has white space next to a space, so it can't be cut at its spaces."""
-
-
-def _at_spaces(text: str) -> list[str]:
-    """The parts of a text between spaces. Each but the first, with its space, is split into words on its own."""
-    return text.split(" ")
-
-
-def _own_words(part: str) -> list[str]:
-    """The words of a space and the part after it, which depend on nothing else unless white space adjoins."""
-    if part.isalpha():
-        return [" " + part]
-    if not part or part[0].isspace() or part[-1].isspace():
-        raise _Ambiguous
-    return WORDS(" " + part)
-
-
-class _WordIds(dict):
-    """Token ids, as int32 bytes, by word; a missing word is looked up in the lexicon, then merged."""
-
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
-        self.vocabulary, self.lexicon = vocabulary, lexicon
-
-    def __missing__(self, word: str) -> bytes:
-        data = word.encode()
-        ids = self.lexicon.get(data)
-        if len(self) >= TABLE_WORDS:
-            self.clear()
-        self[word] = ids = array("i", merge_word(data, self.vocabulary)).tobytes() if ids is None else ids
-        return ids
-
+        values = np.frombuffer(self.block, np.int32)
+        self.root = int(values[0])
+        cuts = 7 + np.cumsum([0, *values[1:7]])
+        #: An arc's key is its state and byte; keys are sorted.
+        self.keys, self.targets, self.before, self.final, self.offsets, self.ids = (values[a:b] for a, b in pairwise(cuts))
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in the table of ids, or -1 if it is not in the lexicon."""
+        data, offsets = text_bytes(words)
+        found = np.full(len(words), -1, np.int64)
+        left = np.arange(len(words))
+        state, place, depth = np.full(len(words), self.root, np.int64), np.zeros(len(words), np.int64), 0
+        while len(left):
+            ended = np.diff(offsets)[left] == depth
+            final = ended & (self.final[state] > 0)
+            found[left[final]] = place[final]
+            left, state, place = left[~ended], state[~ended], place[~ended]
+            keys = (state << 8 | data[offsets[left] + depth]).astype(np.int32)
+            arc = np.searchsorted(self.keys, keys)
+            on = arc < len(self.keys)
+            on[on] = self.keys[arc[on]] == keys[on]
+            left, state, place, depth = left[on], self.targets[arc[on]].astype(np.int64), place[on] + self.before[arc[on]], depth + 1
+        return found
+
+
+class Split(NamedTuple):
+    """Texts as rows of units, and units as rows of words.
+
+    A unit is a space with the characters up to the next one, the start of a
+    text, or a text as a whole. ``words`` holds each word once;
+    ``unit_words`` and ``unit_sizes`` the places there of each unit's words and
+    their number; ``units`` those of all texts, and ``text`` the text of each.
+    """
 
-class _PartIds(dict):
-    """Token ids, as int32 bytes, by the part of a text after a space."""
+    words: pa.Array
+    unit_words: np.ndarray
+    unit_sizes: np.ndarray
+    units: np.ndarray
+    text: np.ndarray
 
-    def __init__(self, words: _WordIds):
-        self.word = words.__getitem__
 
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= TABLE_WORDS:
-            self.clear()
-        self[part] = ids = b"".join(map(self.word, _own_words(part)))
-        return ids
+def split_texts(texts: pa.Array, special: dict[str, int]) -> Split:
+    """Split texts into words, each different part between spaces once.
 
-    def of(self, text: str) -> bytes:
-        """The ids of a text without special tokens."""
-        first, *rest = _at_spaces(text)
+    A space and the part after it are split on their own, which is right
+    unless white space adjoins; texts where it does are split as a whole.
+    Special tokens are words.
+    """
+    pieces, text = [t or "" for t in texts.to_pylist()], np.arange(len(texts))
+    tokens = np.zeros(len(texts), bool)
+    if any(token in piece for token in special for piece in pieces):
+        longest_first = sorted(special, key=len, reverse=True)
+        cut = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")").split
+        cuts = [cut(piece) for piece in pieces]
+        text = np.repeat(text, [len(c) for c in cuts])
+        tokens = np.concatenate([np.arange(len(c)) % 2 == 1 for c in cuts])
+        pieces = list(chain.from_iterable(cuts))
+    parts = pc.split_pattern(pa.array(pieces, pa.string()), " ")
+    sizes = np.diff(parts.offsets.to_numpy())
+    piece = np.repeat(np.arange(len(pieces)), sizes)
+    first = np.diff(piece, prepend=-1) != 0
+    coded = parts.flatten().dictionary_encode()
+    # Letters alone are one word with the space before them. They come first, then the other parts.
+    plain = pc.utf8_is_alpha(coded.dictionary)
+    names = coded.dictionary.filter(pc.invert(plain)).to_pylist()
+    plain = plain.to_numpy(zero_copy_only=False)
+    number = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+    edge = np.zeros(len(plain), bool)
+    edge[~plain] = [not n or n[0].isspace() or n[-1].isspace() for n in names]
+    part = coded.indices.to_numpy()
+    whole = np.bincount(piece, edge[part], len(pieces)) > 0
+    starts = coded.dictionary.take(pa.array(part[first])).to_pylist()
+    others = [WORDS(" " + n) for n in names]
+    for text_piece, start, as_whole, token in zip(pieces, starts, whole.tolist(), tokens.tolist(), strict=True):
+        others.append([text_piece] if token else WORDS(text_piece if as_whole else start))
+    used = first | ~(whole | tokens)[piece]
+    spaced = pc.binary_join_element_wise(pa.scalar(""), coded.dictionary.filter(pa.array(plain)), " ")
+    spelled = pa.concat_arrays([spaced, pa.array(chain.from_iterable(others), pa.string())]).dictionary_encode()
+    sizes = np.concatenate([np.ones(len(spaced), np.int64), np.fromiter(map(len, others), np.int64)])
+    units = np.where(first, len(plain) + piece, number[part])[used]
+    return Split(spelled.dictionary, spelled.indices.to_numpy(), sizes, units, text[piece[used]])
+
+
+class Encoder:
+    """Token ids of texts."""
+
+    def __init__(self, vocabulary: Vocabulary, lexicon: bytes):
+        self.special, self.merges, self.lexicon = vocabulary.special, Merges(vocabulary), Lexicon(lexicon)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and their number for each text."""
+        split = split_texts(texts, self.special)
+        places = self.lexicon.places(split.words)
+        new = np.flatnonzero(places < 0)
+        merged, sizes = self.merges.join(split.words.take(pa.array(new)))
+        ids = np.concatenate([self.lexicon.ids, merged, list(self.special.values())]).astype(np.int32)
+        starts = self.lexicon.offsets[places].astype(np.int64)
+        counts = self.lexicon.offsets[np.minimum(places + 1, len(self.lexicon.offsets) - 1)] - starts
+        starts[new], counts[new] = len(self.lexicon.ids) + np.cumsum(sizes) - sizes, sizes
+        for n, token in enumerate(self.special):
+            if (at := pc.index(split.words, token).as_py()) >= 0:
+                starts[at], counts[at] = len(ids) - len(self.special) + n, 1
+        unit_starts = np.cumsum(split.unit_sizes) - split.unit_sizes
+        words = split.unit_words[_spans(unit_starts[split.units], split.unit_sizes[split.units])]
+        text = np.repeat(split.text, split.unit_sizes[split.units])
+        return ids[_spans(starts[words], counts[words])], np.bincount(text, counts[words], len(texts)).astype(np.int64)
+
+
+class Decoder:
+    """Texts of token ids."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        names = {i: t for t, i in vocabulary.ids.items()} | {i: t.encode() for t, i in vocabulary.special.items()}
+        self.lengths = np.array([len(names.get(i, b"")) for i in range(max(names) + 1)], np.int64)
+        self.letters = np.frombuffer(b"".join(names[i] for i in sorted(names)), np.uint8)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The text of each row of ids; bytes that are no UTF-8 become U+FFFD."""
+        lengths = self.lengths[ids]
+        data = self.letters[_spans(self.starts[ids], lengths)]
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
         try:
-            if first[-1:].isspace() or (rest and not first):
-                raise _Ambiguous
-            return b"".join(map(self.word, WORDS(first))) + b"".join(map(self.__getitem__, rest))
-        except _Ambiguous:
-            return b"".join(map(self.word, WORDS(text)))
-
-
-def _splitter(special: dict[str, int]):
-    """A function that splits a text into plain pieces and special tokens, in turn."""
-    if not special:
-        return lambda text: [text]
-    longest_first = sorted(special, key=len, reverse=True)
-    return regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")").split
+            return texts.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
 
 
 def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -243,96 +337,68 @@ def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     special = vocabulary.special
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, found, parts = _splitter(special), Counter(), Counter()
-
-        def flush() -> pa.RecordBatch:
-            for part, n in parts.items():
-                for word in [" " + part] if part.isalpha() else WORDS(" " + part):
-                    found[word] += n
-            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+        for piece in slices(batches, "text", SLICE_BYTES):
+            split = split_texts(piece.column("text"), special)
+            units = np.bincount(split.units, minlength=len(split.unit_sizes))
+            n = np.bincount(split.unit_words, np.repeat(units, split.unit_sizes), len(split.words))
+            yield pa.RecordBatch.from_arrays([split.words, pa.array(n.astype(np.int64))], ["word", "n"])
 
-        for piece in slices(batches, "text"):
-            for text in piece.column("text").to_pylist():
-                for plain in split(text or "")[::2]:
-                    first, *rest = _at_spaces(plain)
-                    found.update(WORDS(first))
-                    parts.update(rest)
-            if len(parts) > TABLE_WORDS:
-                yield flush()
-                found, parts = Counter(), Counter()
-        yield flush()
-
-    return docs.select("text").mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.where(~F.col("word").isin(list(special)))
 
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, share: float = LEXICON_SHARE) -> bytes:
-    """Compile the frequent words of all texts; whether a word is among them changes speed, never results.
-
-    Where white space adjoins a space, the words around it are counted as if
-    each space began a new text.
-    """
+    """Compile the frequent words of all texts; whether a word is among them changes speed, never results."""
     counted = fresh_dir(docs.sparkSession, "word-counts")
     count_words(docs, vocabulary).write.parquet(counted)
     counts = docs.sparkSession.read.parquet(counted)
     total = counts.agg(F.sum("n")).first()[0] or 0
     # At most 1 / share words can be as frequent as this.
-    words = [r["word"].encode() for r in counts.where(F.col("n") >= max(2, total * share)).select("word").collect()]
-    return compile_lexicon({w: merge_word(w, vocabulary) for w in words})
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: bytes) -> DataFrame:
-    """``docs`` with ``ids``: the token ids of ``text``; a null or empty text has none."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, lexicon))
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab, block = shared.value
-        split = _splitter(vocab.special)
-        plain = _PartIds(_WordIds(vocab, Lexicon(block))).of
-        special = {t: np.int32(i).tobytes() for t, i in vocab.special.items()}
-        for piece in slices(batches, "text"):
-            texts = [split(text or "") for text in piece.column("text").to_pylist()]
-            found = [b"".join(special[p] if n % 2 else plain(p) for n, p in enumerate(parts)) for parts in texts]
-            offsets = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
-            values = pa.array(np.frombuffer(b"".join(found), np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
-            yield pa.RecordBatch.from_arrays([*piece.columns, lists], [*piece.schema.names, "ids"])
-
-    packed, others = pack_columns(docs, "doc_id", "text", results=("ids",))
-    schema = StructType(list(packed.schema)).add("ids", ArrayType(IntegerType()))
-    return packed.mapInArrow(encoded, schema).select("doc_id", "text", *others, "ids")
-
-
-def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()) -> DataFrame:
-    """``doc_id``, the columns to ``keep`` and ``ids`` with ``decoded``: the text of the ids; bytes that are no UTF-8 become U+FFFD."""
-    names = {i: t for t, i in vocabulary.ids.items()} | {i: t.encode() for t, i in vocabulary.special.items()}
-    lengths = np.array([len(names.get(i, b"")) for i in range(max(names) + 1)], np.int64)
-    letters = np.frombuffer(b"".join(names[i] for i in sorted(names)), np.uint8)
-    shared = encoded.sparkSession.sparkContext.broadcast((letters, lengths, np.cumsum(lengths) - lengths))
+    words = counts.where(F.col("n") >= max(2, total * share)).select("word").toArrow()["word"].combine_chunks()
+    ids, sizes = Merges(vocabulary).join(words)
+    return compile_lexicon({w.encode(): own.tolist() for w, own in zip(words.to_pylist(), np.split(ids, np.cumsum(sizes)[:-1]))})
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters, lengths, starts = shared.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                piece = batch.slice(start, 200)
-                ids = piece.column("ids").flatten().to_numpy()
-                ends = np.concatenate([[0], np.cumsum(lengths[ids])])
-                data = letters[np.repeat(starts[ids] - ends[:-1], lengths[ids]) + np.arange(ends[-1])].tobytes()
-                counts = np.cumsum([0, *(piece.column("ids").value_lengths().fill_null(0).to_pylist())])
-                texts = [data[a:b].decode(errors="replace") for a, b in pairwise(ends[counts].tolist())]
-                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(texts, pa.string())], [*piece.schema.names, "decoded"])
 
-    own = encoded.select("doc_id", *keep, "ids")
-    return own.mapInArrow(decoded, StructType(list(own.schema)).add("decoded", StringType()))
+def _id_lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(ids))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Encode texts and turn the ids back: ``doc_id``, the columns to ``keep``, ``ids, decoded``.
 
     ``tokenizer`` is the path of a byte-level BPE file; by default
-    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names. A null or
+    empty text has no ids and decodes to an empty one.
     """
     vocabulary = read_vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return decode(encode(docs, vocabulary, build_lexicon(docs, vocabulary)), vocabulary, keep)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, build_lexicon(docs, vocabulary)))
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = Encoder(*shared.value), Decoder(shared.value[0])
+        for piece in slices(batches, "text", SLICE_BYTES):
+            found = encoder.encode(piece.column("text"))
+            own = [piece.column(c) for c in ("doc_id", *keep)]
+            yield pa.RecordBatch.from_arrays([*own, _id_lists(*found), decoder.decode(*found)], ["doc_id", *keep, "ids", "decoded"])
+
+    own = docs.select("doc_id", *keep, "text")
+    schema = StructType([f for f in own.schema if f.name != "text"]).add("ids", ArrayType(IntegerType())).add("decoded", StringType())
+    return own.mapInArrow(coded, schema)
+
+
+def decode(coded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``decoded``, the text of the token ``ids``, to stored rows; null ids have an empty text."""
+    shared = coded.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(shared.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                piece = batch.slice(start, 200)
+                ids = piece.column("ids")
+                texts = decoder.decode(ids.flatten().to_numpy(), ids.value_lengths().fill_null(0).to_numpy())
+                yield pa.RecordBatch.from_arrays([*piece.columns, texts], [*piece.schema.names, "decoded"])
+
+    return coded.mapInArrow(decoded, StructType(list(coded.schema)).add("decoded", StringType()))
 
 
 def token_digests(coded: DataFrame) -> DataFrame:
