@@ -12,6 +12,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 
@@ -24,6 +25,30 @@ def stack(x: pd.Series, dims: int) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(x[ok].to_numpy()).astype(np.float64, copy=False).reshape(-1, dims), ok
 
 
+def by_length(centres) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Numbers and matrix of the centres of each length."""
+    lengths = np.array([len(c) for c in centres], np.int64)
+    return {int(d): (rows := np.flatnonzero(lengths == d), np.array([centres[i] for i in rows], np.float64)) for d in np.unique(lengths)}
+
+
+def rows_of_length(x: pa.Array, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the vectors of ``dims`` numbers in a list array, and their matrix."""
+    rows = np.flatnonzero(x.value_lengths().fill_null(-1).to_numpy() == dims)
+    return rows, x.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(rows), dims)
+
+
+def best_two(d2: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row, the column of the least value (the first on a tie), that value, and the next one (NaN for one column)."""
+    first = np.argmin(d2, axis=1)
+    second = np.partition(d2, 1, axis=1)[:, 1] if d2.shape[1] > 1 else np.full(len(d2), np.nan)
+    return first, d2[np.arange(len(d2)), first], second
+
+
+def best_array(d2: np.ndarray, ids: np.ndarray, none: np.ndarray | None = None) -> pa.StructArray:
+    """Squared distances with the ids of their centres, null where there is ``none``."""
+    return pa.StructArray.from_arrays([pa.array(d2), pa.array(ids)], ["d2", "cluster_id"], mask=None if none is None else pa.array(none))
+
+
 def sq_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """(n, k) squared Euclidean distances, summed coordinate by coordinate."""
     out = np.zeros((points.shape[0], centres.shape[0]))
@@ -33,18 +58,6 @@ def sq_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return out
 
 
-def nearest(points: np.ndarray, centres: np.ndarray):
-    """Index of the nearest centre (the first on a tie), its distance and the second-smallest distance."""
-    d2 = sq_distances(points, centres)
-    idx = np.argmin(d2, axis=1)
-    best = d2[np.arange(len(idx)), idx]
-    if centres.shape[0] > 1:
-        second = np.partition(d2, 1, axis=1)[:, 1]
-    else:
-        second = np.full(len(idx), np.nan)
-    return idx, np.sqrt(best), np.sqrt(second)
-
-
 def memberships(points: np.ndarray, centres: np.ndarray, m: float) -> np.ndarray:
     """(n, k) fuzzy c-means memberships; a point on z centres gives each 1/z."""
     d = np.sqrt(sq_distances(points, centres))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # A decimal or exponent number, or one of the JVM's names for the
 # non-finite doubles.
 DECIMAL_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-NUMBER_PATTERN = rf"^({DECIMAL_PATTERN}|NaN|[+-]?Infinity)$"
+NUMBER_PATTERN = rf"^({DECIMAL_PATTERN}|NaN|-?Infinity)$"
 FINITE_PATTERN = rf"^{DECIMAL_PATTERN}$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 

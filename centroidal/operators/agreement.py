@@ -7,7 +7,7 @@ aggregate of (cluster_a, cluster_b) pairs is shuffled, never the points.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,3 +56,22 @@ def rand_indices(counts: DataFrame, by: list[str] | None = None, groups: DataFra
     maximum = (F.col("s_a") + F.col("s_b")) / 2
     ari = F.when(has_pairs & (maximum != expected), (F.col("s_ab") - expected) / (maximum - expected))
     return t.select(*by, n.alias("n"), rand.alias("rand"), ari.alias("adjusted_rand"))
+
+
+def normalised_mutual_information(counts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Mutual information of two labellings over the mean of their entropies, from 0 to 1.
+
+    ``counts`` is a :func:`contingency` by the columns of ``groups``, the
+    scorings that get a row. 1 when both labellings have a single cluster, null
+    without points. Swapping or renumbering the labellings changes nothing.
+    """
+    by = groups.columns
+    total = lambda *keys: F.sum("points").over(Window.partitionBy(*by, *keys)).cast("double")
+    cells = counts.select("*", total().alias("n"), total("cluster_a").alias("a"), total("cluster_b").alias("b"))
+    share = F.col("points") / F.col("n")
+    sums = cells.groupBy(*by).agg(
+        F.sum(share * F.ln(F.col("n") * F.col("points") / (F.col("a") * F.col("b")))).alias("shared"),
+        (-F.sum(share * F.ln(F.col("a") / F.col("n"))) - F.sum(share * F.ln(F.col("b") / F.col("n")))).alias("entropies"),
+    )
+    value = F.when(F.col("entropies") > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), 2 * F.col("shared") / F.col("entropies")))).otherwise(1.0)
+    return groups.join(sums.select(*by, value.alias("value")), by, "left")

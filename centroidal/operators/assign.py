@@ -1,46 +1,64 @@
 """Label points by their nearest centre.
 
-A model is small (k centres of d values), so every model's centres are
-shipped to the tasks with a vectorised UDF and each batch of points is
-compared with all centres in the task that holds it: no shuffle of
-points, and only the vector column crosses to Python. The centres are
-shipped only after checking how many values they hold; beyond the bound
-the exact result comes from a shuffled cross product.
+The centres are sent to the tasks, and each batch of points is compared with
+all of them where it lies: no shuffle of points, and only the vector column
+crosses to Python. At most ``BLOCK_VALUES`` numbers are sent at once. Larger
+models are worked through block by block, each pass keeping the best two
+centres so far, so labels do not depend on the size of a model or a block.
+
+A point is compared with the centres of its own length only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions import kernels
-from centroidal.functions.vectors import INF, sqdist
-from centroidal.session import spread
+from centroidal.session import ensure_checkpoint_dir, spread
 
-# Largest number of centre coordinates (over all models) that is broadcast.
-MAX_BROADCAST_VALUES = 1_000_000
+#: Most centre coordinates, over all models, that a task holds at once.
+BLOCK_VALUES = 1_000_000
 
+Centre = tuple[int, list[float]]
+
+
+def _centre_blocks(centres: DataFrame, most: int) -> Iterator[list[Centre]]:
+    """One model's centres by cluster id, in blocks of at most ``most`` numbers (or one centre)."""
+    block, values = [], 0
+    ordered = centres.select(F.col("cluster_id").cast("bigint"), "centre").orderBy("cluster_id")
+    for cluster, centre in ordered.toLocalIterator():
+        if block and values + len(centre) > most:
+            yield block
+            block, values = [], 0
+        block.append((cluster, list(centre)))
+        values += len(centre)
+    if block:
+        yield block
 
-def _centre_stats(centres: DataFrame, by: list[str] | None = None) -> dict:
-    """Total centre values, the largest model's centre count, and the centre length if uniform."""
-    by = list(by or [])
-    per_model = (centres.groupBy(*by) if by else centres.groupBy()).agg(
-        F.count(F.lit(1)).alias("k"),
-        F.sum(F.size("centre")).alias("v"),
-        F.min(F.size("centre")).alias("lo"),
-        F.max(F.size("centre")).alias("hi"),
-    )
-    row = per_model.agg(
-        F.sum("v").alias("values"), F.max("k").alias("k"), F.min("lo").alias("lo"), F.max("hi").alias("hi")
-    ).first()
-    lo, hi = row["lo"], row["hi"]
-    return {
-        "values": int(row["values"] or 0),
-        "k": int(row["k"] or 0),
-        "dims": int(lo) if lo is not None and lo == hi else None,
-    }
+
+def _model_packs(centres: DataFrame, by: list[str], most: int) -> Iterator[list[tuple]]:
+    """Keys of models that together hold at most ``most`` numbers; a larger model is alone."""
+    sizes = centres.groupBy(*by).agg(F.sum(F.size("centre")).alias("_values")).orderBy(*by).collect()
+    pack, values = [], 0
+    for *key, size in sizes:
+        if pack and values + size > most:
+            yield pack
+            pack, values = [], 0
+        pack.append((tuple(key), size))
+        values += size
+    if pack:
+        yield pack
+
+
+def _of_models(centres: DataFrame, by: list[str], *keys: tuple) -> DataFrame:
+    same = lambda key: reduce(Column.__and__, (F.col(b).eqNullSafe(F.lit(v)) for b, v in zip(by, key, strict=True)))
+    return centres.where(reduce(Column.__or__, map(same, keys)))
 
 
 def nearest_centre(
@@ -50,277 +68,174 @@ def nearest_centre(
     x: str = "x",
     by: list[str] | None = None,
     second: bool = False,
-    key: list[str] | None = None,
-    max_broadcast_values: int = MAX_BROADCAST_VALUES,
+    block_values: int = BLOCK_VALUES,
     spread_points: bool = True,
 ) -> DataFrame:
     """Add ``cluster_id`` and ``distance`` of the nearest centre to every point.
 
     ``centres`` has ``cluster_id`` and ``centre`` plus the ``by`` columns
-    that identify a model; with several models every point gets one row per
-    model. Ties go to the lower cluster id. With ``second=True`` the
+    that identify a model; with several models every point gets one row for
+    each model that has a centre of its length. Ties go to the lower cluster id. With ``second=True`` the
     second-smallest distance is added as ``second_distance`` (equal to
-    ``distance`` on a tie, null for a one-centre model). ``key`` names the
-    point columns that identify a point; it is needed only when the
-    centres are too many to broadcast. ``spread_points=False`` leaves the
-    partitions as they are, for points that were spread before.
+    ``distance`` on a tie, null for a one-centre model). Without ``by``, a
+    point without a centre of its length keeps its row, with nulls.
+    ``spread_points=False`` leaves the partitions as they are, for points
+    that were spread before.
     """
-    by = list(by or [])
-    models = _collected_models(centres, by, max_broadcast_values)
-    if models is None:
-        return _nearest_by_shuffle(points, centres, x=x, by=by, second=second, key=key)
-    if not models:
-        raise ValueError("no centres to label points with")
     if spread_points:
         points = spread(points)
-    if by:
-        label_all = _nearest_all_udf(models)
-        keys = [F.array(*[F.lit(m["key"][i]) for m in models]) for i in range(len(by))]
-        exploded = points.select("*", F.inline(label_all(F.col(x))).alias("_model", "_cid", "_dist", "_second"))
-        labelled = exploded.select(
-            *points.columns,
-            *[F.get(keys[i], F.col("_model")).cast(centres.schema[b].dataType).alias(b) for i, b in enumerate(by)],
-            F.col("_cid").alias("cluster_id"),
-            F.col("_dist").alias("distance"),
-            *([F.col("_second").alias("second_distance")] if second else []),
-        )
-        return labelled
-    label = _nearest_udf(models, second)
-    labelled = points.withColumn("_l", label(F.col(x), F.lit(0)))
-    extra = [F.col("_l.second_distance").alias("second_distance")] if second else []
-    return labelled.select(
-        *points.columns,
-        F.col("_l.cluster_id").alias("cluster_id"),
-        F.col("_l.distance").alias("distance"),
-        *extra,
-    )
-
-
-def _nearest_all_udf(models: list[dict]):
-    """A vectorised UDF giving, for one vector, the nearest centre of every model.
-
-    All models' centres of the vector's length are stacked into one matrix,
-    so each batch of points is compared with every centre in one pass.
-    Returns an array of ``(model index, cluster_id, distance, second)``;
-    models of another length are left out for that point.
-    """
-    by_dims: dict[int, list] = {}
-    for mi, mdl in enumerate(models):
-        for cid, c in mdl["centres"]:
-            by_dims.setdefault(len(c), []).append((mi, cid, c))
-    stacked = {}
-    for d, items in by_dims.items():
-        owner = np.array([mi for mi, _, _ in items], dtype=np.int64)
-        ids = np.array([cid for _, cid, _ in items], dtype=np.int64)
-        mat = np.array([c for _, _, c in items], dtype=np.float64).reshape(len(items), d)
-        stacked[d] = (owner, ids, mat, np.unique(owner))
-
-    @F.pandas_udf("array<struct<m:int,cluster_id:bigint,distance:double,second:double>>")
-    def label_all(xs: pd.Series) -> pd.Series:
-        out = np.empty(len(xs), dtype=object)
-        for i in range(len(xs)):
-            out[i] = []
-        for d, (owner, ids, mat, present) in stacked.items():
-            pts, ok = kernels.stack(xs, d)
-            if not len(pts):
-                continue
-            d2 = kernels.sq_distances(pts, mat)
-            rows = np.flatnonzero(ok)
-            per_model = []
-            for mi in present:
-                cols = np.flatnonzero(owner == mi)
-                sub = d2[:, cols]
-                idx = np.argmin(sub, axis=1)
-                best = sub[np.arange(len(idx)), idx]
-                sec = np.partition(sub, 1, axis=1)[:, 1] if len(cols) > 1 else np.full(len(idx), np.nan)
-                per_model.append((int(mi), ids[cols][idx], np.sqrt(best), np.sqrt(sec)))
-            for r, row in enumerate(rows):
-                out[row] = out[row] + [
-                    {"m": mi, "cluster_id": int(cid[r]), "distance": float(b[r]), "second": float(s2[r])}
-                    for mi, cid, b, s2 in per_model
-                ]
-        return pd.Series(out)
-
-    return label_all
-
-
-def _collected_models(centres: DataFrame, by: list[str], max_values: int = MAX_BROADCAST_VALUES) -> list[dict] | None:
-    """Every model's cluster ids and centres on the Spark driver, ordered by cluster id.
-
-    One bounded read: at most ``max_values + 1`` centre rows are fetched,
-    and None is returned when the centres hold more than ``max_values``
-    values, so an unexpectedly large model never floods the Spark driver.
-    """
-    rows = centres.select(*by, F.col("cluster_id").cast("bigint").alias("cluster_id"), "centre").limit(max_values + 1).collect()
-    if len(rows) > max_values or sum(len(r["centre"] or []) for r in rows) > max_values:
-        return None
-    grouped: dict = {}
-    for r in rows:
-        grouped.setdefault(tuple(r[b] for b in by), []).append((int(r["cluster_id"]), list(r["centre"] or [])))
-    models = []
-    for k in sorted(grouped, key=lambda t: tuple((v is None, v) for v in t)):
-        items = sorted(grouped[k], key=lambda t: t[0])
-        lengths = {len(c) for _, c in items}
-        models.append(
-            {
-                "key": k,
-                "ids": np.array([i for i, _ in items], dtype=np.int64),
-                "dims": lengths.pop() if len(lengths) == 1 else None,
-                "centres": items,
-            }
-        )
-    return models
-
-
-def _nearest_udf(models: list[dict], second: bool):
-    """A vectorised UDF of (vector, model index) giving the nearest centre of that model."""
-    prepared = []
-    for mdl in models:
-        if mdl["dims"] is not None:
-            prepared.append((mdl["ids"], np.array([c for _, c in mdl["centres"]], dtype=np.float64), mdl["dims"]))
+    own = [F.col(f"`{c}`") for c in points.columns]
+    found = lambda row: [
+        row["best"]["cluster_id"].alias("cluster_id"),
+        F.sqrt(row["best"]["d2"]).alias("distance"),
+        *([F.sqrt(row["second"]).alias("second_distance")] if second else []),
+    ]
+    if not by:
+        return _nearest_of_one(points, centres, x, block_values).select(*own, *found(F.col("_nearest")))
+    parts = []
+    for pack in _model_packs(centres, by, block_values):
+        keys = [key for key, _ in pack]
+        if len(pack) == 1 and pack[0][1] > block_values:
+            labelled = _nearest_of_one(points, _of_models(centres, by, keys[0]), x, block_values).where("_nearest.best is not null")
+            model = F.lit(0)
         else:
-            prepared.append((mdl["ids"], [np.asarray(c, dtype=np.float64) for _, c in mdl["centres"]], None))
-
-    @F.pandas_udf("struct<cluster_id:bigint,distance:double,second_distance:double>")
-    def label(x: pd.Series, model: pd.Series) -> pd.DataFrame:
-        n = len(x)
-        cid = np.zeros(n, dtype=np.int64)
-        dist_ = np.full(n, np.nan)
-        runner = np.full(n, np.nan)
-        valid = np.zeros(n, dtype=bool)
-        model = model.to_numpy()
-        for mi in np.unique(model):
-            rows = np.flatnonzero(model == mi)
-            ids, cents, dims = prepared[int(mi)]
-            if dims is None:
-                cents = np.array([c for c in cents if len(c) == len(cents[0])])
-                dims = cents.shape[1]
-            pts, ok = kernels.stack(x.iloc[rows], dims)
-            if not len(pts):
-                continue
-            idx, best, sec = kernels.nearest(pts, cents)
-            target = rows[ok]
-            cid[target] = ids[idx]
-            dist_[target] = best
-            runner[target] = sec
-            valid[target] = True
-        out = pd.DataFrame(
-            {
-                "cluster_id": pd.array(np.where(valid, cid, 0), dtype="Int64"),
-                "distance": dist_,
-                "second_distance": runner,
-            }
-        )
-        out.loc[~valid, "cluster_id"] = pd.NA
-        return out
+            labelled = points.select("*", F.inline(_nearest_of_each(_models(centres, by, keys))(F.col(x))).alias("_model", "best", "second"))
+            labelled = labelled.select(*own, "_model", F.struct("best", "second").alias("_nearest"))
+            model = F.col("_model")
+        names = [F.get(F.array(*[F.lit(key[i]) for key in keys]), model).cast(centres.schema[b].dataType).alias(b) for i, b in enumerate(by)]
+        parts.append(labelled.select(*own, *names, *found(F.col("_nearest"))))
+    if not parts:
+        raise ValueError("no centres to label points with")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _models(centres: DataFrame, by: list[str], keys: list[tuple]) -> list[list[Centre]]:
+    """The centres of the models with these keys, each by cluster id; they hold no more numbers than a block."""
+    number = {key: n for n, key in enumerate(keys)}
+    wanted = _of_models(centres, by, *keys).select(*by, F.col("cluster_id").cast("bigint"), "centre")
+    models: list[list[Centre]] = [[] for _ in keys]
+    for *key, cluster, centre in wanted.collect():
+        models[number[tuple(key)]].append((cluster, list(centre)))
+    return [sorted(m) for m in models]
+
+
+def _nearest_of_one(points: DataFrame, centres: DataFrame, x: str, most: int) -> DataFrame:
+    """Add ``_nearest``: the squared distance and id of the nearest centre, and the next squared distance."""
+    labelled = None
+    for block in _centre_blocks(centres, most):
+        here = _nearest_in_block(block)(F.col(x))
+        if labelled is None:
+            labelled = points.withColumn("_nearest", here)
+            continue
+        # Stored, so that no more than one block of centres is held at a time.
+        ensure_checkpoint_dir(points.sparkSession)
+        a, b = F.col("_nearest"), F.col("_here")
+        loser = F.when(a["best"].isNotNull() & b["best"].isNotNull(), F.greatest(a["best"], b["best"])["d2"])
+        both = F.struct(F.least(a["best"], b["best"]).alias("best"), F.least(loser, a["second"], b["second"]).alias("second"))
+        labelled = labelled.checkpoint(eager=True).withColumn("_here", here).withColumn("_nearest", both).drop("_here")
+    if labelled is None:
+        raise ValueError("no centres to label points with")
+    return labelled
+
+
+def _nearest_in_block(block: list[Centre]):
+    ids, stacked = np.array([i for i, _ in block], np.int64), kernels.by_length([c for _, c in block])
+
+    @F.arrow_udf("struct<best:struct<d2:double,cluster_id:bigint>,second:double>")
+    def nearest(x: pa.Array) -> pa.Array:
+        best, cluster, second, none = np.zeros(len(x)), np.zeros(len(x), np.int64), np.full(len(x), np.nan), np.ones(len(x), bool)
+        for dims, (own, matrix) in stacked.items():
+            rows, vectors = kernels.rows_of_length(x, dims)
+            first, best[rows], second[rows] = kernels.best_two(kernels.sq_distances(vectors, matrix))
+            cluster[rows], none[rows] = ids[own[first]], False
+        return pa.StructArray.from_arrays([kernels.best_array(best, cluster, none), pa.array(second, from_pandas=True)], ["best", "second"])
+
+    return nearest
+
+
+def _nearest_of_each(models: list[list[Centre]]):
+    """A vectorised UDF giving, for one vector, the nearest centre of every model that has one of its length."""
+    stacked: dict[int, list] = {}
+    for number, model in enumerate(models):
+        ids = np.array([i for i, _ in model], np.int64)
+        for dims, (own, matrix) in kernels.by_length([c for _, c in model]).items():
+            stacked.setdefault(dims, []).append((number, ids[own], matrix))
+
+    @F.arrow_udf("array<struct<model:int,best:struct<d2:double,cluster_id:bigint>,second:double>>")
+    def nearest(x: pa.Array) -> pa.Array:
+        counts = np.zeros(len(x) + 1, np.int64)
+        lengths = x.value_lengths().fill_null(-1).to_numpy()
+        for dims, own in stacked.items():
+            counts[1:][lengths == dims] = len(own)
+        starts = np.cumsum(counts)
+        n = starts[-1]
+        model, best, cluster, second = np.zeros(n, np.int32), np.zeros(n), np.zeros(n, np.int64), np.full(n, np.nan)
+        for dims, own in stacked.items():
+            rows, vectors = kernels.rows_of_length(x, dims)
+            for place, (number, ids, matrix) in enumerate(own):
+                at = starts[rows] + place
+                first, best[at], second[at] = kernels.best_two(kernels.sq_distances(vectors, matrix))
+                model[at], cluster[at] = number, ids[first]
+        found = [pa.array(model), kernels.best_array(best, cluster), pa.array(second, from_pandas=True)]
+        return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.StructArray.from_arrays(found, ["model", "best", "second"]))
+
+    return nearest
+
+
+def centre_distances(points: DataFrame, centres: DataFrame, *, x: str = "x", block_values: int = BLOCK_VALUES) -> DataFrame:
+    """Distance from every point to every centre of its length: one row per point and centre.
+
+    The centres travel in blocks, each with a vectorised UDF whose distances
+    are exploded in place.
+    """
 
-    return label
+    def in_block(block: list[Centre]) -> DataFrame:
+        ids, stacked = np.array([i for i, _ in block], np.int64), kernels.by_length([c for _, c in block])
 
+        @F.arrow_udf("array<struct<cluster_id:bigint,distance:double>>")
+        def distances(x: pa.Array) -> pa.Array:
+            counts = np.zeros(len(x) + 1, np.int64)
+            lengths = x.value_lengths().fill_null(-1).to_numpy()
+            for dims, (own, _) in stacked.items():
+                counts[1:][lengths == dims] = len(own)
+            starts = np.cumsum(counts)
+            cluster, distance = np.zeros(starts[-1], np.int64), np.zeros(starts[-1])
+            for dims, (own, matrix) in stacked.items():
+                rows, vectors = kernels.rows_of_length(x, dims)
+                at = starts[rows][:, None] + np.arange(len(own))
+                cluster[at], distance[at] = ids[own], np.sqrt(kernels.sq_distances(vectors, matrix))
+            found = pa.StructArray.from_arrays([pa.array(cluster), pa.array(distance)], ["cluster_id", "distance"])
+            return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), found)
 
-def _nearest_by_shuffle(points, centres, *, x, by, second, key):
-    """Exact nearest centre through a cross product grouped by point key."""
-    if not key:
-        raise ValueError("too many centres to broadcast; pass key= to label points by a shuffle")
-    c = centres.select(
-        *by,
-        F.col("cluster_id").cast("bigint").alias("_cid"),
-        F.col("centre").alias("_centre"),
-    )
-    pairs = points.select(*key, F.col(x).alias("_x")).crossJoin(c)
-    d2 = F.when(F.size("_centre") == F.size("_x"), sqdist("_x", "_centre")).otherwise(F.lit(INF))
-    pairs = pairs.select(*key, *by, F.struct(d2.alias("d2"), F.col("_cid").alias("cluster_id")).alias("_s"))
-    grouped = pairs.groupBy(*key, *by).agg(F.min("_s").alias("_best"))
-    if second:
-        ranked = pairs.join(grouped, [*key, *by]).where(F.col("_s") != F.col("_best"))
-        runner = ranked.groupBy(*key, *by).agg(F.min("_s").alias("_second"))
-        grouped = grouped.join(runner, [*key, *by], "left")
-    out = points.join(grouped, key).select(
-        *points.columns,
-        *by,
-        F.col("_best")["cluster_id"].alias("cluster_id"),
-        F.sqrt(F.col("_best")["d2"]).alias("distance"),
-        *([F.sqrt(F.col("_second")["d2"]).alias("second_distance")] if second else []),
-    )
-    return out
+        return spread(points).select("*", F.inline(distances(F.col(x))))
 
+    return reduce(DataFrame.unionByName, map(in_block, _centre_blocks(centres, block_values)))
 
-def centre_distances(
-    points: DataFrame, centres: DataFrame, *, x: str = "x", by: list[str] | None = None
-) -> DataFrame:
-    """Distance from every point to every centre: one row per point and centre.
 
-    A single model of bounded size travels with a vectorised UDF that
-    returns each point's distances to all centres, exploded in place;
-    otherwise the points are crossed with the centres.
-    """
-    by = list(by or [])
-    models = None if by else _collected_models(centres, [], MAX_BROADCAST_VALUES)
-    if models and len(models) == 1 and models[0]["dims"] is not None:
-        mdl = models[0]
-        mat = np.array([c for _, c in mdl["centres"]], dtype=np.float64)
-        ids = F.array(*[F.lit(int(i)) for i in mdl["ids"]]).cast("array<bigint>")
-
-        @F.pandas_udf("array<double>")
-        def distances(xs: pd.Series) -> pd.Series:
-            pts, ok = kernels.stack(xs, mat.shape[1])
-            out = np.empty(len(xs), dtype=object)
-            if len(pts):
-                d = np.sqrt(kernels.sq_distances(pts, mat))
-                for i, row in zip(np.flatnonzero(ok), d):
-                    out[i] = row
-            return pd.Series(out)
-
-        scored = spread(points).withColumn("_d", distances(F.col(x)))
-        return scored.select(*points.columns, F.inline(F.arrays_zip(ids.alias("cluster_id"), F.col("_d").alias("distance"))))
-    values = _centre_stats(centres, by)["values"]
-    c = centres.select(*by, F.col("cluster_id").cast("bigint").alias("cluster_id"), F.col("centre").alias("_centre"))
-    if values <= MAX_BROADCAST_VALUES:
-        c = F.broadcast(c)
-    pairs = points.crossJoin(c)
-    return pairs.select(
-        *points.columns, *by, "cluster_id", F.sqrt(sqdist(x, "_centre")).alias("distance")
-    )
+def _label_of(names: Column):
+    return lambda found: F.struct(F.get(names, found["model"]).alias("model"), found["best"]["cluster_id"].alias("cluster_id"))
 
 
-def labels_by_model(
-    points: DataFrame,
-    centres: DataFrame,
-    *,
-    x: str = "x",
-    model_col: str = "model_path",
-    max_broadcast_values: int = MAX_BROADCAST_VALUES,
-) -> DataFrame:
+def labels_by_model(points: DataFrame, centres: DataFrame, *, x: str = "x", model_col: str = "model_path", block_values: int = BLOCK_VALUES) -> DataFrame:
     """Add ``labels``: the nearest cluster id under every model, in one row per point.
 
-    All models travel with one vectorised UDF, so each point is labelled
-    by every model in the task that holds it and stays one row; pairs of
-    models can then be compared without joining points to themselves.
-    ``labels`` is an array of ``(model, cluster_id)`` sorted by model.
+    Each point is labelled by every model in the task that holds it and stays
+    one row; pairs of models can then be compared without joining points to
+    themselves. ``labels`` is an array of ``(model, cluster_id)`` sorted by
+    model. A model too large for one block adds a pass of its own.
     """
-    models = _collected_models(centres, [model_col], max_broadcast_values)
-    if models is None:
-        raise ValueError("too many centres to label every model in one pass")
-    names = [m["key"][0] for m in models]
-    prepared = [(m["ids"], np.array([c for _, c in m["centres"]], dtype=np.float64)) for m in models]
-
-    @F.pandas_udf("array<bigint>")
-    def label_all(xs: pd.Series) -> pd.Series:
-        n = len(xs)
-        out = np.full((n, len(prepared)), -1, dtype=np.int64)
-        for mi, (ids, cents) in enumerate(prepared):
-            pts, ok = kernels.stack(xs, cents.shape[1])
-            if len(pts):
-                idx, _, _ = kernels.nearest(pts, cents)
-                out[np.flatnonzero(ok), mi] = ids[idx]
-        res = np.empty(n, dtype=object)
-        for i in range(n):
-            res[i] = [int(v) if v >= 0 else None for v in out[i]]
-        return pd.Series(res)
-
-    name_arr = F.array(*[F.lit(nm) for nm in names])
-    labelled = points.withColumn("_ids", label_all(F.col(x)))
-    labels = F.arrays_zip(name_arr.alias("model"), F.col("_ids").alias("cluster_id"))
-    return labelled.select(*points.columns, labels.alias("labels"))
+    own, labels = [F.col(f"`{c}`") for c in points.columns], []
+    for n, pack in enumerate(_model_packs(centres, [model_col], block_values)):
+        keys = [key for key, _ in pack]
+        names = F.array(*[F.lit(key[0]) for key in keys])
+        if len(pack) == 1 and pack[0][1] > block_values:
+            points = _nearest_of_one(points, _of_models(centres, [model_col], keys[0]), x, block_values).withColumnRenamed("_nearest", f"_labels{n}")
+            one = F.struct(F.get(names, 0).alias("model"), F.col(f"_labels{n}.best.cluster_id").alias("cluster_id"))
+            labels.append(F.array(one))
+        else:
+            points = points.withColumn(f"_labels{n}", _nearest_of_each(_models(centres, [model_col], keys))(F.col(x)))
+            labels.append(F.transform(f"_labels{n}", _label_of(names)))
+    return points.select(*own, F.concat(*labels).alias("labels"))
 
 
 def label_pairs(labels: str = "labels") -> Column:

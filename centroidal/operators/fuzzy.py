@@ -197,16 +197,24 @@ def centre_update(points: DataFrame, centres: Centres, m: float, x: str = "x") -
 
 
 def membership_delta(points: DataFrame, old: Centres, new: Centres, m: float, x: str = "x") -> DataFrame:
-    """Largest signed and absolute membership change between two models with the same cluster ids."""
-    if [c for c, _ in sorted(old)] != [c for c, _ in sorted(new)]:
-        raise ValueError("the two models have different cluster ids")
-    rows = _partial_sums(points.select(F.col(x).alias("_x")), sorted(new), sorted(old), m)
-    spark = points.sparkSession
-    delta = max((r["delta"] for r in rows), default=None)
-    abs_delta = max((r["abs_delta"] for r in rows), default=None)
-    return spark.range(1).select(
-        F.lit(delta).cast("double").alias("delta"), F.lit(abs_delta).cast("double").alias("abs_delta")
-    )
+    """Largest signed and absolute change of a point's membership in a cluster between two models.
+
+    Clusters are matched by id, over the ids of both models: centres that
+    share an id are one cluster, and a model without an id has no members
+    there. Both values are null without points.
+    """
+    _check_m(m)
+    ids = np.unique([c for c, _ in old + new])
+    models = [(_matrix(model), np.array([[c == i for i in ids] for c, _ in sorted(model)], np.float64)) for model in (old, new)]
+
+    def batches(it):
+        for pdf in it:
+            before, after = (kernels.memberships(kernels.stack(pdf["_x"], centres.shape[1])[0], centres, m) @ own for centres, own in models)
+            if len(after):
+                yield pd.DataFrame({"delta": [(after - before).max()], "abs_delta": [np.abs(after - before).max()]})
+
+    changes = points.select(F.col(x).alias("_x")).mapInPandas(batches, "delta double, abs_delta double")
+    return changes.agg(F.max("delta").alias("delta"), F.max("abs_delta").alias("abs_delta"))
 
 
 @dataclass

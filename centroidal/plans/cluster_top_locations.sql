@@ -11,7 +11,7 @@ WITH split AS (
             WHEN replace(replace(line, ' ', ''), chr(13), '') = '' THEN 'blank'
             WHEN len(f) < 48 THEN 'short'
             WHEN list_contains(raw, '') THEN 'incomplete'
-            WHEN NOT list_bool_and(list_transform(t, lambda v: coalesce(regexp_full_match(v, '([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)'), false))) THEN 'non_numeric'
+            WHEN NOT list_bool_and(list_transform(t, lambda v: coalesce(regexp_full_match(v, '([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Infinity)'), false))) THEN 'non_numeric'
             WHEN NOT list_bool_and(list_transform(t, lambda v: coalesce(isfinite(TRY_CAST(v AS DOUBLE)), false))) THEN 'non_finite'
             ELSE 'ok'
         END AS class,

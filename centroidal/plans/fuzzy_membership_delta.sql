@@ -36,5 +36,8 @@ c_new AS (
         CASE WHEN r.dmin = 0 THEN CASE WHEN r.d = 0 THEN 1.0 / r.z ELSE 0.0 END ELSE r.r / t.t END AS u
     FROM u_new_r r JOIN u_new_t t USING (file_name, line_no)
 )
-SELECT max(n.u - o.u) AS delta, max(abs(n.u - o.u)) AS abs_delta
-FROM u_new n JOIN u_old o USING (file_name, line_no, cluster_id)
+SELECT max(change) AS delta, max(abs(change)) AS abs_delta FROM (
+    SELECT coalesce(n.u, 0) - coalesce(o.u, 0) AS change
+    FROM (SELECT file_name, line_no, cluster_id, sum(u) AS u FROM u_new GROUP BY ALL) n
+    FULL JOIN (SELECT file_name, line_no, cluster_id, sum(u) AS u FROM u_old GROUP BY ALL) o USING (file_name, line_no, cluster_id)
+)

@@ -31,7 +31,7 @@ def initial_memberships(spark: SparkSession, base: str, k: int = 15, seed: int =
 
 def fuzzy_memberships(spark: SparkSession, base: str, model_path: str = DEMO_FCM, m: float = 2.0) -> DataFrame:
     """Memberships of every demo point in every centre of a stored model."""
-    centres = collect_centres(model_centres(model_table(spark, base), model_path))
+    centres = collect_centres(model_centres(model_table(spark, base), model_path), unique_ids=False)
     return point_memberships(demo_points(spark, base), centres, m, KEY)
 
 
@@ -47,8 +47,8 @@ def fuzzy_membership_delta(
 ) -> DataFrame:
     """Largest signed and absolute membership change between two stored models."""
     models = model_table(spark, base)
-    old = collect_centres(model_centres(models, old_model))
-    new = collect_centres(model_centres(models, new_model))
+    old = collect_centres(model_centres(models, old_model), unique_ids=False)
+    new = collect_centres(model_centres(models, new_model), unique_ids=False)
     return membership_delta(demo_points(spark, base), old, new, m)
 
 

@@ -65,7 +65,7 @@ def sample_event_points(
 def _labelled(spark, base, model_path, second=False):
     centres = model_centres(model_table(spark, base), model_path)
     pts = stored_points(spark, base)
-    return nearest_centre(pts, centres, second=second, key=["point_id"])
+    return nearest_centre(pts, centres, second=second)
 
 
 def assign_nearest_centre(spark: SparkSession, base: str, model_path: str = KMEANS_FULL) -> DataFrame:
@@ -97,7 +97,7 @@ def _all_event_models(spark, base):
 
 def _labelled_all(spark, base):
     models = _all_event_models(spark, base)
-    return models, nearest_centre(stored_points(spark, base), models, by=["model_path"], key=["point_id"])
+    return models, nearest_centre(stored_points(spark, base), models, by=["model_path"])
 
 
 def model_compactness(spark: SparkSession, base: str) -> DataFrame:
@@ -134,8 +134,8 @@ def _two_model_labels(spark, base, model_a, model_b):
     a = model_centres(models, model_a)
     b = model_centres(models, model_b)
     pts = stored_points(spark, base).select("point_id", "x")
-    la = nearest_centre(pts, a, key=["point_id"]).withColumnRenamed("cluster_id", "cluster_a").drop("distance")
-    return nearest_centre(la, b, key=["point_id"]).withColumnRenamed("cluster_id", "cluster_b")
+    la = nearest_centre(pts, a).withColumnRenamed("cluster_id", "cluster_a").drop("distance")
+    return nearest_centre(la, b).withColumnRenamed("cluster_id", "cluster_b")
 
 
 def model_contingency(spark: SparkSession, base: str, model_a: str = KMEANS_FULL, model_b: str = FCM_SAMPLE) -> DataFrame:

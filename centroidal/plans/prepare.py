@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from centroidal.functions.numbers import parse_long, strip
 from centroidal.functions.vectors import is_finite
 from centroidal.operators.assign import nearest_centre
 from centroidal.plans.common import EVENT_DIMS, KMEANS_FULL, model_table, table
@@ -12,6 +15,7 @@ from centroidal.session import fresh_dir, spread
 from centroidal.sources.event_lines import (
     ACTOR1_LOCATION_FIELD,
     CLASSES,
+    DATE_ADDED_FIELD,
     QUARANTINED,
     FEATURE_NAMES,
     classify_lines,
@@ -23,6 +27,8 @@ from centroidal.sources.event_lines import (
     select_event_features as select_features,
 )
 from centroidal.sources.models import model_centres
+from centroidal.sources.raw_files import PLACE, number_lines, read_raw_lines, split_starts
+from centroidal.sources.tables import read_point_tables
 
 
 def export_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -40,18 +46,39 @@ def prepare_events(lines: DataFrame, out_dir: str, mode: str = "errorifexists")
     while writing, without a second scan, and stores it as JSON under
     ``out_dir/_line_counts``, which readers of the points skip.
     """
-    classified = classify_lines(lines)
+    shaped = classify_lines(lines).withColumn("line", F.when(F.col("class") != "ok", F.col("line")))
+    return _store_classes(shaped, out_dir, mode)
+
+
+def _store_classes(classified: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict[str, int]:
+    """Store the points and quarantined lines among classified lines, and the count of each class."""
     counts = Observation("line_classes")
     observed = classified.observe(counts, *[F.count_if(F.col("class") == c).alias(c) for c in CLASSES])
-    shaped = observed.withColumn("line", F.when(F.col("class") != "ok", F.col("line")))
-    stored = keep_classes(shaped, ["ok", *QUARANTINED], ["file_name", "line_no", "event_id", "x", "line", "class"])
+    stored = keep_classes(observed, ["ok", *QUARANTINED], ["file_name", "line_no", "event_id", "x", "line", "class"])
     stored.write.mode(mode).partitionBy("class").parquet(out_dir)
     found = {k: int(v) for k, v in counts.get.items()}
-    report = lines.sparkSession.createDataFrame(list(found.items()), "class string, lines bigint")
+    report = classified.sparkSession.createDataFrame(list(found.items()), "class string, lines bigint")
     report.coalesce(1).write.mode(mode).json(f"{out_dir}/_line_counts")
     return found
 
 
+def prepare_files(spark: SparkSession, folder: str, out_dir: str) -> dict[str, int]:
+    """Classify the lines of raw export files and store them like :func:`prepare_events`.
+
+    The files are read once, in as many splits as Spark likes. Every line is
+    stored under the checkpoint folder, those that are dropped later without
+    their text, so that lines can be numbered over the splits of a file.
+    """
+    staged = fresh_dir(spark, "raw-lines")
+    classified = classify_lines(read_raw_lines(spark, folder))
+    text = F.when(F.col("class").isin(QUARANTINED), F.col("line"))
+    keep_classes(classified.withColumn("line", text), CLASSES, [*PLACE, "event_id", "x", "line", "class"]).write.parquet(f"{staged}/lines")
+    stored = spark.read.parquet(f"{staged}/lines")
+    # Stored, the table of splits has a known size: Spark sends it to all tasks only if it is small.
+    split_starts(stored).write.parquet(f"{staged}/splits")
+    return _store_classes(number_lines(stored, spark.read.parquet(f"{staged}/splits")), out_dir)
+
+
 def read_prepared_points(spark: SparkSession, out_dir: str) -> DataFrame:
     """Points stored by :func:`prepare_events`."""
     return spark.read.parquet(out_dir).where(F.col("class") == "ok").select("file_name", "line_no", "event_id", "x")
@@ -69,6 +96,51 @@ def prepare_event_points(spark: SparkSession, base: str) -> DataFrame:
     return read_prepared_points(spark, out)
 
 
+def latest_points(classified: DataFrame) -> DataFrame:
+    """One point per event id, from its latest report: ``event_id, file_name, line_no, x, reports``.
+
+    ``classified`` holds classified lines with ``field_56``, the date on which
+    the report was added; text that is no whole number counts as oldest. Equal
+    dates are settled by file name, then line number. Each task keeps one row
+    per event, so an event with very many reports moves no more than others.
+    """
+    ok = keep_classes(classified, ["ok"], ["event_id", "file_name", "line_no", "x", f"field_{DATE_ADDED_FIELD}"])
+    added = parse_long(strip(F.col(f"field_{DATE_ADDED_FIELD}")))
+    # A null sorts below all numbers.
+    latest = F.max(F.struct(added.alias("added"), "file_name", "line_no", "x"))
+    events = ok.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(latest.alias("last"), F.count(F.lit(1)).alias("reports"))
+    return events.select("event_id", "last.file_name", "last.line_no", "last.x", "reports")
+
+
+def latest_event_points(spark: SparkSession, base: str) -> DataFrame:
+    """Store one point per event, from its latest report, and return the table."""
+    out = fresh_dir(spark, "latest-points")
+    latest_points(classify_lines(export_lines(spark, base), keep=[DATE_ADDED_FIELD])).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def load_batches(spark: SparkSession, batches: dict[str, str]) -> DataFrame:
+    """Stored points of several folders as one table: ``batch, event_id, x``.
+
+    ``batches`` names the folder of each batch. Point files are found in nested
+    folders too; quarantined lines and files of other kinds are skipped.
+    Nothing is deduplicated.
+    """
+    parts = [
+        read_point_tables(spark, folder).select(F.lit(batch).alias("batch"), F.col("event_id").cast("bigint").alias("event_id"), "x")
+        for batch, folder in batches.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_point_folders(spark: SparkSession, base: str) -> DataFrame:
+    """The stored points and those newly prepared from the export lines, each batch in a folder of its own."""
+    folders = {name: fresh_dir(spark, f"points-{name}") for name in ("earlier", "exports")}
+    table(spark, base, "event_points").write.parquet(f"{folders['earlier']}/stored")
+    prepare_events(export_lines(spark, base), f"{folders['exports']}/prepared")
+    return load_batches(spark, folders)
+
+
 def read_event_records(spark: SparkSession, base: str) -> DataFrame:
     """Every export line split into its tab-separated fields."""
     return split_records(table(spark, base, "event_lines"))
@@ -126,7 +198,7 @@ def _labelled_lines(spark, base, model_path, keep=()):
     classified = classify_lines(export_lines(spark, base), keep=keep)
     points = keep_classes(classified, ["ok"], ["file_name", "line_no", "event_id", "line", "x", *[f"field_{p}" for p in keep]])
     centres = model_centres(model_table(spark, base), model_path)
-    return nearest_centre(points, centres, key=["file_name", "line_no"])
+    return nearest_centre(points, centres)
 
 
 def events_per_cluster_by_day(spark: SparkSession, base: str, model_path: str = KMEANS_FULL) -> DataFrame:

@@ -100,7 +100,7 @@ def labelled_centroid_report(spark: SparkSession, base: str) -> DataFrame:
 def write_labelled_lines(spark: SparkSession, base: str, model_path: str = DEMO_KMEANS) -> DataFrame:
     """Label demo points by nearest demo centre and write them as labelled CSV."""
     centres = model_centres(model_table(spark, base), model_path)
-    labelled = nearest_centre(demo_points(spark, base), centres, key=["file_name", "line_no"])
+    labelled = nearest_centre(demo_points(spark, base), centres)
     out = labelled.select("file_name", "line_no", "cluster_id", labelled_line().alias("line"))
     out.select("line").write.text(fresh_dir(spark, "labelled-lines"))
     return out

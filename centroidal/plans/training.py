@@ -18,6 +18,7 @@ from centroidal.functions.hashing import md5_uniform
 from centroidal.functions.vectors import finite_of_length
 from centroidal.operators.centroids import centroids
 from centroidal.operators.density import dbscan
+from centroidal.operators.farthest import farthest_first
 from centroidal.operators.fuzzy import FUZZY_PRESET, fuzzy_cmeans
 from centroidal.operators.kmeans import (
     KMEANS_PRESET,
@@ -92,6 +93,7 @@ def train(
     key: str = "point_id",
     valid: Column | None = None,
     run_id: int | None = None,
+    stored_as: str | None = None,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Fit algorithm ``name`` on a seeded sample of ``points`` and store the model.
 
@@ -102,10 +104,10 @@ def train(
 
     In place of a name, ``name`` may be your own function of (points, preset,
     key columns) that returns ``cluster_id, centre`` and any further columns;
-    the run is stored under the function's name.
+    the run is stored under the function's name, or ``stored_as``.
     """
     if callable(name):
-        fit, default, name = name, None, getattr(name, "__name__", "custom")
+        fit, default, name = name, None, stored_as or getattr(name, "__name__", "custom")
     else:
         fit, default = algorithm(name)
     preset = preset or default
@@ -123,7 +125,7 @@ def train(
     save_model(stored, root)
     spark = points.sparkSession
     back = (
-        spark.read.option("mergeSchema", "true")
+        spark.read.schema(stored.schema)
         .parquet(root)
         .where((F.col("algorithm") == name) & (F.col("fraction") == float(fraction)) & (F.col("run_id") == run_id))
     )
@@ -181,6 +183,12 @@ def train_dbscan(spark: SparkSession, base: str, fraction: float = 0.01, seed: i
     return model.select(*RUN_KEY, "cluster_id", "centre", "size")
 
 
+def train_own_algorithm(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
+    """Train and store a model with an algorithm that is passed in: farthest-first centres."""
+    model, _ = train(table(spark, base, "event_points"), farthest_first, fresh_dir(spark, "models"), preset=k, valid=_finite_events(), stored_as="FarthestFirst")
+    return model.select(*RUN_KEY, "cluster_id", "centre", "size")
+
+
 def kmeans_restart_costs(spark: SparkSession, base: str, runs: int = 5) -> DataFrame:
     """Cost of each randomly started k-means run and which one the restart rule keeps."""
     preset = replace(KMEANS_PRESET, init="random")

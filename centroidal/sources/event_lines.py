@@ -38,6 +38,7 @@ MIN_FIELDS = 48
 EVENT_ID_FIELD = 0
 EVENT_DATE_FIELD = 1
 ACTOR1_LOCATION_FIELD = 36
+DATE_ADDED_FIELD = 56
 
 # Line classes, in the order they are tested; a line gets the first that applies.
 CLASSES = ["blank", "short", "incomplete", "non_numeric", "non_finite", "ok"]

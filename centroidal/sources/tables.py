@@ -11,26 +11,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(file_name, line_no, line)`` rows.
-
-    Line numbers need a file's lines in order, so each file is read as one
-    value and split; a file must fit in one task's memory. A final newline
-    does not start an extra line. Tables that already hold numbered lines
-    are read with :func:`read_table` instead.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"),
-        F.regexp_replace("value", r"\n$", "").alias("text"),
-        (F.length("value") == 0).alias("empty"),
-    )
-    return (
-        files.where(~F.col("empty"))
-        .select("file_name", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-    )
-
-
 def read_point_tables(spark: SparkSession, *paths: str) -> DataFrame:
     """Stored point tables under one or more folders, read as one table.
 

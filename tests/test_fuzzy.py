@@ -49,3 +49,13 @@ def test_random_start_is_reproducible(spark, pts):
     a = fuzzy_cmeans(pts, k=2, key=["point_id"], seed=3)
     b = fuzzy_cmeans(pts.repartition(3), k=2, key=["point_id"], seed=3)
     assert [c for _, c in a.centres] == [pytest.approx(c) for _, c in b.centres]
+
+
+def test_delta_matches_clusters_by_id(spark, pts):
+    """Centres that share an id count as one cluster; an id that a model lacks has no members there."""
+    old, new = [(1, [0.0]), (1, [2.0]), (2, [8.0])], [(2, [8.0]), (3, [0.0])]
+    d = membership_delta(pts, old, new, 2.0).first()
+    assert (d.delta, d.abs_delta) == (1.0, 1.0)  # the point 0 moves from cluster 1 to cluster 3
+    same = membership_delta(pts, old, [(1, [2.0]), (2, [8.0]), (1, [0.0])], 2.0).first()
+    assert same.abs_delta == pytest.approx(0)
+    assert tuple(membership_delta(pts.limit(0), old, new, 2.0).first()) == (None, None)

@@ -106,15 +106,10 @@ def test_sampling_ignores_partitioning(spark):
     assert first == {r["point_id"] for r in sample_points(pts, 0.05, 7, replicate=1).collect()}
 
 
-def test_text_lines_and_point_tables(spark, tmp_path):
+def test_point_tables_and_text(spark, tmp_path):
     from centroidal.sources.point_text import write_points_text
-    from centroidal.sources.tables import read_point_tables, read_text_lines
+    from centroidal.sources.tables import read_point_tables
 
-    folder = tmp_path / "raw"
-    folder.mkdir()
-    (folder / "a.tsv").write_text("x\ty\n\nz\n")
-    rows = sorted((r["line_no"], r["line"]) for r in read_text_lines(spark, str(folder)).collect())
-    assert rows == [(1, "x\ty"), (2, ""), (3, "z")]
     pts = spark.createDataFrame([(1, [1.9, -2.7])], "point_id bigint, x array<double>")
     pts.write.parquet(str(tmp_path / "p1"))
     pts.write.parquet(str(tmp_path / "p2" / "nested"))

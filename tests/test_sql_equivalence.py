@@ -59,6 +59,9 @@ QUERIES = {
     "fuzzy_membership_delta": fuzzy_queries.fuzzy_membership_delta,
 }
 
+#: The odd tables hold models in which different centres share a cluster id; these queries need one centre per id.
+REFUSES_REPEATED_IDS = {"load_model_centres", "fuzzy_centre_update"}
+
 SQL_DIR = Path(plans.__file__).parent
 
 
@@ -74,9 +77,10 @@ def test_matches_sql(spark, data_dir, name, scale):
     base = f"{data_dir}/{scale}"
     sql = (SQL_DIR / f"{name}.sql").read_text()
     cols, rows = duck_rows(base, sql)
-    try:
-        df = QUERIES[name](spark, base)
-        got = df.collect()
-    except ValueError as err:
-        pytest.skip(f"{name} refuses this input: {err}") if scale == "odd" else pytest.fail(str(err))
+    if scale == "odd" and name in REFUSES_REPEATED_IDS:
+        with pytest.raises(ValueError, match="repeats a cluster id"):
+            QUERIES[name](spark, base)
+        return
+    df = QUERIES[name](spark, base)
+    got = df.collect()
     assert_same_rows(df.columns, got, cols, rows)
