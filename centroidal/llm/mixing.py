@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from centroidal.llm.rows import with_row_key
+from centroidal.llm.rows import keyed_rows, with_row_key
 from centroidal.llm.words import WORD_PATTERN
 from centroidal.session import fresh_dir
 from centroidal.sources.tables import read_table
@@ -152,9 +152,9 @@ def mix_sources(
 
 def training_order(docs: DataFrame, **options) -> DataFrame:
     """The documents in training order, each as often as the mix takes it, with the columns of ``docs``."""
-    rows = with_row_key(docs, "doc_id")
+    rows, columns = keyed_rows(docs, "doc_id", "source", "text")
     moments = mix_sources(rows, keyed=True, **options).select("_row", F.explode("moments").alias("_moment"))
-    return rows.join(moments, "_row").orderBy("_moment", "_row").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return rows.join(moments, "_row").orderBy("_moment", "_row").select(*columns)
 
 
 def mix_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centroidal.llm.rows import with_row_key
+from centroidal.llm.rows import keyed_rows, with_row_key
 from centroidal.llm.words import mix, powers, read_shingles, slices
 from centroidal.operators.components import connected_components
 from centroidal.session import fresh_dir
@@ -223,9 +223,9 @@ def near_copies(
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The first document of every class of near copies, with the columns of ``docs``."""
-    rows = with_row_key(docs, "doc_id")
+    rows, columns = keyed_rows(docs, "doc_id", "text")
     kept = near_copies(rows, keyed=True, **options).where("_row = class_row").select("_row")
-    return rows.join(kept, "_row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return rows.join(kept, "_row", "left_semi").select(*columns)
 
 
 def link_documents(spark: SparkSession, base: str) -> DataFrame:

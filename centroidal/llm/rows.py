@@ -53,3 +53,14 @@ def pack_columns(df: DataFrame, *own: str, results: tuple[str, ...] = ()) -> tup
     rest = [c for c in df.columns if c not in own]
     packed = df.select(*own, F.struct(F.col(own[0]).alias("_"), *(F.col(f"`{c}`") for c in rest)).alias("_rest"))
     return packed, [F.col("_rest").getField(c).alias(c) for c in rest if c not in results]
+
+
+def keyed_rows(df: DataFrame, *own: str) -> tuple[DataFrame, list]:
+    """:func:`with_row_key` by the first of ``own``, with the other columns packed away.
+
+    Returns the table and the columns of ``df`` in their order, to select from
+    it; so a column of ``df`` may be named ``_row`` too.
+    """
+    packed, others = pack_columns(df, *own)
+    rest = dict(zip((c for c in df.columns if c not in own), others, strict=True))
+    return with_row_key(packed, own[0]), [rest[c] if c in rest else F.col(c) for c in df.columns]

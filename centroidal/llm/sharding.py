@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centroidal.llm.rows import with_row_key
+from centroidal.llm.rows import keyed_rows, with_row_key
 from centroidal.session import fresh_dir
 from centroidal.sources.tables import read_table
 
@@ -92,12 +92,14 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, keyed: bool = False
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
-    """Write the documents as Parquet, one folder ``shard=...`` for each shard."""
-    rows = with_row_key(docs, "doc_id")
+    """Write the documents as Parquet, one folder ``shard=...`` for each shard.
+
+    The folders name the shard, so a column ``shard`` of ``docs`` is stored as ``shard_before``.
+    """
+    rows, columns = keyed_rows(docs.withColumnRenamed("shard", "shard_before"), "doc_id", "text")
     shards = assign_shards(rows, limit, keyed=True).select("_row", F.concat(F.lit("b"), "shard").alias("shard"))
-    own = [F.col(f"`{c}`") for c in docs.columns if c != "shard"]
-    joined = rows.select("_row", *own).join(shards, "_row")
-    joined.repartition("shard").drop("_row").write.partitionBy("shard").parquet(path)
+    joined = rows.join(shards, "_row").repartition("shard")
+    joined.select(*columns, "shard").write.partitionBy("shard").parquet(path)
 
 
 def shard_documents(spark: SparkSession, base: str) -> DataFrame:

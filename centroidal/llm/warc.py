@@ -12,6 +12,7 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,13 +103,14 @@ def _field_text(value: str | None) -> str | None:
     return value and value.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
 
 
-def _page_records(row: dict, segment_bytes: int) -> Iterator[bytes]:
+def _page_records(row: dict, segment_bytes: int, date: str) -> Iterator[bytes]:
     """The records of one page, each without the blank lines that end it."""
     payload = (row["html"] or "").encode()
     revisit = row["first_row"] is not None
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": _record_id(row["_row"]),
+        "WARC-Date": date,
         "WARC-Target-URI": _field_text(row["url"]),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "WARC-Profile": PROFILE if revisit else None,
@@ -127,6 +129,8 @@ def _page_records(row: dict, segment_bytes: int) -> Iterator[bytes]:
             fields = {
                 "WARC-Type": "continuation",
                 "WARC-Record-ID": f"{_record_id(row['_row'])[:-1]}:{n}>",
+                "WARC-Date": date,
+                "WARC-Target-URI": _field_text(row["url"]),
                 "WARC-Segment-Origin-ID": _record_id(row["_row"]),
             }
         if len(cuts) > 1:
@@ -152,7 +156,7 @@ def first_copies(pages: DataFrame) -> DataFrame:
 
 
 def write_archive(
-    pages: DataFrame, path: str, segment_bytes: int = 32768, records_per_file: int = 2048
+    pages: DataFrame, path: str, segment_bytes: int = 32768, records_per_file: int = 2048, written: datetime | None = None
 ) -> None:
     """Write ``page_id, url, html`` rows as gzipped WARC files under ``path``.
 
@@ -160,9 +164,11 @@ def write_archive(
     page_id is a ``response``; the others are ``revisit`` records that name it.
     Pages with a null or repeated page_id are archived too; among equal ids
     the order is that of :func:`with_row_key`. A file holds at most
-    ``records_per_file`` blocks of ``segment_bytes``.
+    ``records_per_file`` blocks of ``segment_bytes``. All records bear the
+    date ``written``, by default now.
     """
     spark = pages.sparkSession
+    date = (written or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     keyed = with_row_key(pages.select("page_id", "url", "html"), "page_id")
     # Stored, so that its size is known: a short list is broadcast, a long one makes Spark shuffle the pages.
     copies = fresh_dir(spark, "page-copies")
@@ -173,7 +179,7 @@ def write_archive(
             found: list[bytes] = []
             held = 0
             for i in range(batch.num_rows):
-                for record in _page_records(batch.slice(i, 1).to_pylist()[0], segment_bytes):
+                for record in _page_records(batch.slice(i, 1).to_pylist()[0], segment_bytes, date):
                     found.append(record)
                     held += len(record)
                 if held > 4 << 20 or i == batch.num_rows - 1:
