@@ -194,6 +194,40 @@ def dbscan(
     return out.select(*key, F.col("x").alias(x), "cluster_id", "role", F.col("neighbours").cast("bigint"))
 
 
+def dbscan_sweep(points: DataFrame, radii: list[float], counts: list[int], *, key: list[str], x: str = "x") -> DataFrame:
+    """What :func:`dbscan` finds for each radius and each least number of neighbours.
+
+    One row for each pair: ``eps, min_points, clusters, core, border, noise``
+    (points in each role) and ``largest``, the core points of the cluster that
+    has most. Locations are merged once, and neighbours counted once for each
+    radius; settings without core points need no clustering.
+    """
+    spark = points.sparkSession
+    schema = "eps double, min_points int, clusters bigint, core bigint, border bigint, noise bigint, largest bigint"
+    first = points.select(x).first()
+    if first is None:
+        return spark.createDataFrame([(float(eps), least, 0, 0, 0, 0, 0) for eps in radii for least in counts], schema)
+    ensure_checkpoint_dir(spark)
+    locs = _locations(points, key, x)
+    weight = lambda found: F.coalesce(F.sum(F.when(found, F.col("w"))), F.lit(0))
+    rows = []
+    for eps in radii:
+        near = near_cells(locs, eps, len(first[0]))
+        counted = locs.join(_neighbour_counts(near, locs), "lid").checkpoint(eager=True)
+        total, *cores = counted.agg(F.sum("w"), *(weight(F.col("neighbours") >= least) for least in counts)).first()
+        for least, core in zip(counts, cores, strict=True):
+            clusters = border = largest = 0
+            if core:
+                is_core = F.col("neighbours") >= least
+                clustered = _core_clusters(near, counted.where(is_core).select("lid", "x")).checkpoint(eager=True)
+                sizes = clustered.join(counted.select("lid", "w"), "lid").groupBy("cluster").agg(F.sum("w").alias("size"))
+                clusters, largest = sizes.agg(F.count(F.lit(1)), F.max("size")).first()
+                others = counted.where(~is_core)
+                border = others.join(_border_clusters(near, others.select("lid", "x"), clustered), "lid").agg(weight(F.lit(True))).first()[0]
+            rows.append((float(eps), least, clusters, core, border, total - core - border, largest))
+    return spark.createDataFrame(rows, schema)
+
+
 def k_distance(
     points: DataFrame,
     k: int,

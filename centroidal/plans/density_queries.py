@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from centroidal.operators.centroids import centroids
-from centroidal.operators.density import dbscan, k_distance, neighbour_pairs as pairs_within
+from centroidal.operators.density import dbscan, dbscan_sweep, k_distance, neighbour_pairs as pairs_within
 from centroidal.plans.text_queries import demo_points
 from centroidal.plans.training import DENSITY_PRESET
 
@@ -46,3 +46,8 @@ def dbscan_centres(spark: SparkSession, base: str) -> DataFrame:
 def dbscan_centres_without_noise(spark: SparkSession, base: str) -> DataFrame:
     """Centre model of the demo points' density clustering without the noise cluster."""
     return dbscan_centres(spark, base).where(F.col("cluster_id") != 0)
+
+
+def dbscan_parameter_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Clusters and roles of the demo points for several radii and neighbour counts, to choose the two."""
+    return dbscan_sweep(demo_points(spark, base), [10000.0, 20000.0, 30000.0, 40000.0], [3, 12, 96], key=KEY)
