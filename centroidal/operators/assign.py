@@ -28,7 +28,7 @@ BLOCK_VALUES = 1_000_000
 Centre = tuple[int, list[float]]
 
 
-def _centre_blocks(centres: DataFrame, most: int) -> Iterator[list[Centre]]:
+def centre_blocks(centres: DataFrame, most: int) -> Iterator[list[Centre]]:
     """One model's centres by cluster id, in blocks of at most ``most`` numbers (or one centre)."""
     block, values = [], 0
     ordered = centres.select(F.col("cluster_id").cast("bigint"), "centre").orderBy("cluster_id")
@@ -122,7 +122,7 @@ def _models(centres: DataFrame, by: list[str], keys: list[tuple]) -> list[list[C
 def _nearest_of_one(points: DataFrame, centres: DataFrame, x: str, most: int) -> DataFrame:
     """Add ``_nearest``: the squared distance and id of the nearest centre, and the next squared distance."""
     labelled = None
-    for block in _centre_blocks(centres, most):
+    for block in centre_blocks(centres, most):
         here = _nearest_in_block(block)(F.col(x))
         if labelled is None:
             labelled = points.withColumn("_nearest", here)
@@ -209,7 +209,7 @@ def centre_distances(points: DataFrame, centres: DataFrame, *, x: str = "x", blo
 
         return spread(points).select("*", F.inline(distances(F.col(x))))
 
-    return reduce(DataFrame.unionByName, map(in_block, _centre_blocks(centres, block_values)))
+    return reduce(DataFrame.unionByName, map(in_block, centre_blocks(centres, block_values)))
 
 
 def _label_of(names: Column):

@@ -4,6 +4,7 @@ Uses the large-star / small-star contraction of Kiveris et al. (2014),
 which needs O(log² n) rounds instead of the diameter-many rounds of plain
 minimum-label propagation. Every round is a few joins and aggregates on
 edges; the edge set is checkpointed each round so lineage stays short.
+The edges of a hub, a node with very many, are never brought together.
 Node ids may be any orderable type (numbers, strings or structs); each
 node's component is the least node id in it.
 """
@@ -15,27 +16,45 @@ from pyspark.sql import functions as F
 
 from centroidal.session import ensure_checkpoint_dir
 
+#: A node with more edges than this may be a hub, whose edges are not brought together.
+HUB_EDGES = 1_000_000
+#: Most hubs whose least neighbours are sent to all tasks.
+MAX_HUBS = 10_000
+
 
 def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    sym = _symmetric(edges)
-    mins = sym.groupBy("src").agg(F.min("dst").alias("m"))
+def with_least(edges: DataFrame, n_edges: int, hub_edges: int = HUB_EDGES) -> DataFrame:
+    """Add ``m``, the least ``dst`` of each edge's ``src``.
+
+    Edges are joined with their node's least neighbour by node, but those of
+    hubs stay where they are: the hubs' least neighbours are sent to all
+    tasks. A hub has more than ``hub_edges`` edges and more than one in
+    ``MAX_HUBS`` of all ``n_edges``, so there are fewer than ``MAX_HUBS``.
+    """
+    mins = edges.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("_n"))
+    least = max(hub_edges, n_edges // MAX_HUBS)
+    if n_edges <= least:
+        return edges.join(mins.drop("_n"), "src")
+    hubs = F.broadcast(mins.where(F.col("_n") > least).drop("_n"))
+    others = edges.join(hubs, "src", "left_anti").join(mins.where(F.col("_n") <= least).drop("_n"), "src")
+    return edges.join(hubs, "src").unionByName(others)
+
+
+def _large_star(edges: DataFrame, n_edges: int, hub_edges: int) -> DataFrame:
     return (
-        sym.join(mins, "src")
+        with_least(_symmetric(edges), 2 * n_edges, hub_edges)
         .where(F.col("dst") > F.col("src"))
         .select(F.col("dst").alias("src"), F.least(F.col("m"), F.col("src")).alias("dst"))
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    sym = _symmetric(edges)
-    low = sym.where(F.col("dst") < F.col("src"))
-    mins = low.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = low.join(mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    own = mins.select("src", F.col("m").alias("dst"))
+def _small_star(edges: DataFrame, n_edges: int, hub_edges: int) -> DataFrame:
+    low = _symmetric(edges).where(F.col("dst") < F.col("src"))
+    linked = with_least(low, 2 * n_edges, hub_edges).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    own = low.groupBy("src").agg(F.min("dst").alias("dst"))
     return linked.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
@@ -46,7 +65,7 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(row)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100, hub_edges: int = HUB_EDGES) -> DataFrame:
     """Component of every node: ``node, component`` (the least node id of its component).
 
     ``edges`` has ``src`` and ``dst``; ``nodes`` (column ``node``) adds
@@ -57,7 +76,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint(eager=True)
     seen = _fingerprint(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
+        # The large star makes no more edges than it is given.
+        nxt = _small_star(_large_star(e, seen[0], hub_edges), seen[0], hub_edges).checkpoint(eager=True)
         now = _fingerprint(nxt)
         e = nxt
         if now == seen:

@@ -20,12 +20,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions import kernels
 from centroidal.functions.hashing import hash_normal
+from centroidal.operators.assign import BLOCK_VALUES, centre_blocks
+from centroidal.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -222,6 +225,7 @@ class FuzzyResult:
     centres: Centres
     iterations: int
     delta: float | None
+    converged: bool
 
 
 def fuzzy_cmeans(
@@ -275,12 +279,12 @@ def fuzzy_cmeans(
             stats = [r["abs_delta" if absolute else "delta"] for r in rows if r["delta"] is not None]
             delta = max(stats) if stats else None
             if delta is None or delta < threshold:
-                return FuzzyResult(current, t, delta)
+                return FuzzyResult(current, t, delta, True)
             if t == max_iter:
                 log.warning("fuzzy c-means stopped after %d iterations with delta %s", t, delta)
-                return FuzzyResult(current, t, delta)
+                return FuzzyResult(current, t, delta, False)
             previous, current = current, _next_centres(rows, ids, current, dims)
-        return FuzzyResult(current, max_iter, None)
+        return FuzzyResult(current, max_iter, None, False)
     finally:
         data.unpersist()
 
@@ -301,3 +305,43 @@ def fuzzy_objective(points: DataFrame, centres: Centres, m: float, x: str = "x")
         return pd.Series(out)
 
     return points.agg(F.count(F.lit(1)).alias("points"), F.sum(term(F.col(x))).alias("objective"))
+
+
+def model_objectives(labelled: DataFrame, centres: DataFrame, by: list[str], m: float = 2.0, block_values: int = BLOCK_VALUES) -> DataFrame:
+    """Add ``term``: what each point adds to the fuzzy objective of the model in its ``by`` columns.
+
+    With the memberships filled in, Σ_j u_ij^m d_ij² is (Σ_j d_ij^(-2/(m-1)))^(1-m).
+    The inner sum is gathered over blocks of centres, so a model may have any
+    size and one pass serves all models that fit in a block together.
+    """
+    _check_m(m)
+    own, power = [F.col(f"`{c}`") for c in labelled.columns], 1 / (1 - m)
+
+    def closeness(block: list):
+        models: dict[int, list] = {}
+        for model, centre in block:
+            models.setdefault(model, []).append(centre)
+        matrices = {model: np.array(rows, np.float64) for model, rows in models.items()}
+
+        @F.arrow_udf("double")
+        def summed(x: pa.Array, model: pa.Array) -> pa.Array:
+            of, out = model.to_numpy(), np.zeros(len(x))
+            for number, matrix in matrices.items():
+                mine = np.flatnonzero(of == number)
+                if len(mine):
+                    rows, points = kernels.rows_of_length(x.take(pa.array(mine)), matrix.shape[1])
+                    with np.errstate(divide="ignore"):
+                        out[mine[rows]] = np.power(kernels.sq_distances(points, matrix), power).sum(axis=1)
+            return pa.array(out)
+
+        return summed
+
+    found = labelled.withColumn("_model", F.xxhash64(*by)).withColumn("_sum", F.lit(0.0))
+    ordered = centres.select(F.xxhash64(*by).alias("cluster_id"), "centre")
+    for n, block in enumerate(centre_blocks(ordered, block_values)):
+        if n:
+            # Stored, so that no more than one block of centres is held at a time.
+            ensure_checkpoint_dir(labelled.sparkSession)
+            found = found.checkpoint(eager=True)
+        found = found.withColumn("_sum", F.col("_sum") + closeness(block)(F.col("x"), F.col("_model")))
+    return found.select(*own, F.pow("_sum", F.lit(1 - m)).alias("term"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from centroidal.operators.centroids import centroids
 from centroidal.operators.density import dbscan, dbscan_sweep, k_distance, neighbour_pairs as pairs_within
+from centroidal.operators.sampling import sample_points
+from centroidal.plans.common import stored_points
 from centroidal.plans.text_queries import demo_points
 from centroidal.plans.training import DENSITY_PRESET
 
@@ -51,3 +53,22 @@ def dbscan_centres_without_noise(spark: SparkSession, base: str) -> DataFrame:
 def dbscan_parameter_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Clusters and roles of the demo points for several radii and neighbour counts, to choose the two."""
     return dbscan_sweep(demo_points(spark, base), [10000.0, 20000.0, 30000.0, 40000.0], [3, 12, 96], key=KEY)
+
+
+def labels_beside_sample(points: DataFrame, fraction: float, seed: int, preset=DENSITY_PRESET) -> DataFrame:
+    """Density labels of all points, next to those of a seeded sample clustered on its own.
+
+    ``sample_cluster_id`` and ``sample_role`` are null for points outside the
+    sample. Points that share id and vector are in it together, with one label.
+    """
+    label = lambda part: dbscan(part, preset.eps, preset.min_points, key=["point_id"], border_as_noise=preset.border_as_noise)
+    sampled = label(sample_points(points, fraction, seed)).select(
+        "point_id", "x", F.col("cluster_id").alias("sample_cluster_id"), F.col("role").alias("sample_role")
+    )
+    both = label(points).join(sampled.distinct(), ["point_id", "x"], "left")
+    return both.select("point_id", "cluster_id", "role", "sample_cluster_id", "sample_role")
+
+
+def dbscan_labels_events_sample(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Density labels of all stored event points and of the 1% sample on which density models are trained."""
+    return labels_beside_sample(stored_points(spark, base), fraction, seed)

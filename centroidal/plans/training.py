@@ -59,7 +59,7 @@ def _fit_fuzzy(points, preset, key):
         points, m=preset.m, threshold=preset.threshold, max_iter=preset.max_iter, k=preset.k, seed=preset.seed, key=key
     )
     frame = centres_frame(points.sparkSession, [c for _, c in res.centres])
-    return frame.withColumn("iterations", F.lit(res.iterations))
+    return frame.withColumns({"iterations": F.lit(res.iterations), "converged": F.lit(res.converged)})
 
 
 def _fit_density(points, preset, key):

@@ -8,7 +8,7 @@ import pytest
 
 from centroidal.operators import boxes
 from centroidal.operators.boxes import DIRECT, near_cells
-from centroidal.operators.components import connected_components
+from centroidal.operators.components import connected_components, with_least
 from centroidal.operators.density import dbscan, k_distance, neighbour_pairs
 
 XS = [0, 0.25, 0.5, 1, 2, 3, 3.5, 3.75, 4, 10, 20]
@@ -137,6 +137,19 @@ def test_connected_components_match_union_find(spark):
     assert got == {i: find(i) for i in range(60)}
 
 
+def test_edges_of_a_hub_stay_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    star = spark.range(1, 100_001, numPartitions=8).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    star = star.unionByName(spark.createDataFrame([(200_001, 200_002), (200_001, 200_003)], "src long, dst long"))
+    found = with_least(star, 100_002, hub_edges=1000)
+    sizes = found.groupBy("src", "m", F.spark_partition_id().alias("task")).count().collect()
+    assert {(r.src, r.m) for r in sizes} == {(0, 1), (200_001, 200_002)}
+    assert max(r["count"] for r in sizes) <= 100_000 // 8 and sum(r["count"] for r in sizes) == 100_002
+    parts = connected_components(star, hub_edges=1000).groupBy("component").count().collect()
+    assert {(r.component, r["count"]) for r in parts} == {(0, 100_001), (200_001, 3)}
+
+
 def test_consecutive_rank_spans_partitions(spark):
     from pyspark.sql import functions as F
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 import centroidal.plans as plans
-from centroidal.plans import density_queries, fuzzy_queries, model_queries, prepare, text_queries, validation
+from centroidal.plans import density_queries, fuzzy_queries, model_queries, prepare, selection, text_queries, validation
 from tests.compare import assert_same_rows, duck_rows
 
 QUERIES = {
@@ -47,6 +47,7 @@ QUERIES = {
     "validation_summary": validation.validation_summary,
     "validate_all_models": validation.validate_all_models,
     "compare_all_model_pairs": validation.compare_all_model_pairs,
+    "model_drift_by_month": selection.model_drift_by_month,
     "neighbour_pairs": density_queries.neighbour_pairs,
     "dbscan_k_distance": density_queries.dbscan_k_distance,
     "dbscan_labels": density_queries.dbscan_labels,
