@@ -140,12 +140,20 @@ def test_connected_components_match_union_find(spark):
 def test_edges_of_a_hub_stay_spread_over_tasks(spark):
     from pyspark.sql import functions as F
 
-    star = spark.range(1, 100_001, numPartitions=8).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    star = spark.range(1, 100_001, numPartitions=8).select((F.col("id") * 0).alias("src"), F.col("id").alias("dst"))
     star = star.unionByName(spark.createDataFrame([(200_001, 200_002), (200_001, 200_003)], "src long, dst long"))
-    found = with_least(star, 100_002, hub_edges=1000)
-    sizes = found.groupBy("src", "m", F.spark_partition_id().alias("task")).count().collect()
+    # As with large tables: both sides are shuffled, and partitions are not merged.
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in large.items():
+        spark.conf.set(name, value)
+    try:
+        found = with_least(star, 100_002, hub_edges=1000)
+        sizes = found.groupBy("src", "m", F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for name in large:
+            spark.conf.unset(name)
     assert {(r.src, r.m) for r in sizes} == {(0, 1), (200_001, 200_002)}
-    assert max(r["count"] for r in sizes) <= 100_000 // 8 and sum(r["count"] for r in sizes) == 100_002
+    assert max(r["count"] for r in sizes) < 15_000 and sum(r["count"] for r in sizes) == 100_002
     parts = connected_components(star, hub_edges=1000).groupBy("component").count().collect()
     assert {(r.component, r["count"]) for r in parts} == {(0, 100_001), (200_001, 3)}
 
