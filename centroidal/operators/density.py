@@ -6,9 +6,8 @@
 * Neighbours are counted through pairs of cells (:mod:`.boxes`): cells wholly
   within ``eps`` of each other count by weight, and only locations of cells
   on the boundary are compared. No pairs of points are stored.
-* Core locations of a cell that is wholly within ``eps`` of another belong
-  to one cluster, so they become one graph node; only edges between such
-  nodes go into the connected-components step.
+* The core locations of a cell belong to one cluster, so a cell is one graph
+  node; only edges between cells go into the connected-components step.
 * Neighbour pairs and k-distances use a grid on at most three coordinates
   (those with the largest spread): each point meets the points of its own
   and the adjacent cells in an equi-join, and the exact distance decides.
@@ -30,11 +29,13 @@ from pyspark.sql import functions as F
 
 from centroidal.functions.rows import consecutive_rank
 from centroidal.functions.vectors import dist, dist_fixed
-from centroidal.operators.boxes import FIXED_DIST_DIMS, NearCells, near_cells
+from centroidal.operators.boxes import NearCells, near_cells
 from centroidal.operators.components import connected_components
 from centroidal.session import ensure_checkpoint_dir
 
 MAX_GRID_DIMS = 3
+# Vectors up to this length get their distance as plain arithmetic.
+FIXED_DIST_DIMS = 16
 # Cells are this much longer than the search radius, so that rounding cannot
 # put two points within the radius more than one cell apart.
 CELL_MARGIN = 1.001
@@ -105,44 +106,58 @@ def _locations(points: DataFrame, key: list[str], x: str) -> DataFrame:
     return ordered.select("x", "w", "lid").checkpoint(eager=True)
 
 
-def _neighbour_counts(near: NearCells, locs: DataFrame) -> DataFrame:
-    """Number of points within reach of every location: ``lid, neighbours``."""
-    paths = near.paths(locs.select("lid", "x", "w"))
-    weights = paths.groupBy("level", F.col("cell").alias("b")).agg(F.sum("w").alias("w"))
-    by_cell = near.whole.join(weights, ["level", "b"]).groupBy("level", F.col("a").alias("cell")).agg(F.sum("w").alias("n"))
-    counted = paths.join(by_cell, ["level", "cell"]).select("lid", "n")
-    compared = near.compare(locs.select("lid", "x"), locs.select(F.col("x").alias("x_b"), F.col("w").alias("n")))
-    return counted.unionByName(compared).groupBy("lid").agg(F.sum("n").alias("neighbours"))
+def _neighbour_counts(near: NearCells, placed: DataFrame, enough: int | None = None) -> DataFrame:
+    """The locations with ``neighbours``, the number of points within reach.
+
+    With ``enough``, the number is exact only below it; all others are at
+    least ``enough``. Most locations of dense or empty regions then need no comparison.
+    """
+    weights = placed.groupBy(F.col("cell").alias("b")).agg(F.sum("w").alias("w"))
+    sure = F.coalesce(F.sum(F.when(F.col("inside"), F.col("w"))), F.lit(0))
+    counts = near.pairs.join(weights, "b").groupBy("a").agg(sure.alias("sure"), F.sum("w").alias("most"))
+    unsure = F.col("sure") < F.col("most")
+    if enough is not None:
+        unsure = unsure & (F.col("sure") < F.lit(enough))
+    counts = counts.checkpoint(eager=True)
+    compared = near.compare(near.pairs.where(~F.col("inside")).join(counts.where(unsure), "a", "left_semi"), placed, placed)
+    more = compared.select(F.inline("found")).groupBy("lid").agg(F.sum("n").alias("more"))
+    known = placed.join(counts.select(F.col("a").alias("cell"), "sure"), "cell").join(more, "lid", "left")
+    return known.select("lid", "x", "w", "cell", (F.col("sure") + F.coalesce("more", F.lit(0))).alias("neighbours"))
 
 
 def _core_clusters(near: NearCells, core: DataFrame) -> DataFrame:
-    """Cluster number of every core location: ``lid, x, cluster``."""
-    paths = near.paths(core)
-    first = paths.groupBy("level", "cell").agg(F.min("lid").alias("first"))
-    # A cell that is wholly near another with core locations in it lies in one cluster.
-    reached = near.whole.join(first.select("level", F.col("cell").alias("b")), ["level", "b"], "left_semi")
-    joint = first.join(reached.select("level", F.col("a").alias("cell")), ["level", "cell"], "left_semi")
-    nodes = paths.join(joint, ["level", "cell"]).groupBy("lid").agg(F.min("first").alias("node"))
-    core = core.join(nodes, "lid", "left").withColumn("node", F.coalesce("node", "lid")).checkpoint(eager=True)
-
-    node_of_cell = near.paths(core).groupBy("level", "cell").agg(F.min("node").alias("node"))
-    linked = near.whole.join(node_of_cell.select("level", F.col("cell").alias("a"), F.col("node").alias("src")), ["level", "a"]).join(
-        node_of_cell.select("level", F.col("cell").alias("b"), F.col("node").alias("dst")), ["level", "b"]
-    )
-    compared = near.compare(core.select("x", F.col("node").alias("src")), core.select(F.col("x").alias("x_b"), F.col("node").alias("dst")))
-    edges = linked.select("src", "dst").unionByName(compared).where(F.col("src") < F.col("dst")).distinct()
-    comp = connected_components(edges, core.select("node").distinct())
-    numbers = consecutive_rank(comp.select("component").distinct(), "component", "cluster")
-    return core.join(comp, "node").join(numbers, "component").select("lid", "x", "cluster")
+    """Cluster number of every cell that has core locations: ``cell, cluster``.
+
+    The core locations of one cell are within reach of each other. Cells that
+    are wholly near each other are joined first, so that only locations of
+    cells that are still apart have to be compared.
+    """
+    nodes = core.groupBy("cell").agg(F.min("lid").alias("node")).checkpoint(eager=True)
+
+    def between(pairs, of_cell):
+        ends = [of_cell.select(F.col("cell").alias(c), F.col(of_cell.columns[-1]).alias(n)) for c, n in (("a", "src"), ("b", "dst"))]
+        return pairs.select("a", "b").join(ends[0], "a").join(ends[1], "b").where(F.col("src") < F.col("dst"))
+
+    joined = connected_components(between(near.pairs.where("inside"), nodes).select("src", "dst"), nodes.select("node"))
+    parts = nodes.join(joined, "node").select("cell", "component").checkpoint(eager=True)
+    apart = between(near.pairs.where(~F.col("inside")), parts).checkpoint(eager=True)
+    if not apart.isEmpty():
+        met = near.compare(apart, core, core).select("a", "b").distinct().join(apart, ["a", "b"])
+        whole = connected_components(met.select("src", "dst"), parts.select(F.col("component").alias("node")))
+        parts = parts.withColumnRenamed("component", "node").join(whole, "node").select("cell", "component")
+    numbers = consecutive_rank(parts.select("component").distinct(), "component", "cluster")
+    return parts.join(numbers, "component").select("cell", "cluster")
 
 
-def _border_clusters(near: NearCells, others: DataFrame, core_cluster: DataFrame) -> DataFrame:
+def _border_clusters(near: NearCells, others: DataFrame, core: DataFrame, clusters: DataFrame) -> DataFrame:
     """Lowest cluster within reach of locations that are not core: ``lid, border_cluster``."""
-    lowest = near.paths(core_cluster).groupBy("level", F.col("cell").alias("b")).agg(F.min("cluster").alias("cluster"))
-    by_cell = near.whole.join(lowest, ["level", "b"]).groupBy("level", F.col("a").alias("cell")).agg(F.min("cluster").alias("cluster"))
-    reached = near.paths(others).join(by_cell, ["level", "cell"]).select("lid", "cluster")
-    compared = near.compare(others, core_cluster.select(F.col("x").alias("x_b"), "cluster"))
-    return reached.unionByName(compared).groupBy("lid").agg(F.min("cluster").alias("border_cluster"))
+    met = near.pairs.join(others.select(F.col("cell").alias("a")).distinct(), "a", "left_semi").join(clusters.withColumnRenamed("cell", "b"), "b")
+    sure = met.groupBy("a").agg(F.min(F.when(F.col("inside"), F.col("cluster"))).alias("sure")).checkpoint(eager=True)
+    # Only a lower cluster than the one that is sure can change the result.
+    lower = met.where(~F.col("inside")).join(sure, "a").where(F.col("sure").isNull() | (F.col("cluster") < F.col("sure")))
+    compared = near.compare(lower, others, core).select("b", F.inline("found")).join(clusters.withColumnRenamed("cell", "b"), "b")
+    found = others.join(sure.withColumnRenamed("a", "cell"), "cell").select("lid", F.col("sure").alias("cluster"))
+    return found.unionByName(compared.select("lid", "cluster")).groupBy("lid").agg(F.min("cluster").alias("border_cluster"))
 
 
 def dbscan(
@@ -153,11 +168,14 @@ def dbscan(
     key: list[str],
     x: str = "x",
     border_as_noise: bool = False,
+    count_all: bool = True,
 ) -> DataFrame:
     """Label every point: ``key..., x, cluster_id, role, neighbours``.
 
     ``x`` holds finite vectors of one length. ``role`` is ``core``, ``border`` or ``noise``. With
     ``border_as_noise`` border points keep their role but get cluster 0.
+    Without ``count_all``, neighbours are counted only as far as the roles
+    need it, which is much faster in dense regions, and ``neighbours`` is left out.
     """
     first = points.select(x).first()
     if first is None:
@@ -171,13 +189,14 @@ def dbscan(
     dims = len(first[0])
     ensure_checkpoint_dir(points.sparkSession)
     locs = _locations(points, key, x)
-    near = near_cells(locs, eps, dims)
-    loc_info = locs.join(_neighbour_counts(near, locs), "lid").withColumn("core", F.col("neighbours") >= F.lit(min_points))
-    loc_info = loc_info.checkpoint(eager=True)
-    core_cluster = _core_clusters(near, loc_info.where("core").select("lid", "x")).checkpoint(eager=True)
-    border = _border_clusters(near, loc_info.where(~F.col("core")).select("lid", "x"), core_cluster)
+    near = near_cells(locs, eps, dims, **({} if count_all else {"finest": 1}))
+    counted = _neighbour_counts(near, near.place(locs), None if count_all else min_points)
+    loc_info = counted.withColumn("core", F.col("neighbours") >= F.lit(min_points)).checkpoint(eager=True)
+    core, others = loc_info.where("core"), loc_info.where(~F.col("core"))
+    clusters = _core_clusters(near, core).checkpoint(eager=True)
+    border = _border_clusters(near, others, core, clusters)
     labels = (
-        loc_info.join(core_cluster.select("lid", "cluster"), "lid", "left")
+        loc_info.join(clusters.withColumn("core", F.lit(True)), ["cell", "core"], "left")
         .join(border, "lid", "left")
         .select(
             "x",
@@ -191,7 +210,8 @@ def dbscan(
         )
     )
     out = points.select(*key, F.col(x).alias("x")).join(labels, "x")
-    return out.select(*key, F.col("x").alias(x), "cluster_id", "role", F.col("neighbours").cast("bigint"))
+    counts = [F.col("neighbours").cast("bigint")] if count_all else []
+    return out.select(*key, F.col("x").alias(x), "cluster_id", "role", *counts)
 
 
 def dbscan_sweep(points: DataFrame, radii: list[float], counts: list[int], *, key: list[str], x: str = "x") -> DataFrame:
@@ -212,18 +232,19 @@ def dbscan_sweep(points: DataFrame, radii: list[float], counts: list[int], *, ke
     weight = lambda found: F.coalesce(F.sum(F.when(found, F.col("w"))), F.lit(0))
     rows = []
     for eps in radii:
-        near = near_cells(locs, eps, len(first[0]))
-        counted = locs.join(_neighbour_counts(near, locs), "lid").checkpoint(eager=True)
+        near = near_cells(locs, eps, len(first[0]), finest=1)
+        counted = _neighbour_counts(near, near.place(locs), max(counts)).checkpoint(eager=True)
         total, *cores = counted.agg(F.sum("w"), *(weight(F.col("neighbours") >= least) for least in counts)).first()
         for least, core in zip(counts, cores, strict=True):
             clusters = border = largest = 0
             if core:
                 is_core = F.col("neighbours") >= least
-                clustered = _core_clusters(near, counted.where(is_core).select("lid", "x")).checkpoint(eager=True)
-                sizes = clustered.join(counted.select("lid", "w"), "lid").groupBy("cluster").agg(F.sum("w").alias("size"))
+                inner, others = counted.where(is_core), counted.where(~is_core)
+                clustered = _core_clusters(near, inner).checkpoint(eager=True)
+                sizes = inner.join(clustered, "cell").groupBy("cluster").agg(F.sum("w").alias("size"))
                 clusters, largest = sizes.agg(F.count(F.lit(1)), F.max("size")).first()
-                others = counted.where(~is_core)
-                border = others.join(_border_clusters(near, others.select("lid", "x"), clustered), "lid").agg(weight(F.lit(True))).first()[0]
+                reached = _border_clusters(near, others, inner, clustered).where("border_cluster is not null")
+                border = others.join(reached, "lid").agg(weight(F.lit(True))).first()[0]
             rows.append((float(eps), least, clusters, core, border, total - core - border, largest))
     return spark.createDataFrame(rows, schema)
 

@@ -84,6 +84,20 @@ def test_a_dense_region_is_not_compared_point_by_point(spark):
     assert sorted(tuple(r) for r in labels) == [(0, 1, 1), (1, 3000, 3000)]
 
 
+def test_roles_need_few_cells_and_no_full_counts(spark, monkeypatch):
+    monkeypatch.setattr(boxes, "BLOCK", 7)  # cells are compared in many blocks
+    rnd = random.Random(6)
+    pts = [[rnd.gauss(0, 1), rnd.gauss(0, 1)] for _ in range(300)] + [[rnd.uniform(-6, 6), rnd.uniform(-6, 6)] for _ in range(60)]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(pts)], "lid bigint, x array<double>")
+    # Pairs of cells depend on the region, not on how many points lie in it.
+    assert near_cells(df, 1.0, 2, finest=1).pairs.count() <= 18 * 18 * 25
+    labels, counts = _brute_dbscan(pts, 1.0, 6)
+    found = dbscan(df, 1.0, 6, key=["lid"], count_all=False)
+    assert "neighbours" not in found.columns
+    role = lambda i: "core" if counts[i] >= 6 else "border" if labels[i] else "noise"
+    assert {r.lid: (r.cluster_id, r.role) for r in found.collect()} == {i: (labels[i], role(i)) for i in range(len(pts))}
+
+
 def test_pairs_at_the_edge_of_a_cell_are_found(spark):
     df = spark.createDataFrame([(1, [1 - 2**-53]), (2, [2.0])], "point_id bigint, x array<double>")
     assert neighbour_pairs(df, 1.0, ["point_id"]).count() == 2
