@@ -61,7 +61,7 @@ def labels_beside_sample(points: DataFrame, fraction: float, seed: int, preset=D
     ``sample_cluster_id`` and ``sample_role`` are null for points outside the
     sample. Points that share id and vector are in it together, with one label.
     """
-    label = lambda part: dbscan(part, preset.eps, preset.min_points, key=["point_id"], border_as_noise=preset.border_as_noise)
+    label = lambda part: dbscan(part, preset.eps, preset.min_points, key=["point_id"], border_as_noise=preset.border_as_noise, count_all=False)
     sampled = label(sample_points(points, fraction, seed)).select(
         "point_id", "x", F.col("cluster_id").alias("sample_cluster_id"), F.col("role").alias("sample_role")
     )
