@@ -25,9 +25,9 @@ def dbscan_k_distance(spark: SparkSession, base: str, min_points: int = DENSITY_
     return k_distance(demo_points(spark, base), min_points, key=KEY)
 
 
-def _labels(spark, base, border_as_noise=False):
+def _labels(spark, base, **options):
     p = DENSITY_PRESET
-    return dbscan(demo_points(spark, base), p.eps, p.min_points, key=KEY, border_as_noise=border_as_noise)
+    return dbscan(demo_points(spark, base), p.eps, p.min_points, key=KEY, **options)
 
 
 def dbscan_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -37,7 +37,7 @@ def dbscan_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def dbscan_core_only_labels(spark: SparkSession, base: str) -> DataFrame:
     """Density labels of the demo points with border points counted as noise."""
-    return _labels(spark, base, border_as_noise=True).select(*KEY, "cluster_id", "role")
+    return _labels(spark, base, border_as_noise=True, count_all=False).select(*KEY, "cluster_id", "role")
 
 
 def dbscan_centres(spark: SparkSession, base: str) -> DataFrame:
