@@ -42,7 +42,7 @@ def dbscan_core_only_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def dbscan_centres(spark: SparkSession, base: str) -> DataFrame:
     """Centre model of the demo points' density clustering, noise centre included."""
-    return centroids(_labels(spark, base), dims=2).select("cluster_id", "size", "centre")
+    return centroids(_labels(spark, base, count_all=False), dims=2).select("cluster_id", "size", "centre")
 
 
 def dbscan_centres_without_noise(spark: SparkSession, base: str) -> DataFrame:
