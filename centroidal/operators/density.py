@@ -75,7 +75,7 @@ def within_eps_pairs(
         d = F.when(same, dist_fixed(F.col(x), F.col("x_b"), dims))
     else:
         d = dist(F.col(x), F.col("x_b"))
-    return a.join(b, "_cell").withColumn("distance", d).where(F.col("distance") <= F.lit(eps)).drop("_cell")
+    return a.join(b.hint("merge"), "_cell").withColumn("distance", d).where(F.col("distance") <= F.lit(eps)).drop("_cell")
 
 
 def neighbour_pairs(points: DataFrame, eps: float, key: list[str], x: str = "x", dims: int | None = None) -> DataFrame:

@@ -118,6 +118,11 @@ def test_neighbour_join_is_not_a_cartesian_product(spark, line):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_neighbour_pairs_do_not_send_all_points_to_all_tasks(line):
+    plan = neighbour_pairs(line, 1.0, ["point_id"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_k_distance_matches_brute_force(spark):
     rnd = random.Random(9)
     pts = [[rnd.uniform(0, 100), rnd.uniform(0, 100)] for _ in range(60)] + [[50.0, 50.0]] * 3
