@@ -40,13 +40,13 @@ def with_least(edges: DataFrame, n_edges: int, hub_edges: int = HUB_EDGES) -> Da
     mins = edges.groupBy("src").agg(F.min("dst").alias("m"), F.count(F.lit(1)).alias("_n"))
     least = max(hub_edges, n_edges // MAX_HUBS)
     if n_edges <= least:
-        return edges.join(mins.drop("_n"), "src")
+        return edges.join(mins.drop("_n").hint("merge"), "src")
     hubs = mins.where(F.col("_n") > least).select("src", F.col("m").alias("_hub_m")).checkpoint(eager=True)
     # Not a constant: Spark would drop it from the join's keys, and the edges of a hub would meet after all.
     others = mins.select("src", "m", F.when(F.col("_n") > least, -1).otherwise(0).alias("_part"))
     part = F.when(F.col("_hub_m").isNotNull(), 1 + F.pmod(F.hash("dst"), F.lit(HUB_PARTS))).otherwise(0)
     known = edges.join(F.broadcast(hubs), "src", "left").withColumn("_part", part)
-    return known.join(others, ["src", "_part"], "left").select("src", "dst", F.coalesce("_hub_m", "m").alias("m"))
+    return known.join(others.hint("merge"), ["src", "_part"], "left").select("src", "dst", F.coalesce("_hub_m", "m").alias("m"))
 
 
 def _large_star(edges: DataFrame, n_edges: int, hub_edges: int) -> DataFrame:
@@ -104,7 +104,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         found = (
             nodes.select("node")
             .distinct()
-            .join(found, "node", "left")
+            .join(found.hint("merge"), "node", "left")
             .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
         )
     return found

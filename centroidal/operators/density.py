@@ -114,14 +114,14 @@ def _neighbour_counts(near: NearCells, placed: DataFrame, enough: int | None = N
     """
     weights = placed.groupBy(F.col("cell").alias("b")).agg(F.sum("w").alias("w"))
     sure = F.coalesce(F.sum(F.when(F.col("inside"), F.col("w"))), F.lit(0))
-    counts = near.pairs.join(weights, "b").groupBy("a").agg(sure.alias("sure"), F.sum("w").alias("most"))
+    counts = near.pairs.join(weights.hint("merge"), "b").groupBy("a").agg(sure.alias("sure"), F.sum("w").alias("most"))
     unsure = F.col("sure") < F.col("most")
     if enough is not None:
         unsure = unsure & (F.col("sure") < F.lit(enough))
     counts = counts.checkpoint(eager=True)
-    compared = near.compare(near.pairs.where(~F.col("inside")).join(counts.where(unsure), "a", "left_semi"), placed, placed)
+    compared = near.compare(near.pairs.where(~F.col("inside")).join(counts.where(unsure).hint("merge"), "a", "left_semi"), placed, placed)
     more = compared.select(F.inline("found")).groupBy("lid").agg(F.sum("n").alias("more"))
-    known = placed.join(counts.select(F.col("a").alias("cell"), "sure"), "cell").join(more, "lid", "left")
+    known = placed.join(counts.select(F.col("a").alias("cell"), "sure").hint("merge"), "cell").join(more.hint("merge"), "lid", "left")
     return known.select("lid", "x", "w", "cell", (F.col("sure") + F.coalesce("more", F.lit(0))).alias("neighbours"))
 
 
@@ -136,27 +136,27 @@ def _core_clusters(near: NearCells, core: DataFrame) -> DataFrame:
 
     def between(pairs, of_cell):
         ends = [of_cell.select(F.col("cell").alias(c), F.col(of_cell.columns[-1]).alias(n)) for c, n in (("a", "src"), ("b", "dst"))]
-        return pairs.select("a", "b").join(ends[0], "a").join(ends[1], "b").where(F.col("src") < F.col("dst"))
+        return pairs.select("a", "b").join(ends[0].hint("merge"), "a").join(ends[1].hint("merge"), "b").where(F.col("src") < F.col("dst"))
 
     joined = connected_components(between(near.pairs.where("inside"), nodes).select("src", "dst"), nodes.select("node"))
-    parts = nodes.join(joined, "node").select("cell", "component").checkpoint(eager=True)
+    parts = nodes.join(joined.hint("merge"), "node").select("cell", "component").checkpoint(eager=True)
     apart = between(near.pairs.where(~F.col("inside")), parts).checkpoint(eager=True)
     if not apart.isEmpty():
-        met = near.compare(apart, core, core).select("a", "b").distinct().join(apart, ["a", "b"])
+        met = near.compare(apart, core, core).select("a", "b").distinct().join(apart.hint("merge"), ["a", "b"])
         whole = connected_components(met.select("src", "dst"), parts.select(F.col("component").alias("node")))
-        parts = parts.withColumnRenamed("component", "node").join(whole, "node").select("cell", "component")
+        parts = parts.withColumnRenamed("component", "node").join(whole.hint("merge"), "node").select("cell", "component")
     numbers = consecutive_rank(parts.select("component").distinct(), "component", "cluster")
-    return parts.join(numbers, "component").select("cell", "cluster")
+    return parts.join(numbers.hint("merge"), "component").select("cell", "cluster")
 
 
 def _border_clusters(near: NearCells, others: DataFrame, core: DataFrame, clusters: DataFrame) -> DataFrame:
     """Lowest cluster within reach of locations that are not core: ``lid, border_cluster``."""
-    met = near.pairs.join(others.select(F.col("cell").alias("a")).distinct(), "a", "left_semi").join(clusters.withColumnRenamed("cell", "b"), "b")
+    met = near.pairs.join(others.select(F.col("cell").alias("a")).distinct().hint("merge"), "a", "left_semi").join(clusters.withColumnRenamed("cell", "b").hint("merge"), "b")
     sure = met.groupBy("a").agg(F.min(F.when(F.col("inside"), F.col("cluster"))).alias("sure")).checkpoint(eager=True)
     # Only a lower cluster than the one that is sure can change the result.
-    lower = met.where(~F.col("inside")).join(sure, "a").where(F.col("sure").isNull() | (F.col("cluster") < F.col("sure")))
-    compared = near.compare(lower, others, core).select("b", F.inline("found")).join(clusters.withColumnRenamed("cell", "b"), "b")
-    found = others.join(sure.withColumnRenamed("a", "cell"), "cell").select("lid", F.col("sure").alias("cluster"))
+    lower = met.where(~F.col("inside")).join(sure.hint("merge"), "a").where(F.col("sure").isNull() | (F.col("cluster") < F.col("sure")))
+    compared = near.compare(lower, others, core).select("b", F.inline("found")).join(clusters.withColumnRenamed("cell", "b").hint("merge"), "b")
+    found = others.join(sure.withColumnRenamed("a", "cell").hint("merge"), "cell").select("lid", F.col("sure").alias("cluster"))
     return found.unionByName(compared.select("lid", "cluster")).groupBy("lid").agg(F.min("cluster").alias("border_cluster"))
 
 
@@ -196,8 +196,8 @@ def dbscan(
     clusters = _core_clusters(near, core).checkpoint(eager=True)
     border = _border_clusters(near, others, core, clusters)
     labels = (
-        loc_info.join(clusters.withColumn("core", F.lit(True)), ["cell", "core"], "left")
-        .join(border, "lid", "left")
+        loc_info.join(clusters.withColumn("core", F.lit(True)).hint("merge"), ["cell", "core"], "left")
+        .join(border.hint("merge"), "lid", "left")
         .select(
             "x",
             "neighbours",
@@ -209,7 +209,7 @@ def dbscan(
             ).cast("bigint").alias("cluster_id"),
         )
     )
-    out = points.select(*key, F.col(x).alias("x")).join(labels, "x")
+    out = points.select(*key, F.col(x).alias("x")).join(labels.hint("merge"), "x")
     counts = [F.col("neighbours").cast("bigint")] if count_all else []
     return out.select(*key, F.col("x").alias(x), "cluster_id", "role", *counts)
 

@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from centroidal.operators import boxes
 from centroidal.operators.boxes import DIRECT, near_cells
@@ -123,6 +124,19 @@ def test_neighbour_pairs_do_not_send_all_points_to_all_tasks(line):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_cells_are_never_sent_to_all_tasks(spark, line):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    locations = line.select("x", F.lit(1).cast("bigint").alias("w"), F.col("point_id").alias("lid")).checkpoint()
+    near = near_cells(locations, 1.0, 1)
+    placed = near.place(locations)
+    for found in (
+        near.compare(near.pairs, placed, placed),
+        dbscan(line, 1.0, 4, key=["point_id"]),
+        with_least(spark.range(5).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst")), 5),
+    ):
+        assert "Join" in plan(found) and "Broadcast" not in plan(found)
+
+
 def test_k_distance_matches_brute_force(spark):
     rnd = random.Random(9)
     pts = [[rnd.uniform(0, 100), rnd.uniform(0, 100)] for _ in range(60)] + [[50.0, 50.0]] * 3
