@@ -42,7 +42,7 @@ ID_BITS = 24
 #: Stands for two tokens that no merge joins, and is above all merges.
 NO_MERGE = 1 << 62
 #: Texts of so many bytes are coded together, which bounds a task's memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -84,7 +84,9 @@ def read_vocabulary(path: str) -> Vocabulary:
 def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for every start, as many as its count, in a row."""
     before = np.cumsum(counts) - counts
-    return np.repeat(starts - before, counts) + np.arange(counts.sum())
+    spans = np.repeat(starts - before, counts)
+    spans += np.arange(len(spans))
+    return spans
 
 
 class Merges:

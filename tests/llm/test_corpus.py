@@ -2,13 +2,16 @@
 
 import hashlib
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from centroidal.llm import bpe, fingerprints, mixing, near_copies, passages, quality, sharding, top_k, urls, warc
+from centroidal.llm.words import slices
 from centroidal.session import fresh_dir
 
 DOCS = "doc_id bigint, text string, source string, anchors int"
@@ -72,6 +75,22 @@ def test_near_copies_match_brute_force(docs, rows):
     assert [found[i][0] for i in range(4)] == [0, 0, 0, 3]
 
 
+def test_bpe_codes_long_tables_in_little_memory():
+    # Made-up words, 12 MB in all.
+    texts = pa.array([" ".join(f"word{(n * 7 + i) % 5000}" for i in range(1000)) for n in range(1300)])
+    vocabulary = bpe.Vocabulary({bytes([b]): b for b in range(256)} | {b"wo": 256, b"rd": 257}, {ord("w") << bpe.ID_BITS | ord("o"): 256, ord("r") << bpe.ID_BITS | ord("d"): 1 << bpe.ID_BITS | 257}, {})
+    encoder, decoder = bpe.Encoder(vocabulary, bpe.compile_lexicon({})), bpe.Decoder(vocabulary)
+    piece = next(slices(iter([pa.record_batch([texts], ["text"])]), "text", bpe.SLICE_BYTES)).column("text")
+    tracemalloc.start()
+    try:
+        decoded = decoder.decode(*encoder.encode(piece))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert decoded.equals(piece)
+    assert peak < 200 * 2**20
+
+
 def test_bpe_matches_the_tokenizers_library(docs, rows):
     from tokenizers import Tokenizer
 
