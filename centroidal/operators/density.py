@@ -129,16 +129,22 @@ def _core_clusters(near: NearCells, core: DataFrame) -> DataFrame:
     """Cluster number of every cell that has core locations: ``cell, cluster``.
 
     The core locations of one cell are within reach of each other. Cells that
-    are wholly near each other are joined first, so that only locations of
-    cells that are still apart have to be compared.
+    are wholly near each other, or whose outermost core locations are, are
+    joined first, so that only locations of cells that are still apart have to be compared.
     """
+    ends = core.groupBy("cell").agg(F.array(*[f("x", F.get("x", i)) for i in range(near.dims) for f in (F.min_by, F.max_by)]).alias("ends"))
     nodes = core.groupBy("cell").agg(F.min("lid").alias("node")).checkpoint(eager=True)
 
     def between(pairs, of_cell):
         ends = [of_cell.select(F.col("cell").alias(c), F.col(of_cell.columns[-1]).alias(n)) for c, n in (("a", "src"), ("b", "dst"))]
         return pairs.select("a", "b").join(ends[0].hint("merge"), "a").join(ends[1].hint("merge"), "b").where(F.col("src") < F.col("dst"))
 
-    joined = connected_components(between(near.pairs.where("inside"), nodes).select("src", "dst"), nodes.select("node"))
+    met = near.pairs.where(F.col("a") < F.col("b"))
+    for side in ("a", "b"):
+        met = met.join(ends.select(F.col("cell").alias(side), F.col("ends").alias(f"{side}_ends")).hint("merge"), side)
+    reach = lambda x: F.exists("b_ends", lambda y: dist(x, y) <= F.lit(near.eps))
+    met = met.where(F.col("inside") | F.exists("a_ends", reach)).select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    joined = connected_components(between(met, nodes).select("src", "dst"), nodes.select("node"))
     parts = nodes.join(joined.hint("merge"), "node").select("cell", "component").checkpoint(eager=True)
     apart = between(near.pairs.where(~F.col("inside")), parts).checkpoint(eager=True)
     if not apart.isEmpty():

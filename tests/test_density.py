@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from centroidal.operators import boxes
-from centroidal.operators.boxes import DIRECT, near_cells
+from centroidal.operators.boxes import DIRECT, NearCells, near_cells
 from centroidal.operators.components import connected_components, with_least
 from centroidal.operators.density import dbscan, k_distance, neighbour_pairs
 
@@ -200,3 +200,13 @@ def test_consecutive_rank_spans_partitions(spark):
     ranked = consecutive_rank(df, "v", "r").collect()
     values = sorted(r["v"] for r in ranked)
     assert sorted((r["v"], r["r"]) for r in ranked) == list(zip(values, range(1, len(values) + 1)))
+
+
+def test_dense_cells_side_by_side_are_joined_without_comparing_their_locations(spark, monkeypatch):
+    compared, compare = [], NearCells.compare
+    monkeypatch.setattr(NearCells, "compare", lambda near, pairs, *sides: compared.append(pairs.count()) or compare(near, pairs, *sides))
+    rows = [(i, [i / 100, i % 7 / 100]) for i in range(1000)] + [(1000 + i, [i / 100 + 12, 0.0]) for i in range(100)]
+    points = spark.createDataFrame(rows, "k int, x array<double>")
+    labels = dbscan(points, 1.0, 1, key=["k"], count_all=False).collect()
+    assert {(r["k"] >= 1000, r["cluster_id"], r["role"]) for r in labels} == {(False, 1, "core"), (True, 2, "core")}
+    assert compared and not any(compared)
