@@ -54,7 +54,7 @@ def fit_all(points: DataFrame, key: list[str], root: str, name_prefix: str = "")
         )
         fcm_df = centres_frame(spark, [c for _, c in fcm.centres])
         p = DENSITY_PRESET
-        labels = dbscan(points, p.eps, p.min_points, key=key, border_as_noise=p.border_as_noise)
+        labels = dbscan(points, p.eps, p.min_points, key=key, border_as_noise=p.border_as_noise, count_all=False)
         dims = len(points.select("x").first()[0])
         db = centroids(labels, dims=dims).select("cluster_id", "centre", "size")
         models = {
