@@ -119,8 +119,8 @@ def _neighbour_counts(near: NearCells, placed: DataFrame, enough: int | None = N
     if enough is not None:
         unsure = unsure & (F.col("sure") < F.lit(enough))
     counts = counts.checkpoint(eager=True)
-    compared = near.compare(near.pairs.where(~F.col("inside")).join(counts.where(unsure).hint("merge"), "a", "left_semi"), placed, placed)
-    more = compared.select(F.inline("found")).groupBy("lid").agg(F.sum("n").alias("more"))
+    compared = near.count(near.pairs.where(~F.col("inside")).join(counts.where(unsure).hint("merge"), "a", "left_semi"), placed, placed)
+    more = compared.groupBy("lid").agg(F.sum("n").alias("more"))
     known = placed.join(counts.select(F.col("a").alias("cell"), "sure").hint("merge"), "cell").join(more.hint("merge"), "lid", "left")
     return known.select("lid", "x", "w", "cell", (F.col("sure") + F.coalesce("more", F.lit(0))).alias("neighbours"))
 

@@ -65,6 +65,7 @@ def _brute_dbscan(pts, eps, min_points):
 @pytest.mark.parametrize("seed, direct", [(1, 64), (2, 64), (1, 1), (2, 0.1)])
 def test_dbscan_matches_brute_force(spark, monkeypatch, seed, direct):
     monkeypatch.setattr(boxes, "DIRECT", direct)  # lower values cut the cells further
+    monkeypatch.setattr(boxes, "PAIR_COMPARISONS", direct)
     rnd = random.Random(seed)
     pts = [[rnd.choice([0, 5, 9]) + rnd.gauss(0, 0.8), rnd.gauss(0, 0.8)] for _ in range(120)]
     pts += [pts[3], pts[3], pts[7]]  # exact repeats share a location
@@ -137,6 +138,19 @@ def test_cells_are_never_sent_to_all_tasks(spark, line):
         assert "Join" in plan(found) and "Broadcast" not in plan(found)
 
 
+def test_locations_are_compared_once_and_counted_together(spark):
+    locations = spark.range(400).select(F.array((F.col("id") / 100).cast("double")).alias("x"), F.lit(2).cast("bigint").alias("w"), F.col("id").alias("lid")).checkpoint()
+    near = near_cells(locations, 1.0, 1)
+    placed = near.place(locations)
+    found = near.compare(near.pairs, placed, placed).select("b", F.inline("found"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    counted = near.count(near.pairs, placed, placed)
+    assert counted.count() < found.count()
+    want = {i: 2 * sum(abs(i / 100 - j / 100) <= 1.0 for j in range(400)) for i in range(400)}
+    for parts in (found, counted):
+        assert {r["lid"]: r["n"] for r in parts.groupBy("lid").agg(F.sum("n").alias("n")).collect()} == want
+
+
 def test_k_distance_matches_brute_force(spark):
     rnd = random.Random(9)
     pts = [[rnd.uniform(0, 100), rnd.uniform(0, 100)] for _ in range(60)] + [[50.0, 50.0]] * 3
