@@ -255,6 +255,23 @@ def dbscan_sweep(points: DataFrame, radii: list[float], counts: list[int], *, ke
     return spark.createDataFrame(rows, schema)
 
 
+def _radius_of_densest(locs: DataFrame, radius: float, gdims: list[int], most: int, least: float) -> float:
+    """``radius``, halved until no grid cell of that side holds more than ``most`` locations, or ``least`` is reached."""
+    while radius > least:
+        densest = locs.groupBy(_cell(F.col("x"), gdims, radius)).count().agg(F.max("count")).first()[0]
+        if densest <= most:
+            break
+        radius /= 2.0
+    return radius
+
+
+def _cells_with(locs: DataFrame, k: int, gdims: list[int], side: float) -> DataFrame:
+    """The grid cells (``_cell``) that hold at least ``k`` points together with the adjacent cells."""
+    weights = locs.groupBy(_cell(F.col("x"), gdims, side).alias("_own")).agg(F.sum("w").alias("w"))
+    around = weights.select(F.explode(_shifted_cells(F.col("_own"), len(gdims))).alias("_cell"), "w")
+    return around.groupBy("_cell").agg(F.sum("w").alias("w")).where(F.col("w") >= F.lit(k)).select("_cell")
+
+
 def k_distance(
     points: DataFrame,
     k: int,
@@ -267,7 +284,8 @@ def k_distance(
 
     Exact. Candidates are searched within a radius on a grid; points with
     fewer than k candidates are searched again with twice the radius,
-    until every point is resolved or the radius covers all points.
+    until every point is resolved or the radius covers all points. The first
+    radius suits the densest place, so that no point meets far more than k candidates there.
     Points at equal coordinates are merged and weighted first. ``kdist``
     is null when there are fewer than k points.
     """
@@ -293,13 +311,17 @@ def k_distance(
             for i in gdims:
                 volume *= max(stats[f"hi{i}"] - stats[f"lo{i}"], 1e-12)
             start_radius = (2.0 * k * volume / n) ** (1.0 / len(gdims)) / 2.0
+            start_radius = _radius_of_densest(locs, start_radius, gdims, 4 * k, diag * 1e-9)
         radius = max(start_radius, diag * 1e-9)
         pending = locs.select("lid", "x")
         done = None
-        every = locs.select(F.col("x").alias("x_b"), F.col("w").alias("w_b"))
+        every = locs.select("x", F.col("w").alias("w_b"))
         while True:
             final = radius >= diag
-            near = within_eps_pairs(pending, every, x="x", eps=radius, gdims=gdims, dims=dims)
+            # Locations with fewer than k points around them wait for a larger radius without being compared.
+            ready = pending.withColumn("_cell", _cell(F.col("x"), gdims, radius * CELL_MARGIN))
+            ready = ready.join(_cells_with(locs, k, gdims, radius * CELL_MARGIN).hint("merge"), "_cell", "left_semi")
+            near = within_eps_pairs(every, ready.select("lid", F.col("x").alias("x_b")), x="x", eps=radius, gdims=gdims, dims=dims)
             # Running weight in distance order: the k-th distance is the first
             # where it reaches k. The window sorts each location's candidates
             # (spilling if needed) instead of holding them in one list.

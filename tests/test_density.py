@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from centroidal.operators import boxes
+from centroidal.operators import boxes, density
 from centroidal.operators.boxes import DIRECT, NearCells, near_cells
 from centroidal.operators.components import connected_components, with_least
 from centroidal.operators.density import dbscan, k_distance, neighbour_pairs
@@ -161,6 +161,17 @@ def test_k_distance_matches_brute_force(spark):
         assert got[i] == pytest.approx(want)
 
 
+def test_k_distance_compares_few_candidates_in_dense_places(spark, monkeypatch):
+    met, pairs_within = [], density.within_eps_pairs
+    monkeypatch.setattr(density, "within_eps_pairs", lambda *sides, **at: met.append(pairs_within(*sides, **at)) or met[-1])
+    rnd = random.Random(3)
+    pts = [[rnd.uniform(0, 1), rnd.uniform(0, 1)] for _ in range(1500)] + [[rnd.uniform(0, 500), rnd.uniform(0, 500)] for _ in range(20)]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(pts)], "point_id bigint, x array<double>")
+    got = {r["point_id"]: r["kdist"] for r in k_distance(df, 5, key=["point_id"]).collect()}
+    assert got == {i: pytest.approx(sorted(math.dist(p, q) for q in pts)[4]) for i, p in enumerate(pts)}
+    assert sum(pairs.count() for pairs in met) < 100 * len(pts)
+
+
 def test_k_distance_null_with_too_few_points(spark, line):
     assert all(r["kdist"] is None for r in k_distance(line, 50, key=["point_id"]).collect())
 
