@@ -141,8 +141,7 @@ def _weight_counter(eps: float, dims: int):
                     np.subtract(some[:, i], y[i], out=gap)
                     gap *= gap
                     total += gap
-                # Unlike a product by @, this starts no threads, which tasks on all cores would fight over.
-                found[start : start + rows] = np.einsum("ij,j->i", np.less_equal(total, most, out=gap), w)
+                found[start : start + rows] = np.less_equal(total, most, out=gap) @ w
         return found.astype("int64")
 
     return count
